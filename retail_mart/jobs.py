@@ -11,8 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart import config
-from retail_mart.plans import quality, reports, staging
+from retail_mart.plans import loads, quality, reports, staging
 from retail_mart.plans.star import Star
+from retail_mart.session import new_run_folder
+from retail_mart.sources import read_feed
 
 
 def _star(spark: SparkSession, folder: str) -> Star:
@@ -314,3 +316,56 @@ def item_dimension(spark: SparkSession, folder: str) -> DataFrame:
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The date dimension as the holiday load builds it, computed in memory."""
     return _star(spark, folder).dim_date
+
+
+# Audited loads (write stage, mart and log tables) ---------------------------
+
+def _warehouse(spark: SparkSession, purpose: str) -> loads.Warehouse:
+    """A fresh warehouse root under the session's shared folder."""
+    return loads.Warehouse(spark, new_run_folder(spark, purpose))
+
+
+def load_stores_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """Replace the stores stage from stores.csv rows."""
+    return loads.load_stores_csv(_warehouse(spark, "load-stores-csv"), read_feed(spark, folder, config.STORE_ROWS))
+
+
+def load_stores_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage store JSON files and upsert the store dimension."""
+    return loads.load_stores_json(_warehouse(spark, "load-stores-json"), read_feed(spark, folder, config.STORE_DOCS))
+
+
+def load_items(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage item files and upsert the item dimension."""
+    return loads.load_items(_warehouse(spark, "load-items"), read_feed(spark, folder, config.ITEM_LINES))
+
+
+def load_holidays(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage the holiday list and rebuild the date dimension."""
+    return loads.load_holidays(_warehouse(spark, "load-holidays"), read_feed(spark, folder, config.HOLIDAY_ROWS))
+
+
+def load_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Append forecast-horizon events to the events stage."""
+    return loads.load_events(_warehouse(spark, "load-events"), read_feed(spark, folder, config.EVENT_ROWS))
+
+
+def load_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the store dimension, then stage transactions and upsert the transactions fact."""
+    wh = _warehouse(spark, "load-transactions")
+    loads.load_stores_json(wh, read_feed(spark, folder, config.STORE_DOCS))
+    return loads.load_transactions(wh, read_feed(spark, folder, config.TRAFFIC_ROWS))
+
+
+def load_train_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Load store and item dimensions, then stage train rows and rebuild the sales fact."""
+    wh = _warehouse(spark, "load-train-events")
+    loads.load_stores_json(wh, read_feed(spark, folder, config.STORE_DOCS))
+    loads.load_items(wh, read_feed(spark, folder, config.ITEM_LINES))
+    return loads.load_train_events(wh, read_feed(spark, folder, config.TRAIN_ROWS))
+
+
+def run_all_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Run every feed load once, dimensions before facts; report the process log per step."""
+    wh = _warehouse(spark, "run-all-loads")
+    return loads.run_all_loads(wh, lambda name: read_feed(spark, folder, name))

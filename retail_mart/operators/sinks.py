@@ -84,12 +84,9 @@ class VersionedTable:
         self.versions_path = f"{self.root}/meta/{versions_table}"
 
     def _versions(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_VERSIONS_SCHEMA).parquet(self.versions_path)
-        except Exception as exc:
-            if "PATH_NOT_FOUND" in str(exc) or "Path does not exist" in str(exc):
-                return None
-            raise
+        if not path_exists(self.spark, self.versions_path):
+            return None
+        return self.spark.read.schema(_VERSIONS_SCHEMA).parquet(self.versions_path)
 
     def current_path(self) -> str | None:
         versions = self._versions()
@@ -119,5 +116,12 @@ class VersionedTable:
         return rows
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, through the cluster's Hadoop file system."""
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath))
+
+
 def _utc_now() -> datetime:
     return datetime.now(timezone.utc).replace(tzinfo=None)

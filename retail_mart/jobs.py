@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart import config
-from retail_mart.plans import loads, quality, reports, staging
+from retail_mart.plans import forecast, loads, quality, reports, staging
 from retail_mart.plans.star import Star
 from retail_mart.session import new_run_folder
 from retail_mart.sources import read_feed
@@ -369,3 +369,16 @@ def run_all_loads(spark: SparkSession, folder: str) -> DataFrame:
     """Run every feed load once, dimensions before facts; report the process log per step."""
     wh = _warehouse(spark, "run-all-loads")
     return loads.run_all_loads(wh, lambda name: read_feed(spark, folder, name))
+
+
+# Forecasts -----------------------------------------------------------------
+
+def forecast_store_transactions(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily transaction counts per active store over the forecast horizon."""
+    return forecast.forecast_store_transactions(_star(spark, folder).fact_transactions)
+
+
+def forecast_unit_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per forecast-horizon row from the sales history."""
+    s = _star(spark, folder)
+    return forecast.forecast_unit_sales(s.sales, s.current_events)

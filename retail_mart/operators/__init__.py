@@ -3,7 +3,7 @@
 from retail_mart.operators.changes import attribute_changes
 from retail_mart.operators.dedup import latest_per_key, row_number_by_priority, top1_per_key
 from retail_mart.operators.sampling import bernoulli_sample
-from retail_mart.operators.sinks import VersionedTable, sink_append, sink_connector, sink_overwrite
+from retail_mart.operators.sinks import VersionedTable, path_exists, sink_append, sink_connector, sink_overwrite
 from retail_mart.operators.upsert import non_null_keys, upsert
 
 __all__ = [
@@ -12,6 +12,7 @@ __all__ = [
     "bernoulli_sample",
     "latest_per_key",
     "non_null_keys",
+    "path_exists",
     "row_number_by_priority",
     "sink_append",
     "sink_connector",

@@ -60,6 +60,13 @@ class ProcessLog:
         row = [(job_id, step, status, self.clock(), rows, error_class)]
         self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
+    def record_many(self, entries: Iterable[tuple[str, str, str, int | None]]) -> None:
+        """Append several (job_id, step, status, rows) entries in one write."""
+        now = self.clock()
+        rows = [(job_id, step, status, now, n, None) for job_id, step, status, n in entries]
+        if rows:
+            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+
     @contextmanager
     def step(self, job_id: str, step: str):
         """Log the start, run the body, then log success with its row count or failure."""

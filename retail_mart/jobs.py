@@ -9,9 +9,16 @@ write stage, mart and log tables under the session's shared folder
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_mart import config
+from retail_mart import functions as rf
+from retail_mart.operators import row_number_by_priority as row_number_by_priority_op
+from retail_mart.operators import sink_append as sink_append_op
+from retail_mart.operators import sink_overwrite as sink_overwrite_op
+from retail_mart.operators import top1_per_key as top1_per_key_op
 from retail_mart.plans import forecast, loads, quality, reports, staging
+from retail_mart.plans.audit import new_job_id, step_summary
 from retail_mart.plans.star import Star
 from retail_mart.session import new_run_folder
 from retail_mart.sources import read_feed
@@ -382,3 +389,139 @@ def forecast_unit_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units per forecast-horizon row from the sales history."""
     s = _star(spark, folder)
     return forecast.forecast_unit_sales(s.sales, s.current_events)
+
+
+# Building blocks, each applied over a whole feed --------------------------
+
+def stage_stores_csv(spark: SparkSession, folder: str) -> DataFrame:
+    """stores.csv rows cleaned for the stores stage (without writing it)."""
+    return staging.stage_stores_csv(read_feed(spark, folder, config.STORE_ROWS))
+
+
+def stage_events(spark: SparkSession, folder: str) -> DataFrame:
+    """Forecast-horizon rows typed against the five-column events schema."""
+    return staging.stage_events(read_feed(spark, folder, config.EVENT_ROWS))
+
+
+def project_alias(spark: SparkSession, folder: str) -> DataFrame:
+    """Select, compute and rename columns: the stores CSV projection."""
+    return staging.stage_stores_csv(read_feed(spark, folder, config.STORE_ROWS))
+
+
+def filter_positive_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Parsed item records whose item number is a lenient integer above 0, text unchanged."""
+    parsed = staging.parse_item_lines(read_feed(spark, folder, config.ITEM_LINES))
+    return parsed.where(rf.lenient_int("ITEM_NBR") > 0).select("FILE_NAME", "LINE_NO", "ITEM_NBR")
+
+
+def priority_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holiday row's locale and its priority rank (National 1, Regional 2, Local 3, else 4)."""
+    return staging.typed_holidays(read_feed(spark, folder, config.HOLIDAY_ROWS)).select("LOCALE", "LOCALE_RANK")
+
+
+def row_number_by_priority(spark: SparkSession, folder: str) -> DataFrame:
+    """Holiday rows numbered within their date by locale rank and the tie-breaking fields."""
+    typed = staging.typed_holidays(read_feed(spark, folder, config.HOLIDAY_ROWS))
+    order = [F.col("LOCALE_RANK").asc()] + [F.col(c).asc_nulls_last() for c in staging.HOLIDAY_COLUMNS[1:]]
+    return row_number_by_priority_op(typed, ["DATE"], order, "RANK").drop("LOCALE_RANK")
+
+
+def filter_equal(spark: SparkSession, folder: str) -> DataFrame:
+    """The holiday rows numbered 1 within their date."""
+    ranked = row_number_by_priority(spark, folder)
+    return ranked.where(F.col("RANK") == 1)
+
+
+def drop_column(spark: SparkSession, folder: str) -> DataFrame:
+    """The first-ranked holiday rows with the helper rank column removed."""
+    return filter_equal(spark, folder).drop("RANK")
+
+
+def top1_per_key(spark: SparkSession, folder: str) -> DataFrame:
+    """The best-ranked holiday row of each date, before work days are removed."""
+    typed = staging.typed_holidays(read_feed(spark, folder, config.HOLIDAY_ROWS))
+    order = [F.col("LOCALE_RANK").asc()] + [F.col(c).asc_nulls_last() for c in staging.HOLIDAY_COLUMNS[1:]]
+    return top1_per_key_op(typed, ["DATE"], order).select(*staging.HOLIDAY_COLUMNS)
+
+
+def filter_not_equal(spark: SparkSession, folder: str) -> DataFrame:
+    """Holiday rows whose type is not 'Work Day' (rows without a type go too)."""
+    typed = staging.typed_holidays(read_feed(spark, folder, config.HOLIDAY_ROWS))
+    return typed.where(F.col("TYPE") != config.WORK_DAY).select(*staging.HOLIDAY_COLUMNS)
+
+
+def digits_only(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction count text and its digits."""
+    rows = read_feed(spark, folder, config.TRAFFIC_ROWS)
+    return rows.select(
+        F.col("file_name").alias("FILE_NAME"), F.col("transactions").alias("RAW_TRANSACTIONS"),
+        rf.digits_only("transactions").alias("DIGITS"),
+    )
+
+
+def title_case(spark: SparkSession, folder: str) -> DataFrame:
+    """Store names and their title-cased forms."""
+    rows = read_feed(spark, folder, config.STORE_ROWS)
+    return rows.select(
+        F.col("city").alias("RAW_CITY"), rf.title_case("city").alias("CITY"),
+        F.col("state").alias("RAW_STATE"), rf.title_case("state").alias("STATE"),
+        F.col("type").alias("RAW_TYPE"), rf.title_case("type").alias("TYPE"),
+    )
+
+
+def digits_to_int(spark: SparkSession, folder: str) -> DataFrame:
+    """Store numbers from the JSON documents and their repaired integer keys."""
+    parsed = staging.parse_store_docs(read_feed(spark, folder, config.STORE_DOCS))
+    return parsed.select(
+        "FILE_NAME", F.col("store_nbr").alias("RAW_STORE_NBR"), rf.digits_to_int("store_nbr").alias("STORE_NBR")
+    )
+
+
+def parse_typed_fields(spark: SparkSession, folder: str) -> DataFrame:
+    """Train id, date and store text with their typed values (NULL where unreadable)."""
+    t = rf.empty_to_null
+    rows = read_feed(spark, folder, config.TRAIN_ROWS)
+    return rows.select(
+        F.col("id").alias("RAW_ID"), rf.strict_int(t("id")).alias("ID"),
+        F.col("date").alias("RAW_DATE"), rf.parse_date(t("date")).alias("DATE"),
+        F.col("store_nbr").alias("RAW_STORE_NBR"), rf.strict_int(t("store_nbr")).alias("STORE_NBR"),
+    )
+
+
+def job_id_stamp(spark: SparkSession, folder: str) -> DataFrame:
+    """Stage item rows stamped with one fresh job id for the run."""
+    staged = _star(spark, folder).staged_items
+    return staged.withColumn("JOB_ID", F.lit(new_job_id()))
+
+
+def sink_append(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the transactions stage rows twice to a fresh table and read it back (no deduplication)."""
+    path = f"{new_run_folder(spark, 'sink-append')}/{config.TMP_TRANSACTIONS}"
+    staged = staging.stage_transactions(read_feed(spark, folder, config.TRAFFIC_ROWS))
+    sink_append_op(staged, path)
+    sink_append_op(staged, path)
+    return spark.read.parquet(path)
+
+
+def sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
+    """Overwrite a fresh table twice with the transactions stage rows and read it back."""
+    path = f"{new_run_folder(spark, 'sink-overwrite')}/{config.TMP_TRANSACTIONS}"
+    staged = staging.stage_transactions(read_feed(spark, folder, config.TRAFFIC_ROWS))
+    sink_overwrite_op(staged, path)
+    sink_overwrite_op(staged, path)
+    return spark.read.parquet(path)
+
+
+def audited_load(spark: SparkSession, folder: str) -> DataFrame:
+    """One audited feed load (items: stage, then dimension) and its per-step log summary."""
+    wh = _warehouse(spark, "audited-load")
+    job_id = new_job_id()
+    loads.load_items(wh, read_feed(spark, folder, config.ITEM_LINES), job_id)
+    return step_summary(wh.log.read(), [job_id])
+
+
+def process_log(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw process log of one audited items load: a start and an end row per step."""
+    wh = _warehouse(spark, "process-log")
+    loads.load_items(wh, read_feed(spark, folder, config.ITEM_LINES))
+    return wh.log.read().drop("LOGGED_AT")

@@ -536,3 +536,50 @@ SELECT DIMENSION, RAW_VALUE, COUNT(*) AS ROWS FROM (
   UNION ALL SELECT 'store', CAST(STORE_NBR AS VARCHAR) FROM fact WHERE STORE_KEY = -1
   UNION ALL SELECT 'item', ITEM_NBR FROM fact WHERE ITEM_KEY = -1)
 GROUP BY 1, 2"""
+
+# Building blocks over whole feeds.
+REFERENCE_SQL["stage_stores_csv"] = REFERENCE_SQL["load_stores_csv"]
+REFERENCE_SQL["project_alias"] = REFERENCE_SQL["load_stores_csv"]
+REFERENCE_SQL["stage_events"] = f"""
+SELECT file_name AS FILE_NAME, file_time AS FILE_TIME, {_strict_int(E('id'))} AS ID, {_date(E('date'))} AS DATE,
+       {_strict_int(E('store_nbr'))} AS STORE_NBR, {E('item_nbr')} AS ITEM_NBR, {E('onpromotion')} AS ONPROMOTION
+FROM event_rows"""
+REFERENCE_SQL["filter_positive_key"] = _with(STAGED_ITEMS) + """
+SELECT FILE_NAME, LINE_NO, ITEM_NBR FROM staged_items"""
+REFERENCE_SQL["priority_case"] = _with(TYPED_HOLIDAYS) + "SELECT LOCALE, LOCALE_RANK FROM typed_holidays"
+RANKED_HOLIDAYS = f"""{TYPED_HOLIDAYS},
+ranked_holidays AS (
+  SELECT DATE, TYPE, LOCALE, LOCALE_NAME, DESCRIPTION, TRANSFERRED,
+         CAST(row_number() OVER (PARTITION BY DATE ORDER BY LOCALE_RANK, TYPE NULLS LAST, LOCALE NULLS LAST,
+           LOCALE_NAME NULLS LAST, DESCRIPTION NULLS LAST, TRANSFERRED NULLS LAST) AS INTEGER) AS RANK
+  FROM typed_holidays)"""
+REFERENCE_SQL["row_number_by_priority"] = _with(RANKED_HOLIDAYS) + "SELECT * FROM ranked_holidays"
+REFERENCE_SQL["filter_equal"] = _with(RANKED_HOLIDAYS) + "SELECT * FROM ranked_holidays WHERE RANK = 1"
+REFERENCE_SQL["drop_column"] = _with(RANKED_HOLIDAYS) + "SELECT * EXCLUDE (RANK) FROM ranked_holidays WHERE RANK = 1"
+REFERENCE_SQL["top1_per_key"] = REFERENCE_SQL["drop_column"]
+REFERENCE_SQL["filter_not_equal"] = _with(TYPED_HOLIDAYS) + """
+SELECT DATE, TYPE, LOCALE, LOCALE_NAME, DESCRIPTION, TRANSFERRED FROM typed_holidays WHERE TYPE <> 'Work Day'"""
+REFERENCE_SQL["digits_only"] = f"""
+SELECT file_name AS FILE_NAME, transactions AS RAW_TRANSACTIONS, {_digits('transactions')} AS DIGITS
+FROM traffic_rows"""
+REFERENCE_SQL["title_case"] = f"""
+SELECT city AS RAW_CITY, {_title('city')} AS CITY, state AS RAW_STATE, {_title('state')} AS STATE,
+       type AS RAW_TYPE, {_title('type')} AS TYPE
+FROM store_rows"""
+REFERENCE_SQL["digits_to_int"] = _with(STAGED_STORES) + f"""
+SELECT FILE_NAME, store_nbr AS RAW_STORE_NBR, TRY_CAST({_digits('store_nbr')} AS INTEGER) AS STORE_NBR
+FROM parsed_stores"""
+REFERENCE_SQL["parse_typed_fields"] = f"""
+SELECT id AS RAW_ID, {_strict_int(E('id'))} AS ID, date AS RAW_DATE, {_date(E('date'))} AS DATE,
+       store_nbr AS RAW_STORE_NBR, {_strict_int(E('store_nbr'))} AS STORE_NBR
+FROM train_rows"""
+REFERENCE_SQL["stage_all_events"] = REFERENCE_SQL["stage_train_events"]
+REFERENCE_SQL["sink_append"] = (
+    f"{REFERENCE_SQL['stage_transactions']}\nUNION ALL\n{REFERENCE_SQL['stage_transactions']}"
+)
+REFERENCE_SQL["sink_overwrite"] = REFERENCE_SQL["stage_transactions"]
+REFERENCE_SQL["dim_stores_load"] = REFERENCE_SQL["load_stores_json"]
+REFERENCE_SQL["dim_items_load"] = REFERENCE_SQL["load_items"]
+REFERENCE_SQL["dim_date_load"] = REFERENCE_SQL["load_holidays"]
+REFERENCE_SQL["fact_transactions_load"] = REFERENCE_SQL["load_transactions"]
+REFERENCE_SQL["fact_events_load"] = REFERENCE_SQL["load_train_events"]

@@ -12,6 +12,16 @@ from retail_mart.plans.reference_sql import REFERENCE_SQL
 
 FOLDERS = ["sf0.001", "odd"]
 
+# Names under which some jobs are also known.
+ALIASES = {
+    "stage_all_events": jobs.stage_train_events,
+    "dim_stores_load": jobs.load_stores_json,
+    "dim_items_load": jobs.load_items,
+    "dim_date_load": jobs.load_holidays,
+    "fact_events_load": jobs.load_train_events,
+    "fact_transactions_load": jobs.load_transactions,
+}
+
 
 @pytest.mark.parametrize("folder", FOLDERS)
 @pytest.mark.parametrize("name", sorted(REFERENCE_SQL))
@@ -19,7 +29,7 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     path = os.path.join(data_dir, folder)
     if not os.path.isdir(path):
         pytest.skip(f"{folder} not present")
-    df = getattr(jobs, name)(spark, path)
+    df = (ALIASES.get(name) or getattr(jobs, name))(spark, path)
     cols, expected = duckdb_rows(path, REFERENCE_SQL[name])
     assert [c.upper() for c in df.columns] == [c.upper() for c in cols]
     problem = diff([tuple(r) for r in df.collect()], expected)

@@ -61,3 +61,14 @@ def test_transactions_upsert_and_unknown_store(spark, scratch_dir):
                    (d(2020, 1, 2), 9, 20200102, -1, 5)]
     reloaded = sorted(tuple(r) for r in loads.load_transactions(wh, traffic).collect())
     assert reloaded == got
+
+
+def test_export_mart_through_a_connector(spark, scratch_dir):
+    from retail_mart.plans import export
+
+    wh = loads.Warehouse(spark, f"{scratch_dir}/wh")
+    loads.load_stores_json(wh, _docs(spark, [("s.json", T0, '[{"store_nbr": "1"}, {"store_nbr": "2"}]')]))
+    target = f"{scratch_dir}/exported"
+    out = export.export_mart(wh, "parquet", lambda name: {"path": f"{target}/{name}"})
+    assert [tuple(r) for r in out.collect()] == [("DIM_STORES", 2)]
+    assert spark.read.parquet(f"{target}/DIM_STORES").count() == 2

@@ -583,3 +583,56 @@ REFERENCE_SQL["dim_items_load"] = REFERENCE_SQL["load_items"]
 REFERENCE_SQL["dim_date_load"] = REFERENCE_SQL["load_holidays"]
 REFERENCE_SQL["fact_transactions_load"] = REFERENCE_SQL["load_transactions"]
 REFERENCE_SQL["fact_events_load"] = REFERENCE_SQL["load_train_events"]
+
+# Changes between consecutive deliveries of a key: a column changed when any
+# pair of rows (one from each delivery) differs in it, NULLs equal.
+REFERENCE_SQL["item_attribute_changes"] = _with(DIM_ITEMS) + """,
+item_files AS (SELECT DISTINCT ITEM_KEY, FILE_NAME, FILE_TIME FROM typed_items),
+ordered AS (
+  SELECT *, lag(FILE_NAME) OVER (PARTITION BY ITEM_KEY ORDER BY FILE_TIME, FILE_NAME) AS PREV FROM item_files),
+pairs AS (
+  SELECT o.ITEM_KEY, o.FILE_NAME,
+         bool_or(c.FAMILY IS DISTINCT FROM p.FAMILY) AS fam, bool_or(c.CLASS IS DISTINCT FROM p.CLASS) AS cls,
+         bool_or(c.PERISHABLE IS DISTINCT FROM p.PERISHABLE) AS per
+  FROM ordered o
+  JOIN typed_items c ON c.ITEM_KEY = o.ITEM_KEY AND c.FILE_NAME = o.FILE_NAME
+  JOIN typed_items p ON p.ITEM_KEY = o.ITEM_KEY AND p.FILE_NAME = o.PREV
+  GROUP BY 1, 2)
+SELECT ITEM_KEY, FILE_NAME,
+       concat_ws(',', CASE WHEN fam THEN 'family' END, CASE WHEN cls THEN 'class' END,
+                 CASE WHEN per THEN 'perishable' END) AS CHANGED
+FROM pairs WHERE fam OR cls OR per"""
+
+REFERENCE_SQL["store_attribute_changes"] = _with(STAGED_STORES) + """,
+rows AS (SELECT * FROM staged_stores WHERE STORE_NBR IS NOT NULL),
+store_files AS (SELECT DISTINCT STORE_NBR, FILE_NAME, FILE_TIME FROM rows),
+ordered AS (
+  SELECT *, lag(FILE_NAME) OVER (PARTITION BY STORE_NBR ORDER BY FILE_TIME, FILE_NAME) AS PREV FROM store_files),
+pairs AS (
+  SELECT o.STORE_NBR, o.FILE_NAME, o.PREV,
+         bool_or(c.CITY IS DISTINCT FROM p.CITY) AS city, bool_or(c.STATE IS DISTINCT FROM p.STATE) AS state,
+         bool_or(c.TYPE IS DISTINCT FROM p.TYPE) AS type, bool_or(c.CLUSTER IS DISTINCT FROM p.CLUSTER) AS cluster
+  FROM ordered o
+  JOIN rows c ON c.STORE_NBR = o.STORE_NBR AND c.FILE_NAME = o.FILE_NAME
+  JOIN rows p ON p.STORE_NBR = o.STORE_NBR AND p.FILE_NAME = o.PREV
+  GROUP BY 1, 2, 3)
+SELECT STORE_NBR, FILE_NAME, PREV AS PREV_FILE_NAME,
+       concat_ws(',', CASE WHEN city THEN 'city' END, CASE WHEN state THEN 'state' END,
+                 CASE WHEN type THEN 'type' END, CASE WHEN cluster THEN 'cluster' END) AS CHANGED
+FROM pairs WHERE city OR state OR type OR cluster"""
+
+# A file's content as the sorted list of its rows; equal lists are equal multisets.
+REFERENCE_SQL["resent_files"] = """
+WITH f AS (
+  SELECT file_name, max(file_time) AS ft, COUNT(*) AS n,
+         list((id, date, store_nbr, item_nbr, unit_sales, onpromotion)
+              ORDER BY id, date, store_nbr, item_nbr, unit_sales, onpromotion) AS content
+  FROM train_rows GROUP BY file_name)
+SELECT a.file_name AS RESENT, b.file_name AS ORIGINAL, a.n AS ROWS
+FROM f a JOIN f b ON a.n = b.n AND a.content IS NOT DISTINCT FROM b.content
+ AND (a.ft > b.ft OR (a.ft = b.ft AND a.file_name > b.file_name))"""
+
+REFERENCE_SQL["heavy_hitter_items"] = _with(CURRENT_TRAIN) + """,
+counts AS (SELECT ITEM_KEY, COUNT(*) AS n FROM sales GROUP BY 1)
+SELECT ITEM_KEY, n AS ROWS_APPROX, n / (SELECT SUM(n) FROM counts) AS SHARE_APPROX
+FROM counts WHERE n >= 0.01 * (SELECT SUM(n) FROM counts)"""

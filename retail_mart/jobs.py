@@ -75,8 +75,10 @@ def stage_train_events(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_train_rows(spark: SparkSession, folder: str) -> DataFrame:
-    """Train rows with fields that cannot be typed, every failing field named."""
-    return staging.quarantine_train_rows(_star(spark, folder).feed(config.TRAIN_ROWS))
+    """Train rows with fields that cannot be typed, every failing field named, written to their own table."""
+    path = f"{new_run_folder(spark, 'quarantine')}/{config.QUARANTINE_TRAIN}"
+    sink_overwrite_op(staging.quarantine_train_rows(_star(spark, folder).feed(config.TRAIN_ROWS)), path)
+    return spark.read.parquet(path)
 
 
 # Current rows --------------------------------------------------------------

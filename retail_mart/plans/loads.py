@@ -82,9 +82,9 @@ def load_stores_json(wh: Warehouse, store_docs: DataFrame, job_id: str | None =
         step.rows = sink_append(_stamp(staged, job_id), wh.stage_path(config.TMP_STORES), ["JOB_ID"])
     dim = wh.table(config.DIM_STORES)
     with wh.log.step(job_id, "target_dim_stores") as step:
-        incoming = mart.store_dimension(wh.read_stage(config.TMP_STORES, job_id))
+        incoming = _stamp(mart.store_dimension(wh.read_stage(config.TMP_STORES, job_id)), job_id)
         step.rows = dim.commit(upsert(dim.read(), incoming, ["STORE_KEY"]), job_id, wh.clock)
-    return dim.read()
+    return dim.read().drop("JOB_ID")
 
 
 def load_items(wh: Warehouse, item_lines: DataFrame, job_id: str | None = None) -> DataFrame:
@@ -95,9 +95,9 @@ def load_items(wh: Warehouse, item_lines: DataFrame, job_id: str | None = None)
         step.rows = sink_append(_stamp(staged, job_id), wh.stage_path(config.TMP_ITEMS), ["JOB_ID"])
     dim = wh.table(config.DIM_ITEMS)
     with wh.log.step(job_id, "target_dim_items") as step:
-        incoming = mart.item_dimension(wh.read_stage(config.TMP_ITEMS, job_id))
+        incoming = _stamp(mart.item_dimension(wh.read_stage(config.TMP_ITEMS, job_id)), job_id)
         step.rows = dim.commit(upsert(dim.read(), incoming, ["ITEM_KEY"]), job_id, wh.clock)
-    return dim.read()
+    return dim.read().drop("JOB_ID")
 
 
 def load_holidays(wh: Warehouse, holiday_rows: DataFrame, job_id: str | None = None,
@@ -110,8 +110,9 @@ def load_holidays(wh: Warehouse, holiday_rows: DataFrame, job_id: str | None = N
     dim = wh.table(config.DIM_DATE)
     with wh.log.step(job_id, "target_dim_date") as step:
         holidays = wh.read_stage(config.TMP_HOLIDAYS_EVENTS, job_id)
-        step.rows = dim.commit(mart.date_dimension(wh.spark, holidays, start, end), job_id, wh.clock)
-    return dim.read()
+        rebuilt = _stamp(mart.date_dimension(wh.spark, holidays, start, end), job_id)
+        step.rows = dim.commit(rebuilt, job_id, wh.clock)
+    return dim.read().drop("JOB_ID")
 
 
 EVENT_STAGE_COLUMNS = ["ID", "DATE", "STORE_NBR", "ITEM_NBR", "ONPROMOTION"]
@@ -143,9 +144,10 @@ def load_transactions(wh: Warehouse, traffic_rows: DataFrame, job_id: str | None
     fact = wh.table(config.FACT_TRANSACTIONS)
     with wh.log.step(job_id, "target_fact_transactions") as step:
         stores = _dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
-        incoming = mart.transactions_fact(wh.read_stage(config.TMP_TRANSACTIONS, job_id), stores, start, end)
+        staged = wh.read_stage(config.TMP_TRANSACTIONS, job_id)
+        incoming = _stamp(mart.transactions_fact(staged, stores, start, end), job_id)
         step.rows = fact.commit(upsert(fact.read(), incoming, ["DATE", "STORE_NBR"]), job_id, wh.clock)
-    return fact.read()
+    return fact.read().drop("JOB_ID")
 
 
 TRAIN_STAGE_COLUMNS = ["FILE_NAME", "FILE_TIME", "ID", "DATE", "STORE_NBR", "ITEM_NBR", "UNIT_SALES", "ONPROMOTION"]

@@ -28,14 +28,3 @@ TRANSACTIONS_CSV_TEXT = _text("date", "store_nbr", "transactions")
 EVENTS_CSV_TEXT = _text("id", "date", "store_nbr", "item_nbr", "onpromotion")
 # train.csv (sales history)
 TRAIN_CSV_TEXT = _text("id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion")
-
-# Typed stage layouts (upper-case names, as the stage tables use).
-STAGE_STORES = T.StructType(
-    [
-        T.StructField("STORE_NBR", T.IntegerType()),
-        T.StructField("CITY", T.StringType()),
-        T.StructField("STATE", T.StringType()),
-        T.StructField("TYPE", T.StringType()),
-        T.StructField("CLUSTER", T.StringType()),
-    ]
-)

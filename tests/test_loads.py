@@ -43,7 +43,7 @@ def test_failed_step_is_logged_and_previous_version_stays(spark, scratch_dir):
         loads.load_stores_json(wh, broken, "bad")
     statuses = {(r.JOB_ID, r.STEP, r.STATUS) for r in wh.log.read().collect()}
     assert ("bad", "stage_tmp_stores", "FAILED") in statuses
-    assert [tuple(r) for r in wh.read_table("DIM_STORES").collect()] == [(1, "A", None, None, None)]
+    assert [tuple(r) for r in wh.read_table("DIM_STORES").collect()] == [(1, "A", None, None, None, "ok")]
 
 
 def test_transactions_upsert_and_unknown_store(spark, scratch_dir):

@@ -15,9 +15,10 @@ from retail_mart import config
 from retail_mart import functions as rf
 from retail_mart.operators import row_number_by_priority as row_number_by_priority_op
 from retail_mart.operators import sink_append as sink_append_op
+from retail_mart.operators import sink_connector as sink_connector_op
 from retail_mart.operators import sink_overwrite as sink_overwrite_op
 from retail_mart.operators import top1_per_key as top1_per_key_op
-from retail_mart.plans import forecast, loads, quality, reports, staging
+from retail_mart.plans import export, forecast, loads, quality, reports, staging
 from retail_mart.plans.audit import new_job_id, step_summary
 from retail_mart.plans.star import Star
 from retail_mart.session import new_run_folder
@@ -514,6 +515,35 @@ def sink_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
+def sink_connector(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the transactions stage through the generic connector writer and read it back.
+
+    The connector comes from the session settings (see
+    `plans.export.connector_from_session`); without one, a file connector.
+    """
+    root = new_run_folder(spark, "sink-connector")
+    fmt, options_for = export.connector_from_session(spark, root)
+    staged = staging.stage_transactions(read_feed(spark, folder, config.TRAFFIC_ROWS))
+    sink_connector_op(staged, fmt, options_for(config.TMP_TRANSACTIONS), config.TMP_TRANSACTIONS, "overwrite")
+    return spark.read.format(fmt).options(**dict(options_for(config.TMP_TRANSACTIONS))).option(
+        "dbtable", config.TMP_TRANSACTIONS).load()
+
+
+def export_mart_to_database(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the dimensions and facts, then write them through the session's connector.
+
+    Returns one row per exported table with the rows written.
+    """
+    wh = _warehouse(spark, "export-mart")
+    loads.load_stores_json(wh, read_feed(spark, folder, config.STORE_DOCS))
+    loads.load_items(wh, read_feed(spark, folder, config.ITEM_LINES))
+    loads.load_holidays(wh, read_feed(spark, folder, config.HOLIDAY_ROWS))
+    loads.load_transactions(wh, read_feed(spark, folder, config.TRAFFIC_ROWS))
+    loads.load_train_events(wh, read_feed(spark, folder, config.TRAIN_ROWS))
+    fmt, options_for = export.connector_from_session(spark, f"{wh.root}/exports")
+    return export.export_mart(wh, fmt, options_for)
+
+
 def audited_load(spark: SparkSession, folder: str) -> DataFrame:
     """One audited feed load (items: stage, then dimension) and its per-step log summary."""
     wh = _warehouse(spark, "audited-load")

@@ -38,6 +38,21 @@ def same_options(options: Mapping[str, str]) -> Callable[[str], Mapping[str, str
     return lambda _name: options
 
 
-def export_loaded_mart(spark: SparkSession, wh: Warehouse, fmt: str, options: Mapping[str, str]) -> DataFrame:
-    """Export all mart tables of a warehouse with one set of connector options."""
-    return export_mart(wh, fmt, same_options(options))
+FORMAT_KEY = "retail_mart.export.format"
+OPTION_PREFIX = "retail_mart.export.option."
+
+
+def connector_from_session(spark: SparkSession, fallback_root: str) -> tuple[str, Callable[[str], Mapping[str, str]]]:
+    """The connector format and options named in the session settings.
+
+    `retail_mart.export.format` names the format (for example `jdbc`) and every
+    `retail_mart.export.option.<name>` setting becomes a connector option (for
+    example `url`, `driver`, `user`). Without a format the tables are written
+    through the Parquet file connector, one folder per table under
+    `fallback_root`.
+    """
+    fmt = spark.conf.get(FORMAT_KEY, None)
+    options = {k[len(OPTION_PREFIX):]: v for k, v in spark.conf.getAll.items() if k.startswith(OPTION_PREFIX)}
+    if fmt:
+        return fmt, same_options(options)
+    return "parquet", lambda name: {**options, "path": f"{fallback_root}/{name}"}

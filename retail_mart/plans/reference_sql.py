@@ -636,3 +636,4 @@ REFERENCE_SQL["heavy_hitter_items"] = _with(CURRENT_TRAIN) + """,
 counts AS (SELECT ITEM_KEY, COUNT(*) AS n FROM sales GROUP BY 1)
 SELECT ITEM_KEY, n AS ROWS_APPROX, n / (SELECT SUM(n) FROM counts) AS SHARE_APPROX
 FROM counts WHERE n >= 0.01 * (SELECT SUM(n) FROM counts)"""
+REFERENCE_SQL["sink_connector"] = REFERENCE_SQL["stage_transactions"]

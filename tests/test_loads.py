@@ -72,3 +72,18 @@ def test_export_mart_through_a_connector(spark, scratch_dir):
     out = export.export_mart(wh, "parquet", lambda name: {"path": f"{target}/{name}"})
     assert [tuple(r) for r in out.collect()] == [("DIM_STORES", 2)]
     assert spark.read.parquet(f"{target}/DIM_STORES").count() == 2
+
+
+def test_connector_settings_come_from_the_session(spark, scratch_dir):
+    from retail_mart.plans import export
+
+    fmt, options_for = export.connector_from_session(spark, scratch_dir)
+    assert fmt == "parquet" and options_for("DIM_ITEMS")["path"] == f"{scratch_dir}/DIM_ITEMS"
+    spark.conf.set("retail_mart.export.format", "jdbc")
+    spark.conf.set("retail_mart.export.option.url", "jdbc:example://made-up-host/db")  # made-up address
+    try:
+        fmt, options_for = export.connector_from_session(spark, scratch_dir)
+        assert fmt == "jdbc" and options_for("DIM_ITEMS") == {"url": "jdbc:example://made-up-host/db"}
+    finally:
+        spark.conf.unset("retail_mart.export.format")
+        spark.conf.unset("retail_mart.export.option.url")

@@ -54,18 +54,25 @@ def sales_by_state_family_holiday(sales: DataFrame, dim_stores: DataFrame, dim_i
 
 
 def sales_cube_family_promo_holiday(sales: DataFrame, dim_items: DataFrame, dim_date: DataFrame) -> DataFrame:
-    """Units over all eight groupings of family, promotion flag and holiday flag."""
+    """Units over all eight groupings of family, promotion flag and holiday flag.
+
+    Sales rows are first summed per (family, promotion, holiday) combination;
+    the cube then expands only those few combinations, not every sales row.
+    """
     joined = (
         sales.join(dim_items.select("ITEM_KEY", "FAMILY"), "ITEM_KEY", "left")
         .join(dim_date.select("DATE", "IS_HOLIDAY"), "DATE", "left")
         .withColumn("IS_HOLIDAY", F.coalesce("IS_HOLIDAY", F.lit(False)))
     )
-    cube = joined.cube("FAMILY", "ONPROMOTION", "IS_HOLIDAY").agg(
+    combos = joined.groupBy("FAMILY", "ONPROMOTION", "IS_HOLIDAY").agg(
+        F.sum("UNIT_SALES").alias("_u"), F.count(F.lit(1)).alias("_n")
+    )
+    cube = combos.cube("FAMILY", "ONPROMOTION", "IS_HOLIDAY").agg(
         F.grouping("FAMILY").alias("_gf"),
         F.grouping("ONPROMOTION").alias("_gp"),
         F.grouping("IS_HOLIDAY").alias("_gh"),
-        _units().alias("UNITS"),
-        F.count(F.lit(1)).alias("LINES"),
+        _units("_u").alias("UNITS"),
+        F.sum("_n").cast("bigint").alias("LINES"),
     )
     return cube.select(
         "FAMILY",

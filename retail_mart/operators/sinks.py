@@ -111,8 +111,11 @@ class VersionedTable:
         now = (clock or _utc_now)()
         path = f"{self.root}/mart/{self.name}/version={now:%Y%m%dT%H%M%S%f}-{job_id}"
         rows = sink_overwrite(df, path)
-        record = self.spark.createDataFrame([(self.name, path, job_id, now, rows)], _VERSIONS_SCHEMA)
-        record.coalesce(1).write.mode("append").parquet(self.versions_path)
+        values = (self.name, path, job_id, now, rows)
+        record = self.spark.range(1).select(
+            *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, _VERSIONS_SCHEMA.fields)]
+        )
+        record.write.mode("append").parquet(self.versions_path)
         return rows
 
 

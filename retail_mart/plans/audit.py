@@ -31,6 +31,11 @@ LOG_SCHEMA = T.StructType(
 )
 
 
+def literal_row(values: tuple, schema: T.StructType) -> list:
+    """Columns of one row of literals typed by `schema` (a cheap one-row DataFrame)."""
+    return [F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, schema.fields)]
+
+
 def new_job_id() -> str:
     """A fresh random identifier for one load run."""
     return str(uuid.uuid4())
@@ -57,8 +62,8 @@ class ProcessLog:
 
     def record(self, job_id: str, step: str, status: str, rows: int | None = None,
                error_class: str | None = None) -> None:
-        row = [(job_id, step, status, self.clock(), rows, error_class)]
-        self.spark.createDataFrame(row, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        values = (job_id, step, status, self.clock(), rows, error_class)
+        self.spark.range(1).select(*literal_row(values, LOG_SCHEMA)).write.mode("append").parquet(self.path)
 
     def record_many(self, entries: Iterable[tuple[str, str, str, int | None]]) -> None:
         """Append several (job_id, step, status, rows) entries in one write."""

@@ -70,7 +70,7 @@ class ProcessLog:
         now = self.clock()
         rows = [(job_id, step, status, now, n, None) for job_id, step, status, n in entries]
         if rows:
-            self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+            self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.path)
 
     @contextmanager
     def step(self, job_id: str, step: str):

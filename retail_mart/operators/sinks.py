@@ -106,11 +106,11 @@ class VersionedTable:
         path = self.current_path()
         return self.spark.read.parquet(path) if path else None
 
-    def commit(self, df: DataFrame, job_id: str, clock=None) -> int:
+    def commit(self, df: DataFrame, job_id: str, clock=None, partition_by: Sequence[str] = ()) -> int:
         """Write `df` as a new version and record it; returns the rows written."""
         now = (clock or _utc_now)()
         path = f"{self.root}/mart/{self.name}/version={now:%Y%m%dT%H%M%S%f}-{job_id}"
-        rows = sink_overwrite(df, path)
+        rows = sink_overwrite(df, path, partition_by)
         values = (self.name, path, job_id, now, rows)
         record = self.spark.range(1).select(
             *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, _VERSIONS_SCHEMA.fields)]

@@ -155,7 +155,11 @@ TRAIN_STAGE_COLUMNS = ["FILE_NAME", "FILE_TIME", "ID", "DATE", "STORE_NBR", "ITE
 
 def load_train_events(wh: Warehouse, train_rows: DataFrame, job_id: str | None = None,
                       start: str = config.CALENDAR_START, end: str = config.CALENDAR_END) -> DataFrame:
-    """Train files -> overwrite the sales stage -> rebuild the sales fact with resolved keys."""
+    """Train files -> overwrite the sales stage -> rebuild the sales fact with resolved keys.
+
+    The fact is written partitioned by sale month (`SALE_MONTH`, yyyy-MM), so
+    readers bounded by date touch only the months they need.
+    """
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_events") as step:
         staged = staging.stage_train_events(train_rows).select(*TRAIN_STAGE_COLUMNS)
@@ -166,8 +170,9 @@ def load_train_events(wh: Warehouse, train_rows: DataFrame, job_id: str | None =
         items = _dimension_or_empty(wh, config.DIM_ITEMS, "ITEM_KEY")
         rows = wh.read_stage(config.TMP_ALL_EVENTS, job_id)
         facts = _stamp(mart.sales_fact(rows, stores, items, start, end), job_id)
-        step.rows = fact.commit(facts, job_id, wh.clock)
-    return fact.read().drop("JOB_ID")
+        by_month = facts.withColumn("SALE_MONTH", F.date_format("DATE", "yyyy-MM"))
+        step.rows = fact.commit(by_month, job_id, wh.clock, ["SALE_MONTH"])
+    return fact.read().drop("JOB_ID", "SALE_MONTH")
 
 
 FEEDS_IN_ORDER = (

@@ -524,7 +524,7 @@ def sink_connector(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_folder(spark, "sink-connector")
     fmt, options_for = export.connector_from_session(spark, root)
     staged = staging.stage_transactions(read_feed(spark, folder, config.TRAFFIC_ROWS))
-    sink_connector_op(staged, fmt, options_for(config.TMP_TRANSACTIONS), config.TMP_TRANSACTIONS, "overwrite")
+    sink_connector_op(staged, fmt, options_for(config.TMP_TRANSACTIONS), config.TMP_TRANSACTIONS, "append")
     return spark.read.format(fmt).options(**dict(options_for(config.TMP_TRANSACTIONS))).option(
         "dbtable", config.TMP_TRANSACTIONS).load()
 

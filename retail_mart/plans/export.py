@@ -21,8 +21,12 @@ _SCHEMA = "TABLE_NAME string, ROWS_WRITTEN bigint"
 
 
 def export_mart(wh: Warehouse, fmt: str, options_for: Callable[[str], Mapping[str, str]],
-                tables: tuple[str, ...] = EXPORTED_TABLES, mode: str = "overwrite") -> DataFrame:
-    """Write the current version of each mart table through the connector; report rows written."""
+                tables: tuple[str, ...] = EXPORTED_TABLES, mode: str = "append") -> DataFrame:
+    """Write the current version of each mart table through the connector; report rows written.
+
+    Rows are appended by default, so an existing target table is never dropped
+    or emptied; pass another mode only for tables this export owns.
+    """
     written = []
     for name in tables:
         table = wh.read_table(name)

@@ -1,8 +1,9 @@
 """Audited feed loads: raw feed -> stage table -> dimension or fact, logged per step.
 
 Each load runs under one job id. The stage step writes the cleaned rows,
-stamped with `JOB_ID`, to a stage table partitioned by `JOB_ID` (append, or
-overwrite where the feed is a full replacement). The target step reads back
+stamped with `JOB_ID`, to a stage table partitioned by `JOB_ID`, as an append
+or, where the feed is a full replacement, an overwrite recorded in
+`meta/STAGE_LOADS` (no earlier partition is deleted; see `read_stage_table`). The target step reads back
 only its own run's stage rows (partition pruning on `JOB_ID`), builds the
 dimension or fact, and commits it as a new table version. Both steps are
 logged in the process log with the rows they wrote.
@@ -18,13 +19,22 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from retail_mart import config
-from retail_mart.operators import VersionedTable, sink_append, sink_overwrite, upsert
+from retail_mart.operators import VersionedTable, sink_append, upsert
 from retail_mart.plans import mart, staging
-from retail_mart.plans.audit import ProcessLog, new_job_id, step_summary, utc_now
+from retail_mart.plans.audit import ProcessLog, literal_row, new_job_id, step_summary, utc_now
+
+STAGE_LOADS_SCHEMA = T.StructType([
+    T.StructField("TABLE_NAME", T.StringType()),
+    T.StructField("JOB_ID", T.StringType()),
+    T.StructField("MODE", T.StringType()),
+    T.StructField("LOADED_AT", T.TimestampType()),
+    T.StructField("ROW_COUNT", T.LongType()),
+])
 
 
 @dataclass
@@ -46,6 +56,32 @@ class Warehouse:
         """One run's rows of a stage table (only that run's partition is read)."""
         return self.spark.read.parquet(self.stage_path(name)).where(F.col("JOB_ID") == job_id)
 
+    def write_stage(self, df: DataFrame, name: str, job_id: str, mode: str) -> int:
+        """Add one run's rows to a stage table as its own `JOB_ID` partition and record the load.
+
+        `mode` is `append` or `overwrite`. Nothing is deleted: an overwrite
+        makes this run's partition the start of the table's current content
+        (see `read_stage_table`), and earlier partitions stay for audit.
+        """
+        rows = sink_append(_stamp(df, job_id), self.stage_path(name), ["JOB_ID"])
+        record = self.spark.range(1).select(
+            *literal_row((name, job_id, mode, self.clock(), rows), STAGE_LOADS_SCHEMA)
+        )
+        record.write.mode("append").parquet(f"{self.root}/meta/STAGE_LOADS")
+        return rows
+
+    def read_stage_table(self, name: str) -> DataFrame:
+        """A stage table's current content: rows of its latest overwrite and of every later append."""
+        loads = self.spark.read.schema(STAGE_LOADS_SCHEMA).parquet(f"{self.root}/meta/STAGE_LOADS").where(
+            F.col("TABLE_NAME") == name
+        )
+        # One record per load of the table: a single-partition window is cheap here.
+        start = F.max(F.when(F.col("MODE") == "overwrite", F.col("LOADED_AT"))).over(Window.partitionBy())
+        current = loads.withColumn("_start", start).where(
+            F.col("_start").isNull() | (F.col("LOADED_AT") >= F.col("_start"))
+        ).select("JOB_ID")
+        return self.spark.read.parquet(self.stage_path(name)).join(current, "JOB_ID", "left_semi")
+
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.root, name)
 
@@ -70,7 +106,7 @@ def load_stores_csv(wh: Warehouse, store_rows: DataFrame, job_id: str | None = N
             F.lit(None).cast("string").alias("FILE_NAME"),
             F.lit(None).cast("timestamp").alias("FILE_TIME"),
         )
-        step.rows = sink_overwrite(_stamp(staged, job_id), wh.stage_path(config.TMP_STORES), ["JOB_ID"])
+        step.rows = wh.write_stage(staged, config.TMP_STORES, job_id, "overwrite")
     return wh.read_stage(config.TMP_STORES, job_id).select(*STORE_STAGE_COLUMNS[:5])
 
 
@@ -79,7 +115,7 @@ def load_stores_json(wh: Warehouse, store_docs: DataFrame, job_id: str | None =
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_stores") as step:
         staged = staging.stage_stores_json(staging.parse_store_docs(store_docs)).select(*STORE_STAGE_COLUMNS)
-        step.rows = sink_append(_stamp(staged, job_id), wh.stage_path(config.TMP_STORES), ["JOB_ID"])
+        step.rows = wh.write_stage(staged, config.TMP_STORES, job_id, "append")
     dim = wh.table(config.DIM_STORES)
     with wh.log.step(job_id, "target_dim_stores") as step:
         incoming = _stamp(mart.store_dimension(wh.read_stage(config.TMP_STORES, job_id)), job_id)
@@ -92,7 +128,7 @@ def load_items(wh: Warehouse, item_lines: DataFrame, job_id: str | None = None)
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_items") as step:
         staged = staging.stage_items(staging.parse_item_lines(item_lines))
-        step.rows = sink_append(_stamp(staged, job_id), wh.stage_path(config.TMP_ITEMS), ["JOB_ID"])
+        step.rows = wh.write_stage(staged, config.TMP_ITEMS, job_id, "append")
     dim = wh.table(config.DIM_ITEMS)
     with wh.log.step(job_id, "target_dim_items") as step:
         incoming = _stamp(mart.item_dimension(wh.read_stage(config.TMP_ITEMS, job_id)), job_id)
@@ -106,7 +142,7 @@ def load_holidays(wh: Warehouse, holiday_rows: DataFrame, job_id: str | None = N
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_holidays_events") as step:
         staged = staging.stage_holidays(holiday_rows)
-        step.rows = sink_append(_stamp(staged, job_id), wh.stage_path(config.TMP_HOLIDAYS_EVENTS), ["JOB_ID"])
+        step.rows = wh.write_stage(staged, config.TMP_HOLIDAYS_EVENTS, job_id, "append")
     dim = wh.table(config.DIM_DATE)
     with wh.log.step(job_id, "target_dim_date") as step:
         holidays = wh.read_stage(config.TMP_HOLIDAYS_EVENTS, job_id)
@@ -123,7 +159,7 @@ def load_events(wh: Warehouse, event_rows: DataFrame, job_id: str | None = None)
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_events") as step:
         staged = staging.stage_events(event_rows).select(*EVENT_STAGE_COLUMNS, "FILE_NAME")
-        step.rows = sink_append(_stamp(staged, job_id), wh.stage_path(config.TMP_EVENTS), ["JOB_ID"])
+        step.rows = wh.write_stage(staged, config.TMP_EVENTS, job_id, "append")
     return wh.read_stage(config.TMP_EVENTS, job_id).select(*EVENT_STAGE_COLUMNS)
 
 
@@ -140,7 +176,7 @@ def load_transactions(wh: Warehouse, traffic_rows: DataFrame, job_id: str | None
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_transactions") as step:
         staged = staging.stage_transactions(traffic_rows)
-        step.rows = sink_append(_stamp(staged, job_id), wh.stage_path(config.TMP_TRANSACTIONS), ["JOB_ID"])
+        step.rows = wh.write_stage(staged, config.TMP_TRANSACTIONS, job_id, "append")
     fact = wh.table(config.FACT_TRANSACTIONS)
     with wh.log.step(job_id, "target_fact_transactions") as step:
         stores = _dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
@@ -163,7 +199,7 @@ def load_train_events(wh: Warehouse, train_rows: DataFrame, job_id: str | None =
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_events") as step:
         staged = staging.stage_train_events(train_rows).select(*TRAIN_STAGE_COLUMNS)
-        step.rows = sink_overwrite(_stamp(staged, job_id), wh.stage_path(config.TMP_ALL_EVENTS), ["JOB_ID"])
+        step.rows = wh.write_stage(staged, config.TMP_ALL_EVENTS, job_id, "overwrite")
     fact = wh.table(config.FACT_EVENTS)
     with wh.log.step(job_id, "target_fact_events") as step:
         stores = _dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")

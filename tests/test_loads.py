@@ -87,3 +87,18 @@ def test_connector_settings_come_from_the_session(spark, scratch_dir):
     finally:
         spark.conf.unset("retail_mart.export.format")
         spark.conf.unset("retail_mart.export.option.url")
+
+
+def test_stage_overwrite_keeps_files_and_sets_current_content(spark, scratch_dir):
+    wh = loads.Warehouse(spark, scratch_dir)
+    rows = spark.createDataFrame([("1", "a", "b", "c", "1"), ("2", "d", "e", "f", "2")],
+                                 "store_nbr string, city string, state string, type string, cluster string")
+    loads.load_stores_csv(wh, rows, "csv-1")
+    loads.load_stores_json(wh, _docs(spark, [("s.json", T0, '[{"store_nbr": "9"}]')]), "json-1")
+    loads.load_stores_csv(wh, rows.limit(1), "csv-2")
+    loads.load_stores_json(wh, _docs(spark, [("t.json", T1, '[{"store_nbr": "8"}]')]), "json-2")
+    current = {r.JOB_ID for r in wh.read_stage_table("TMP_STORES").select("JOB_ID").distinct().collect()}
+    assert current == {"csv-2", "json-2"}
+    everything = {r.JOB_ID for r in spark.read.parquet(wh.stage_path("TMP_STORES")).select("JOB_ID").distinct()
+                  .collect()}
+    assert everything == {"csv-1", "json-1", "csv-2", "json-2"}

@@ -194,7 +194,7 @@ def load_train_events(wh: Warehouse, train_rows: DataFrame, job_id: str | None =
     """Train files -> overwrite the sales stage -> rebuild the sales fact with resolved keys.
 
     The fact is written partitioned by sale month (`SALE_MONTH`, yyyy-MM), so
-    readers bounded by date touch only the months they need.
+    readers that filter on it touch only those months.
     """
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_events") as step:

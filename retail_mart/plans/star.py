@@ -3,6 +3,7 @@
 Reports need the same cleaned inputs: current sales rows, the three dimensions
 and the transactions fact. `Star` builds each lazily from the raw feeds with
 the stage and mart plans, so a report only pays for what it reads.
+`materialize` writes them once for a series of reports.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from retail_mart import config
 from retail_mart.plans import mart, staging
@@ -71,3 +73,26 @@ class Star:
     def fact_sales(self) -> DataFrame:
         staged = staging.stage_train_events(self.feed(config.TRAIN_ROWS))
         return mart.sales_fact(staged, self.dim_stores, self.dim_items)
+
+
+MATERIALIZED = ("dim_stores", "dim_items", "dim_date", "current_events", "fact_transactions")
+
+
+def materialize(star: Star, root: str) -> Star:
+    """Write the star's derived tables once under `root` and return a star that reads them.
+
+    Reports over the returned star scan the written tables instead of
+    re-deriving them from raw feeds; the current sales rows (the one full
+    shuffle of the sales feed) are written partitioned by sale month
+    (`SALE_MONTH`, yyyy-MM), so readers that filter on it touch only those months.
+    """
+    spark = star.spark
+    root = root.rstrip("/")
+    out = Star(spark, star.folder)
+    current = star.current_train.withColumn("SALE_MONTH", F.date_format("DATE", "yyyy-MM"))
+    current.write.mode("errorifexists").partitionBy("SALE_MONTH").parquet(f"{root}/current_train")
+    out.__dict__["current_train"] = spark.read.parquet(f"{root}/current_train").drop("SALE_MONTH")
+    for name in MATERIALIZED:
+        getattr(star, name).write.mode("errorifexists").parquet(f"{root}/{name}")
+        out.__dict__[name] = spark.read.parquet(f"{root}/{name}")
+    return out

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_mart import config
-from retail_mart.operators import VersionedTable, sink_append, upsert
+from retail_mart.operators import VersionedTable, latest_per_key, non_null_keys, sink_append
 from retail_mart.plans import mart, staging
 from retail_mart.plans.audit import ProcessLog, literal_row, new_job_id, step_summary, utc_now
 
@@ -94,6 +94,24 @@ def _stamp(df: DataFrame, job_id: str) -> DataFrame:
     return df.withColumn("JOB_ID", F.lit(job_id))
 
 
+MART_VERSION = ["SOURCE_TIME", "SOURCE_FILE", "LOADED_AT"]
+MART_LINEAGE = ["SOURCE_TIME", "SOURCE_FILE", "LOADED_AT", "JOB_ID"]
+
+
+def merge_latest_delivery(wh: Warehouse, current: DataFrame | None, incoming: DataFrame, keys: list[str],
+                          job_id: str) -> DataFrame:
+    """Upsert keeping, per key, the row of the latest delivery (then the latest load).
+
+    Incoming rows carry SOURCE_TIME and SOURCE_FILE; they are stamped with the
+    run's job id and load time. A reload of the same files changes nothing but
+    the job id, and loading an older delivery after a newer one never replaces
+    the newer rows.
+    """
+    stamped = _stamp(non_null_keys(incoming, keys), job_id).withColumn("LOADED_AT", F.lit(wh.clock()))
+    rows = stamped if current is None else current.unionByName(stamped)
+    return latest_per_key(rows, keys, MART_VERSION)
+
+
 STORE_STAGE_COLUMNS = ["STORE_NBR", "CITY", "STATE", "TYPE", "CLUSTER", "FILE_NAME", "FILE_TIME"]
 
 
@@ -118,9 +136,10 @@ def load_stores_json(wh: Warehouse, store_docs: DataFrame, job_id: str | None =
         step.rows = wh.write_stage(staged, config.TMP_STORES, job_id, "append")
     dim = wh.table(config.DIM_STORES)
     with wh.log.step(job_id, "target_dim_stores") as step:
-        incoming = _stamp(mart.store_dimension(wh.read_stage(config.TMP_STORES, job_id)), job_id)
-        step.rows = dim.commit(upsert(dim.read(), incoming, ["STORE_KEY"]), job_id, wh.clock)
-    return dim.read().drop("JOB_ID")
+        incoming = mart.store_dimension(wh.read_stage(config.TMP_STORES, job_id), with_source=True)
+        step.rows = dim.commit(merge_latest_delivery(wh, dim.read(), incoming, ["STORE_KEY"], job_id), job_id,
+                               wh.clock)
+    return dim.read().drop(*MART_LINEAGE)
 
 
 def load_items(wh: Warehouse, item_lines: DataFrame, job_id: str | None = None) -> DataFrame:
@@ -131,9 +150,10 @@ def load_items(wh: Warehouse, item_lines: DataFrame, job_id: str | None = None)
         step.rows = wh.write_stage(staged, config.TMP_ITEMS, job_id, "append")
     dim = wh.table(config.DIM_ITEMS)
     with wh.log.step(job_id, "target_dim_items") as step:
-        incoming = _stamp(mart.item_dimension(wh.read_stage(config.TMP_ITEMS, job_id)), job_id)
-        step.rows = dim.commit(upsert(dim.read(), incoming, ["ITEM_KEY"]), job_id, wh.clock)
-    return dim.read().drop("JOB_ID")
+        incoming = mart.item_dimension(wh.read_stage(config.TMP_ITEMS, job_id), with_source=True)
+        step.rows = dim.commit(merge_latest_delivery(wh, dim.read(), incoming, ["ITEM_KEY"], job_id), job_id,
+                               wh.clock)
+    return dim.read().drop(*MART_LINEAGE)
 
 
 def load_holidays(wh: Warehouse, holiday_rows: DataFrame, job_id: str | None = None,
@@ -181,9 +201,10 @@ def load_transactions(wh: Warehouse, traffic_rows: DataFrame, job_id: str | None
     with wh.log.step(job_id, "target_fact_transactions") as step:
         stores = _dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
         staged = wh.read_stage(config.TMP_TRANSACTIONS, job_id)
-        incoming = _stamp(mart.transactions_fact(staged, stores, start, end), job_id)
-        step.rows = fact.commit(upsert(fact.read(), incoming, ["DATE", "STORE_NBR"]), job_id, wh.clock)
-    return fact.read().drop("JOB_ID")
+        incoming = mart.transactions_fact(staged, stores, start, end, with_source=True)
+        merged = merge_latest_delivery(wh, fact.read(), incoming, ["DATE", "STORE_NBR"], job_id)
+        step.rows = fact.commit(merged, job_id, wh.clock)
+    return fact.read().drop(*MART_LINEAGE)
 
 
 TRAIN_STAGE_COLUMNS = ["FILE_NAME", "FILE_TIME", "ID", "DATE", "STORE_NBR", "ITEM_NBR", "UNIT_SALES", "ONPROMOTION"]

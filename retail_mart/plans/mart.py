@@ -19,8 +19,16 @@ from retail_mart.operators import latest_per_key, non_null_keys
 DELIVERY_ORDER = ["FILE_TIME", "FILE_NAME"]
 
 
-def store_dimension(staged_stores: DataFrame) -> DataFrame:
-    """One row per store: the row of the latest delivery holding it (NULL keys skipped)."""
+def _source_columns() -> list[Column]:
+    """The delivery a row came from, as SOURCE_TIME and SOURCE_FILE."""
+    return [F.col("FILE_TIME").alias("SOURCE_TIME"), F.col("FILE_NAME").alias("SOURCE_FILE")]
+
+
+def store_dimension(staged_stores: DataFrame, with_source: bool = False) -> DataFrame:
+    """One row per store: the row of the latest delivery holding it (NULL keys skipped).
+
+    With `with_source`, the delivery it came from is kept as SOURCE_TIME and SOURCE_FILE.
+    """
     rows = non_null_keys(staged_stores, ["STORE_NBR"]).select(
         *DELIVERY_ORDER, "STORE_NBR", "CITY", "STATE", "TYPE", "CLUSTER"
     )
@@ -31,6 +39,7 @@ def store_dimension(staged_stores: DataFrame) -> DataFrame:
         "STATE",
         "TYPE",
         F.col("CLUSTER").try_cast("int").alias("CLUSTER"),
+        *(_source_columns() if with_source else []),
     )
 
 
@@ -45,10 +54,10 @@ def typed_items(staged_items: DataFrame) -> DataFrame:
     )
 
 
-def item_dimension(staged_items: DataFrame) -> DataFrame:
+def item_dimension(staged_items: DataFrame, with_source: bool = False) -> DataFrame:
     """One row per item key: the row of the latest delivery holding it."""
     latest = latest_per_key(typed_items(staged_items), ["ITEM_KEY"], DELIVERY_ORDER)
-    return latest.select("ITEM_KEY", "FAMILY", "CLASS", "PERISHABLE")
+    return latest.select("ITEM_KEY", "FAMILY", "CLASS", "PERISHABLE", *(_source_columns() if with_source else []))
 
 
 def calendar(spark: SparkSession, start: str, end: str) -> DataFrame:
@@ -102,7 +111,8 @@ def resolve_key(fact: DataFrame, fact_col: Column | str, dim: DataFrame, dim_key
 
 
 def transactions_fact(staged_transactions: DataFrame, dim_stores: DataFrame,
-                      start: str = config.CALENDAR_START, end: str = config.CALENDAR_END) -> DataFrame:
+                      start: str = config.CALENDAR_START, end: str = config.CALENDAR_END,
+                      with_source: bool = False) -> DataFrame:
     """One row per (DATE, STORE_NBR): the latest delivery's count, with date and store keys."""
     rows = non_null_keys(staged_transactions, ["DATE", "STORE_NBR"]).select(
         *DELIVERY_ORDER, "DATE", "STORE_NBR", "TRANSACTIONS"
@@ -113,9 +123,11 @@ def transactions_fact(staged_transactions: DataFrame, dim_stores: DataFrame,
         "STORE_NBR",
         rf.date_key_in_range("DATE", start, end).alias("DATE_KEY"),
         rf.digits_to_long("TRANSACTIONS").alias("TRANSACTIONS"),
+        *_source_columns(),
     )
     keyed = resolve_key(typed, "STORE_NBR", dim_stores, "STORE_KEY", "STORE_KEY")
-    return keyed.select("DATE", "STORE_NBR", "DATE_KEY", "STORE_KEY", "TRANSACTIONS")
+    source = ["SOURCE_TIME", "SOURCE_FILE"] if with_source else []
+    return keyed.select("DATE", "STORE_NBR", "DATE_KEY", "STORE_KEY", "TRANSACTIONS", *source)
 
 
 def sales_fact(staged_train: DataFrame, dim_stores: DataFrame, dim_items: DataFrame,

@@ -43,7 +43,8 @@ def test_failed_step_is_logged_and_previous_version_stays(spark, scratch_dir):
         loads.load_stores_json(wh, broken, "bad")
     statuses = {(r.JOB_ID, r.STEP, r.STATUS) for r in wh.log.read().collect()}
     assert ("bad", "stage_tmp_stores", "FAILED") in statuses
-    assert [tuple(r) for r in wh.read_table("DIM_STORES").collect()] == [(1, "A", None, None, None, "ok")]
+    dim = wh.read_table("DIM_STORES").select("STORE_KEY", "CITY", "SOURCE_FILE", "JOB_ID")
+    assert [tuple(r) for r in dim.collect()] == [(1, "A", "s1.json", "ok")]
 
 
 def test_transactions_upsert_and_unknown_store(spark, scratch_dir):
@@ -102,3 +103,16 @@ def test_stage_overwrite_keeps_files_and_sets_current_content(spark, scratch_dir
     everything = {r.JOB_ID for r in spark.read.parquet(wh.stage_path("TMP_STORES")).select("JOB_ID").distinct()
                   .collect()}
     assert everything == {"csv-1", "json-1", "csv-2", "json-2"}
+
+
+def test_older_delivery_loaded_later_does_not_replace_newer_rows(spark, scratch_dir):
+    wh = loads.Warehouse(spark, scratch_dir)
+    newer = _docs(spark, [("s2.json", T1, '[{"store_nbr": "1", "city": "new"}]')])
+    older = _docs(spark, [("s1.json", T0, '[{"store_nbr": "1", "city": "old"}, {"store_nbr": "2", "city": "b"}]')])
+    loads.load_stores_json(wh, newer, "first")
+    dim = loads.load_stores_json(wh, older, "backfill")
+    assert sorted((r.STORE_KEY, r.CITY) for r in dim.collect()) == [(1, "New"), (2, "B")]
+    again = loads.load_stores_json(wh, newer, "reload")
+    assert sorted((r.STORE_KEY, r.CITY) for r in again.collect()) == [(1, "New"), (2, "B")]
+    jobs = {r.STORE_KEY: r.JOB_ID for r in wh.read_table("DIM_STORES").collect()}
+    assert jobs == {1: "reload", 2: "backfill"}

@@ -70,8 +70,12 @@ def latest_version_deltas(key, batches, state):
     """Merge one id range's new rows into its latest versions; yield retract/insert deltas."""
     names = ["ID", *VERSION_FIELDS]
     old = _state_frame(state)
-    incoming = [_normalised({name: pdf[name].tolist() for name in names}) for pdf in batches]
-    merged = _latest(pd.concat([old, *incoming], ignore_index=True))
+    merged = old
+    # Fold the input chunk by chunk: memory stays bounded by the ids of the
+    # range, however many rows (versions) a single id brings.
+    for pdf in batches:
+        chunk = _normalised({name: pdf[name].tolist() for name in names})
+        merged = _latest(pd.concat([merged, chunk], ignore_index=True))
     before = {row[0]: row[1:] for row in old.itertuples(index=False, name=None)}
     changed = [row for row in merged.itertuples(index=False, name=None) if before.get(row[0]) != row[1:]]
     if not changed:

@@ -109,3 +109,12 @@ def test_utc_day_ignores_session_time_zone(spark):
         assert df.select(rf.utc_day("t")).collect()[0][0] == dt.date(2024, 1, 1)
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+
+
+def test_command_line_lists_and_runs_a_job(spark, data_dir, scratch_dir):
+    from retail_mart.__main__ import job_names, main
+
+    assert "daily_sales_by_store" in job_names() and "run_all_loads" in job_names()
+    out = f"{scratch_dir}/family_counts"
+    assert main(["family_item_counts", f"{data_dir}/sf0.001", "--output", out]) == 0
+    assert spark.read.parquet(out).count() > 0

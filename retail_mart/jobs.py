@@ -247,6 +247,17 @@ def sample_train_rows_by_store(spark: SparkSession, folder: str) -> DataFrame:
     return quality.sample_train_rows_by_store(_star(spark, folder).sales)
 
 
+def store_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Store attributes per JSON delivery with their validity interval."""
+    return reports.store_history(_star(spark, folder).staged_stores)
+
+
+def sales_by_cluster_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly units per store cluster with the cluster's share of the week."""
+    s = _star(spark, folder)
+    return reports.sales_by_cluster_week(s.sales, s.dim_stores)
+
+
 # Data quality --------------------------------------------------------------
 
 def duplicate_train_ids(spark: SparkSession, folder: str) -> DataFrame:

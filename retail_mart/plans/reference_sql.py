@@ -637,3 +637,22 @@ counts AS (SELECT ITEM_KEY, COUNT(*) AS n FROM sales GROUP BY 1)
 SELECT ITEM_KEY, n AS ROWS_APPROX, n / (SELECT SUM(n) FROM counts) AS SHARE_APPROX
 FROM counts WHERE n >= 0.01 * (SELECT SUM(n) FROM counts)"""
 REFERENCE_SQL["sink_connector"] = REFERENCE_SQL["stage_transactions"]
+
+REFERENCE_SQL["store_history"] = _with(STAGED_STORES) + """,
+per_file AS (
+  SELECT STORE_NBR, FILE_NAME, FILE_TIME, CITY, STATE, TYPE, CLUSTER FROM (
+    SELECT *, row_number() OVER (PARTITION BY STORE_NBR, FILE_NAME, FILE_TIME
+      ORDER BY CITY DESC NULLS LAST, STATE DESC NULLS LAST, TYPE DESC NULLS LAST, CLUSTER DESC NULLS LAST) AS rn
+    FROM staged_stores WHERE STORE_NBR IS NOT NULL) WHERE rn = 1)
+SELECT STORE_NBR AS STORE_KEY, CITY, STATE, TYPE, TRY_CAST(CLUSTER AS INTEGER) AS CLUSTER, FILE_TIME AS VALID_FROM,
+       lead(FILE_TIME) OVER (PARTITION BY STORE_NBR ORDER BY FILE_TIME, FILE_NAME) AS VALID_TO, FILE_NAME
+FROM per_file"""
+
+REFERENCE_SQL["sales_by_cluster_week"] = _with(CURRENT_TRAIN, DIM_STORES) + """,
+weekly AS (
+  SELECT CAST(date_trunc('week', s.DATE) AS DATE) AS WEEK, st.CLUSTER, CAST(SUM(s.UNIT_SALES) AS DECIMAL(28,3)) AS UNITS
+  FROM sales s LEFT JOIN dim_stores st ON st.STORE_KEY = s.STORE_NBR GROUP BY 1, 2)
+SELECT WEEK, CLUSTER, UNITS,
+       CASE WHEN SUM(UNITS) OVER (PARTITION BY WEEK) <> 0
+            THEN CAST(UNITS AS DOUBLE) / CAST(SUM(UNITS) OVER (PARTITION BY WEEK) AS DOUBLE) END AS SHARE
+FROM weekly"""

@@ -394,3 +394,43 @@ def heavy_hitter_items(sales: DataFrame, threshold: float = 0.01) -> DataFrame:
     with_total = per_item.withColumn("_n", F.sum("ROWS_APPROX").over(Window.partitionBy()))
     hot = with_total.where(F.col("ROWS_APPROX") >= F.lit(threshold) * F.col("_n"))
     return hot.select("ITEM_KEY", "ROWS_APPROX", (F.col("ROWS_APPROX") / F.col("_n")).alias("SHARE_APPROX"))
+
+
+def store_history(staged_stores: DataFrame) -> DataFrame:
+    """One row per store and JSON delivery holding it, valid until the store's next delivery.
+
+    VALID_FROM is the delivery's arrival time and VALID_TO the arrival of the
+    store's next delivery (NULL for the current row), so the attributes a store
+    had at any time are the row whose interval holds that time. Several rows
+    for a store in one delivery resolve as in the store dimension (greatest
+    attribute values win).
+    """
+    rows = staged_stores.where(F.col("STORE_NBR").isNotNull())
+    per_file = rows.groupBy("STORE_NBR", "FILE_NAME", "FILE_TIME").agg(
+        F.max(F.struct("CITY", "STATE", "TYPE", "CLUSTER")).alias("_a")
+    )
+    w = Window.partitionBy("STORE_NBR").orderBy("FILE_TIME", "FILE_NAME")
+    return per_file.select(
+        F.col("STORE_NBR").alias("STORE_KEY"),
+        "_a.CITY", "_a.STATE", "_a.TYPE",
+        F.col("_a.CLUSTER").try_cast("int").alias("CLUSTER"),
+        F.col("FILE_TIME").alias("VALID_FROM"),
+        F.lead("FILE_TIME").over(w).alias("VALID_TO"),
+        "FILE_NAME",
+    )
+
+
+def sales_by_cluster_week(sales: DataFrame, dim_stores: DataFrame) -> DataFrame:
+    """Weekly units per store cluster and the cluster's share of the week's units.
+
+    Stores missing from the dimension form a cluster of their own (NULL).
+    """
+    clusters = dim_stores.select(F.col("STORE_KEY").alias("STORE_NBR"), "CLUSTER")
+    weekly = (
+        sales.withColumn("WEEK", rf.week_start("DATE"))
+        .groupBy("WEEK", "STORE_NBR").agg(F.sum("UNIT_SALES").alias("_u"))
+        .join(clusters, "STORE_NBR", "left")
+        .groupBy("WEEK", "CLUSTER").agg(_units("_u").alias("UNITS"))
+    )
+    total = F.sum("UNITS").over(Window.partitionBy("WEEK"))
+    return weekly.withColumn("SHARE", _ratio(F.col("UNITS"), total))

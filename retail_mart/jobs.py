@@ -252,6 +252,11 @@ def store_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.store_history(_star(spark, folder).staged_stores)
 
 
+def item_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Item attributes per item-file delivery with their validity interval."""
+    return reports.item_history(_star(spark, folder).staged_items)
+
+
 def sales_by_cluster_week(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly units per store cluster with the cluster's share of the week."""
     s = _star(spark, folder)

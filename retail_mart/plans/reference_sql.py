@@ -656,3 +656,13 @@ SELECT WEEK, CLUSTER, UNITS,
        CASE WHEN SUM(UNITS) OVER (PARTITION BY WEEK) <> 0
             THEN CAST(UNITS AS DOUBLE) / CAST(SUM(UNITS) OVER (PARTITION BY WEEK) AS DOUBLE) END AS SHARE
 FROM weekly"""
+
+REFERENCE_SQL["item_history"] = _with(DIM_ITEMS) + """,
+per_file AS (
+  SELECT ITEM_KEY, FILE_NAME, FILE_TIME, FAMILY, CLASS, PERISHABLE FROM (
+    SELECT *, row_number() OVER (PARTITION BY ITEM_KEY, FILE_NAME, FILE_TIME
+      ORDER BY FAMILY DESC NULLS LAST, CLASS DESC NULLS LAST, PERISHABLE DESC NULLS LAST) AS rn
+    FROM typed_items) WHERE rn = 1)
+SELECT ITEM_KEY, FAMILY, CLASS, PERISHABLE, FILE_TIME AS VALID_FROM,
+       lead(FILE_TIME) OVER (PARTITION BY ITEM_KEY ORDER BY FILE_TIME, FILE_NAME) AS VALID_TO, FILE_NAME
+FROM per_file"""

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart import functions as rf
+from retail_mart.plans import mart
 
 UNITS_TYPE = "decimal(28,3)"
 
@@ -434,3 +435,22 @@ def sales_by_cluster_week(sales: DataFrame, dim_stores: DataFrame) -> DataFrame:
     )
     total = F.sum("UNITS").over(Window.partitionBy("WEEK"))
     return weekly.withColumn("SHARE", _ratio(F.col("UNITS"), total))
+
+
+def item_history(staged_items: DataFrame) -> DataFrame:
+    """One row per item and item-file delivery holding it, valid until the item's next delivery.
+
+    Attributes are typed as in the item dimension; several rows for an item in
+    one delivery resolve as there (greatest values win).
+    """
+    typed = mart.typed_items(staged_items)
+    per_file = typed.groupBy("ITEM_KEY", "FILE_NAME", "FILE_TIME").agg(
+        F.max(F.struct("FAMILY", "CLASS", "PERISHABLE")).alias("_a")
+    )
+    w = Window.partitionBy("ITEM_KEY").orderBy("FILE_TIME", "FILE_NAME")
+    return per_file.select(
+        "ITEM_KEY", "_a.FAMILY", "_a.CLASS", "_a.PERISHABLE",
+        F.col("FILE_TIME").alias("VALID_FROM"),
+        F.lead("FILE_TIME").over(w).alias("VALID_TO"),
+        "FILE_NAME",
+    )

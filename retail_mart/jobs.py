@@ -404,6 +404,13 @@ def forecast_store_transactions(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_store_transactions(_star(spark, folder).fact_transactions)
 
 
+def forecast_accuracy_by_family(spark: SparkSession, folder: str) -> DataFrame:
+    """Held-out error of the unit-sales model per item family, trained before 2024-06-15 and
+    scored on 2024-06-15..2024-06-30 sale days, against the 28-day pair mean."""
+    s = _star(spark, folder)
+    return forecast.holdout_unit_sales_by_family(s.sales, s.dim_items, "2024-06-15", "2024-06-30")
+
+
 def forecast_unit_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units per forecast-horizon row from the sales history."""
     s = _star(spark, folder)

@@ -143,8 +143,8 @@ def forecast_unit_sales(sales: DataFrame, targets: DataFrame, cutoff: str = conf
     return predict_units(unit_sales_model(sales, cutoff), targets).select("ID", "PREDICTED_UNITS")
 
 
-def holdout_unit_sales(sales: DataFrame, cutoff: str, end: str) -> DataFrame:
-    """RMSE of log1p units for the model and the 28-day pair mean on sale days in [cutoff, end]."""
+def _holdout_unit_errors(sales: DataFrame, cutoff: str, end: str) -> DataFrame:
+    """Per sale day in [cutoff, end]: store, item, model and baseline log errors."""
     test = sales.where(F.col("DATE").between(F.lit(cutoff).cast("date"), F.lit(end).cast("date")))
     actual = test.groupBy("STORE_NBR", "ITEM_KEY", "DATE").agg(F.sum("UNIT_SALES").alias("_u")).select(
         "STORE_NBR", "ITEM_KEY", F.log1p(F.greatest(F.col("_u").cast("double"), F.lit(0.0))).alias("Y")
@@ -155,10 +155,27 @@ def holdout_unit_sales(sales: DataFrame, cutoff: str, end: str) -> DataFrame:
     )
     base = recent.groupBy("STORE_NBR", "ITEM_KEY").agg((F.sum("UNIT_SALES").cast("double") / 28.0).alias("_b"))
     scored = scored.join(base, ["STORE_NBR", "ITEM_KEY"], "left")
-    err = F.log1p(F.col("PREDICTED_UNITS")) - F.col("Y")
-    base_err = F.log1p(F.greatest(F.coalesce(F.col("_b"), F.lit(0.0)), F.lit(0.0))) - F.col("Y")
-    return scored.agg(
-        F.sqrt(F.avg(err * err)).alias("MODEL_RMSLE"),
-        F.sqrt(F.avg(base_err * base_err)).alias("BASELINE_RMSLE"),
+    return scored.select(
+        "STORE_NBR", "ITEM_KEY",
+        (F.log1p(F.col("PREDICTED_UNITS")) - F.col("Y")).alias("ERR"),
+        (F.log1p(F.greatest(F.coalesce(F.col("_b"), F.lit(0.0)), F.lit(0.0))) - F.col("Y")).alias("BASE_ERR"),
+    )
+
+
+def _rmsle(errors: DataFrame, *keys: str) -> DataFrame:
+    return errors.groupBy(*keys).agg(
+        F.sqrt(F.avg(F.col("ERR") * F.col("ERR"))).alias("MODEL_RMSLE"),
+        F.sqrt(F.avg(F.col("BASE_ERR") * F.col("BASE_ERR"))).alias("BASELINE_RMSLE"),
         F.count(F.lit(1)).alias("ROWS"),
     )
+
+
+def holdout_unit_sales(sales: DataFrame, cutoff: str, end: str) -> DataFrame:
+    """RMSE of log1p units for the model and the 28-day pair mean on sale days in [cutoff, end]."""
+    return _rmsle(_holdout_unit_errors(sales, cutoff, end))
+
+
+def holdout_unit_sales_by_family(sales: DataFrame, dim_items: DataFrame, cutoff: str, end: str) -> DataFrame:
+    """The held-out errors of `holdout_unit_sales` per item family (unknown items: NULL family)."""
+    errors = _holdout_unit_errors(sales, cutoff, end).join(dim_items.select("ITEM_KEY", "FAMILY"), "ITEM_KEY", "left")
+    return _rmsle(errors, "FAMILY")

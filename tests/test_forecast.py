@@ -47,3 +47,12 @@ def test_cold_pairs_get_item_or_store_prior(spark):
     out = {r.ID: r.PREDICTED_UNITS for r in forecast.forecast_unit_sales(sales, targets, "2024-07-01").collect()}
     assert abs(out[1] - 3.0) < 1e-9 and abs(out[2] - 3.0) < 1e-9
     assert 1.0 < out[4] < 3.0 and out[3] >= 0
+
+
+def test_accuracy_by_family_adds_up_to_the_overall_holdout(spark, data_dir):
+    star = Star(spark, os.path.join(data_dir, "sf0.01"))
+    overall = forecast.holdout_unit_sales(star.sales, "2024-06-15", "2024-06-30").first()
+    families = forecast.holdout_unit_sales_by_family(star.sales, star.dim_items, "2024-06-15", "2024-06-30").collect()
+    assert sum(r.ROWS for r in families) == overall.ROWS
+    mse = sum(r.MODEL_RMSLE ** 2 * r.ROWS for r in families) / overall.ROWS
+    assert math.isclose(mse, overall.MODEL_RMSLE ** 2, rel_tol=1e-9)

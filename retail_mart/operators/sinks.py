@@ -6,6 +6,7 @@ while the rows stream to storage, so no second pass over the data is needed.
 
 from __future__ import annotations
 
+import time
 import uuid
 from collections.abc import Mapping, Sequence
 from datetime import datetime, timezone
@@ -63,6 +64,7 @@ _VERSIONS_SCHEMA = T.StructType(
         T.StructField("JOB_ID", T.StringType()),
         T.StructField("COMMITTED_AT", T.TimestampType()),
         T.StructField("ROW_COUNT", T.LongType()),
+        T.StructField("SEQ", T.LongType()),
     ]
 )
 
@@ -73,8 +75,10 @@ class VersionedTable:
     A refresh often reads the current version (an upsert), and Spark cannot
     overwrite a path it is reading. Each version therefore goes to its own
     folder, and a small append-only `TABLE_VERSIONS` table names the committed
-    versions; readers take the newest. A failed write leaves no committed
-    version behind, so the previous one stays readable.
+    versions; readers take the newest by commit sequence (wall-clock
+    nanoseconds, independent of any injected clock). A failed write leaves no
+    committed version behind, so the previous one stays readable. One writer
+    per table is assumed.
     """
 
     def __init__(self, spark: SparkSession, root: str, name: str, versions_table: str = "TABLE_VERSIONS"):
@@ -94,7 +98,7 @@ class VersionedTable:
             return None
         latest = (
             versions.where(F.col("TABLE_NAME") == self.name)
-            .orderBy(F.col("COMMITTED_AT").desc(), F.col("PATH").desc())
+            .orderBy(F.col("SEQ").desc(), F.col("PATH").desc())
             .select("PATH")
             .limit(1)
             .collect()
@@ -109,9 +113,10 @@ class VersionedTable:
     def commit(self, df: DataFrame, job_id: str, clock=None, partition_by: Sequence[str] = ()) -> int:
         """Write `df` as a new version and record it; returns the rows written."""
         now = (clock or _utc_now)()
-        path = f"{self.root}/mart/{self.name}/version={now:%Y%m%dT%H%M%S%f}-{job_id}"
+        seq = time.time_ns()
+        path = f"{self.root}/mart/{self.name}/version={seq}-{job_id}"
         rows = sink_overwrite(df, path, partition_by)
-        values = (self.name, path, job_id, now, rows)
+        values = (self.name, path, job_id, now, rows, seq)
         record = self.spark.range(1).select(
             *[F.lit(v).cast(f.dataType).alias(f.name) for v, f in zip(values, _VERSIONS_SCHEMA.fields)]
         )

@@ -116,3 +116,14 @@ def test_older_delivery_loaded_later_does_not_replace_newer_rows(spark, scratch_
     assert sorted((r.STORE_KEY, r.CITY) for r in again.collect()) == [(1, "New"), (2, "B")]
     jobs = {r.STORE_KEY: r.JOB_ID for r in wh.read_table("DIM_STORES").collect()}
     assert jobs == {1: "reload", 2: "backfill"}
+
+
+def test_versions_follow_commit_order_under_a_fixed_clock(spark, scratch_dir):
+    def fixed():
+        return dt.datetime(2024, 1, 1)
+
+    wh = loads.Warehouse(spark, scratch_dir, clock=fixed)
+    for i in range(3):
+        loads.load_stores_json(wh, _docs(spark, [(f"s{i}.json", T0 + dt.timedelta(days=i),
+                                                  f'[{{"store_nbr": "1", "city": "v{i}"}}]')]), f"job-{i}")
+    assert [r.CITY for r in wh.read_table("DIM_STORES").collect()] == ["V2"]

@@ -89,7 +89,14 @@ def resent_files(train_rows: DataFrame) -> DataFrame:
         & later,
     ).select(F.col("a.file_name").alias("RESENT"), F.col("b.file_name").alias("ORIGINAL"), F.col("a.ROWS"))
 
-    counts = rows.groupBy("file_name", *TRAIN_CONTENT).agg(F.count(F.lit(1)).alias("_n"))
+    candidate_files = candidates.select(F.col("RESENT").alias("file_name")).unionByName(
+        candidates.select(F.col("ORIGINAL").alias("file_name"))
+    ).distinct()
+    counts = (
+        rows.join(candidate_files, "file_name", "left_semi")
+        .groupBy("file_name", *TRAIN_CONTENT)
+        .agg(F.count(F.lit(1)).alias("_n"))
+    )
     resent_side = candidates.join(counts.withColumnRenamed("file_name", "RESENT"), "RESENT").withColumnRenamed(
         "_n", "_nr"
     )

@@ -8,8 +8,8 @@ one pass and score every target row in parallel:
   over the last 26 weeks). Medians keep mis-keyed counts ('1.204,00' read as
   120400) from dragging the forecast.
 * Unit sales: the mean of log(1 + units) over the store-item pair's sale days in
-  the last year, shrunk toward the item's mean across stores (then the store's,
-  then the overall mean) with the weight of five sale days; the forecast is
+  the last year, shrunk toward the item's mean across stores (or the store's
+  mean for a new item) with the weight of five sale days; the forecast is
   exp(mean) - 1. It estimates units on a day the pair sells, which is what the
   log error on sale days rewards.
 
@@ -110,26 +110,28 @@ def _daily_log_units(sales: DataFrame, cutoff: str) -> DataFrame:
     return daily.select("STORE_NBR", "ITEM_KEY", F.log1p(F.greatest(F.col("_u").cast("double"), F.lit(0.0))).alias("Y"))
 
 
-def unit_sales_model(sales: DataFrame, cutoff: str) -> dict[str, DataFrame | float]:
-    """Pair, item and store statistics of log units per sale day before `cutoff`, and the overall mean."""
+def unit_sales_model(sales: DataFrame, cutoff: str) -> dict[str, DataFrame]:
+    """Pair, item and store statistics of log units per sale day before `cutoff`.
+
+    All three derive from one daily aggregate inside the scoring query, so the
+    sales history is read once per forecast.
+    """
     daily = _daily_log_units(sales, cutoff)
     pair = daily.groupBy("STORE_NBR", "ITEM_KEY").agg(F.sum("Y").alias("_ps"), F.count(F.lit(1)).alias("_pn"))
     item = daily.groupBy("ITEM_KEY").agg(F.avg("Y").alias("_im"))
-    store = daily.groupBy("STORE_NBR").agg(F.sum("Y").alias("_ss"), F.count(F.lit(1)).alias("_sn"))
-    totals = store.agg(F.sum("_ss").alias("s"), F.sum("_sn").alias("n")).first()
-    overall = float(totals["s"] / totals["n"]) if totals and totals["n"] else 0.0
-    return {"pair": pair, "item": item, "store": store, "overall": overall}
+    store = daily.groupBy("STORE_NBR").agg(F.avg("Y").alias("_sm"))
+    return {"pair": pair, "item": item, "store": store}
 
 
 def predict_units(model: dict, targets: DataFrame) -> DataFrame:
     """Adds PREDICTED_UNITS to targets holding STORE_NBR and ITEM_KEY."""
-    store = model["store"].select("STORE_NBR", (F.col("_ss") / F.col("_sn")).alias("_sm"))
     scored = (
         targets.join(model["pair"], ["STORE_NBR", "ITEM_KEY"], "left")
         .join(model["item"], "ITEM_KEY", "left")
-        .join(store, "STORE_NBR", "left")
+        .join(model["store"], "STORE_NBR", "left")
     )
-    prior = F.coalesce(F.col("_im"), F.col("_sm"), F.lit(model["overall"]))
+    # An unknown item in an unknown store has no history at all: predict 0 units.
+    prior = F.coalesce(F.col("_im"), F.col("_sm"), F.lit(0.0))
     mean_log = (F.coalesce(F.col("_ps"), F.lit(0.0)) + F.lit(SHRINK_DAYS) * prior) / (
         F.coalesce(F.col("_pn"), F.lit(0)) + F.lit(SHRINK_DAYS)
     )

@@ -203,7 +203,7 @@ def cold_start_pairs(current_events: DataFrame, sales: DataFrame) -> DataFrame:
         "STORE_NBR", "ITEM_KEY"
     ).agg(F.count(F.lit(1)).alias("EVENT_ROWS"))
     sold_pairs = sales.select("STORE_NBR", "ITEM_KEY").distinct()
-    sold_items = sales.select("ITEM_KEY").distinct().withColumn("ITEM_SOLD_ELSEWHERE", F.lit(True))
+    sold_items = sold_pairs.select("ITEM_KEY").distinct().withColumn("ITEM_SOLD_ELSEWHERE", F.lit(True))
     cold = pairs.join(sold_pairs, ["STORE_NBR", "ITEM_KEY"], "left_anti").join(sold_items, "ITEM_KEY", "left")
     return cold.select(
         "STORE_NBR", "ITEM_KEY", "EVENT_ROWS", F.coalesce("ITEM_SOLD_ELSEWHERE", F.lit(False)).alias("ITEM_SOLD_ELSEWHERE")

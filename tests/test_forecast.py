@@ -42,11 +42,12 @@ def test_cold_pairs_get_item_or_store_prior(spark):
         [(1, 10, "2024-06-01", 3.0), (1, 10, "2024-06-02", 3.0), (2, 11, "2024-06-01", 1.0)],
         "STORE_NBR int, ITEM_KEY int, DATE string, UNIT_SALES double",
     ).withColumn("DATE", F.col("DATE").cast("date"))
-    targets = spark.createDataFrame([(1, 1, 10), (2, 2, 10), (3, 3, 99), (4, None, None)],
+    targets = spark.createDataFrame([(1, 1, 10), (2, 2, 10), (3, 3, 99), (4, None, None), (5, 1, 99)],
                                     "ID int, STORE_NBR int, ITEM_KEY int")
     out = {r.ID: r.PREDICTED_UNITS for r in forecast.forecast_unit_sales(sales, targets, "2024-07-01").collect()}
     assert abs(out[1] - 3.0) < 1e-9 and abs(out[2] - 3.0) < 1e-9
-    assert 1.0 < out[4] < 3.0 and out[3] >= 0
+    assert out[3] == 0.0 and out[4] == 0.0
+    assert abs(out[5] - 3.0) < 1e-9
 
 
 def test_accuracy_by_family_adds_up_to_the_overall_holdout(spark, data_dir):

@@ -127,3 +127,30 @@ def test_versions_follow_commit_order_under_a_fixed_clock(spark, scratch_dir):
         loads.load_stores_json(wh, _docs(spark, [(f"s{i}.json", T0 + dt.timedelta(days=i),
                                                   f'[{{"store_nbr": "1", "city": "v{i}"}}]')]), f"job-{i}")
     assert [r.CITY for r in wh.read_table("DIM_STORES").collect()] == ["V2"]
+
+
+def test_run_all_loads_row_counts_match_the_jobs(spark, data_dir):
+    from retail_mart import jobs
+
+    folder = f"{data_dir}/sf0.001"
+    log = jobs.run_all_loads(spark, folder).collect()
+    assert len(log) == 12 and all(r.STATUS == "SUCCEEDED" and r.STARTED_AT <= r.ENDED_AT for r in log)
+    assert len({r.JOB_ID for r in log}) == 7
+    by_step = {}
+    for r in log:
+        by_step.setdefault(r.STEP, []).append(r.ROW_COUNT)
+    expected = {
+        "stage_tmp_stores": sorted([jobs.load_stores_csv(spark, folder).count(),
+                                    jobs.stage_stores_json(spark, folder).count()]),
+        "target_dim_stores": [jobs.load_stores_json(spark, folder).count()],
+        "stage_tmp_items": [jobs.stage_items(spark, folder).count()],
+        "target_dim_items": [jobs.load_items(spark, folder).count()],
+        "stage_tmp_holidays_events": [jobs.stage_holidays(spark, folder).count()],
+        "target_dim_date": [jobs.load_holidays(spark, folder).count()],
+        "stage_tmp_events": sorted([jobs.load_events(spark, folder).count(),
+                                    jobs.stage_train_events(spark, folder).count()]),
+        "stage_tmp_transactions": [jobs.stage_transactions(spark, folder).count()],
+        "target_fact_transactions": [jobs.load_transactions(spark, folder).count()],
+        "target_fact_events": [jobs.load_train_events(spark, folder).count()],
+    }
+    assert {k: sorted(v) for k, v in by_step.items()} == expected

@@ -34,3 +34,20 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     assert [c.upper() for c in df.columns] == [c.upper() for c in cols]
     problem = diff([tuple(r) for r in df.collect()], expected)
     assert not problem, problem
+
+
+TYPING_HEAVY = ["stage_train_events", "stage_items", "load_stores_csv", "stage_transactions", "current_train_rows",
+                "quarantine_train_rows", "stage_holidays", "daily_sales_by_store"]
+
+
+@pytest.mark.parametrize("name", TYPING_HEAVY)
+def test_job_matches_reference_sql_with_ansi_off(spark, data_dir, name):
+    path = os.path.join(data_dir, "odd")
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        rows = [tuple(r) for r in getattr(jobs, name)(spark, path).collect()]
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", "true")
+    _, expected = duckdb_rows(path, REFERENCE_SQL[name])
+    problem = diff(rows, expected)
+    assert not problem, problem

@@ -305,6 +305,11 @@ def store_attribute_changes(spark: SparkSession, folder: str) -> DataFrame:
     return quality.store_attribute_changes(_star(spark, folder).staged_stores)
 
 
+def traffic_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Store-days whose transaction count is far from the store's weekday norm."""
+    return quality.traffic_anomalies(_star(spark, folder).fact_transactions)
+
+
 def orphan_fact_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Sales fact rows without a dimension match, per dimension and raw value."""
     return quality.orphan_fact_keys(_star(spark, folder).fact_sales)

@@ -225,3 +225,22 @@ def event_promo_share_by_store_day(current_events: DataFrame) -> DataFrame:
 def sample_train_rows_by_store(sales: DataFrame, fraction: float = 0.01, seed: int = 20240701) -> DataFrame:
     """A repeatable Bernoulli sample of current sales rows, the same rate in every store."""
     return bernoulli_sample(sales, fraction, seed, ["ID"])
+
+
+def traffic_anomalies(fact_transactions: DataFrame, factor: float = 3.0) -> DataFrame:
+    """Store-days whose transaction count is far from the store's norm for that weekday.
+
+    EXPECTED is the median count of the store on the same ISO weekday over all its
+    counted days; a day is flagged when its count exceeds `factor` times EXPECTED or
+    falls below EXPECTED / `factor` (mis-keyed counts such as '1.204,00' read as
+    120400 stand out this way). RATIO is the count divided by EXPECTED.
+    """
+    counted = fact_transactions.where(F.col("TRANSACTIONS").isNotNull()).withColumn(
+        "ISO_WEEKDAY", rf.iso_weekday("DATE")
+    )
+    norms = counted.groupBy("STORE_NBR", "ISO_WEEKDAY").agg(F.median("TRANSACTIONS").alias("EXPECTED"))
+    scored = counted.join(norms, ["STORE_NBR", "ISO_WEEKDAY"]).where(F.col("EXPECTED") > 0).withColumn(
+        "RATIO", F.col("TRANSACTIONS") / F.col("EXPECTED")
+    )
+    flagged = scored.where((F.col("RATIO") > factor) | (F.col("RATIO") < 1.0 / factor))
+    return flagged.select("DATE", "STORE_NBR", "TRANSACTIONS", F.col("EXPECTED").cast("double"), "RATIO")

@@ -666,3 +666,11 @@ per_file AS (
 SELECT ITEM_KEY, FAMILY, CLASS, PERISHABLE, FILE_TIME AS VALID_FROM,
        lead(FILE_TIME) OVER (PARTITION BY ITEM_KEY ORDER BY FILE_TIME, FILE_NAME) AS VALID_TO, FILE_NAME
 FROM per_file"""
+
+REFERENCE_SQL["traffic_anomalies"] = _with(DIM_STORES, FACT_TRANSACTIONS) + """,
+counted AS (SELECT *, isodow(DATE) AS WD FROM fact_transactions WHERE TRANSACTIONS IS NOT NULL),
+norms AS (SELECT STORE_NBR, WD, median(TRANSACTIONS) AS EXPECTED FROM counted GROUP BY 1, 2)
+SELECT c.DATE, c.STORE_NBR, c.TRANSACTIONS, CAST(n.EXPECTED AS DOUBLE) AS EXPECTED,
+       c.TRANSACTIONS / n.EXPECTED AS RATIO
+FROM counted c JOIN norms n ON n.STORE_NBR = c.STORE_NBR AND n.WD = c.WD
+WHERE n.EXPECTED > 0 AND (c.TRANSACTIONS / n.EXPECTED > 3.0 OR c.TRANSACTIONS / n.EXPECTED < 1.0 / 3.0)"""

@@ -257,6 +257,11 @@ def item_history(spark: SparkSession, folder: str) -> DataFrame:
     return reports.item_history(_star(spark, folder).staged_items)
 
 
+def item_store_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of active stores selling each item, per month."""
+    return reports.item_store_coverage(_star(spark, folder).sales)
+
+
 def sales_by_cluster_week(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly units per store cluster with the cluster's share of the week."""
     s = _star(spark, folder)

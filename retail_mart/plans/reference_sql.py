@@ -674,3 +674,10 @@ SELECT c.DATE, c.STORE_NBR, c.TRANSACTIONS, CAST(n.EXPECTED AS DOUBLE) AS EXPECT
        c.TRANSACTIONS / n.EXPECTED AS RATIO
 FROM counted c JOIN norms n ON n.STORE_NBR = c.STORE_NBR AND n.WD = c.WD
 WHERE n.EXPECTED > 0 AND (c.TRANSACTIONS / n.EXPECTED > 3.0 OR c.TRANSACTIONS / n.EXPECTED < 1.0 / 3.0)"""
+
+REFERENCE_SQL["item_store_coverage"] = _with(CURRENT_TRAIN) + """,
+monthly AS (SELECT STORE_NBR, ITEM_KEY, CAST(date_trunc('month', DATE) AS DATE) AS MONTH FROM sales),
+selling AS (SELECT ITEM_KEY, MONTH, COUNT(DISTINCT STORE_NBR) AS STORES FROM monthly GROUP BY 1, 2),
+active AS (SELECT MONTH, COUNT(DISTINCT STORE_NBR) AS ACTIVE_STORES FROM monthly GROUP BY 1)
+SELECT s.ITEM_KEY, s.MONTH, s.STORES, a.ACTIVE_STORES, s.STORES / a.ACTIVE_STORES AS SHARE
+FROM selling s JOIN active a ON a.MONTH = s.MONTH"""

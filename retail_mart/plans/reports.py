@@ -454,3 +454,13 @@ def item_history(staged_items: DataFrame) -> DataFrame:
         F.lead("FILE_TIME").over(w).alias("VALID_TO"),
         "FILE_NAME",
     )
+
+
+def item_store_coverage(sales: DataFrame) -> DataFrame:
+    """Per item and month: stores selling it, stores with any sale that month, and the share."""
+    monthly = sales.select("STORE_NBR", "ITEM_KEY", rf.month_start("DATE").alias("MONTH"))
+    selling = monthly.groupBy("ITEM_KEY", "MONTH").agg(F.countDistinct("STORE_NBR").alias("STORES"))
+    active = monthly.groupBy("MONTH").agg(F.countDistinct("STORE_NBR").alias("ACTIVE_STORES"))
+    out = selling.join(active, "MONTH")
+    return out.select("ITEM_KEY", "MONTH", "STORES", "ACTIVE_STORES",
+                      (F.col("STORES") / F.col("ACTIVE_STORES")).alias("SHARE"))

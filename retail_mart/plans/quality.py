@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from retail_mart import config
 from retail_mart import functions as rf
 from retail_mart.operators import attribute_changes, bernoulli_sample
 from retail_mart.plans import mart, staging
@@ -142,7 +143,7 @@ def holiday_priority_ties(holiday_rows: DataFrame) -> DataFrame:
         F.col("LOCALE_RANK") == F.col("BEST_RANK")
     )
     distinct_rows = best.select("BEST_RANK", *staging.HOLIDAY_COLUMNS).distinct()
-    work_day = F.col("TYPE").isNull() | (F.col("TYPE") == "Work Day")
+    work_day = F.col("TYPE").isNull() | (F.col("TYPE") == config.WORK_DAY)
     out = distinct_rows.groupBy("DATE").agg(
         F.first("BEST_RANK").cast("int").alias("BEST_RANK"),
         F.count(F.lit(1)).alias("CANDIDATES"),

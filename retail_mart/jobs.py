@@ -221,6 +221,12 @@ def holiday_effect_by_type(spark: SparkSession, folder: str) -> DataFrame:
     return reports.holiday_effect_by_type(s.sales, reports.store_holidays(s.staged_holidays, s.dim_stores))
 
 
+def holiday_lead_lag_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Average store-day units in the week before and after national holidays."""
+    s = _star(spark, folder)
+    return reports.holiday_lead_lag_sales(s.sales, s.staged_holidays)
+
+
 def family_item_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Items and perishable items per family."""
     return reports.family_item_counts(_star(spark, folder).dim_items)

@@ -681,3 +681,12 @@ selling AS (SELECT ITEM_KEY, MONTH, COUNT(DISTINCT STORE_NBR) AS STORES FROM mon
 active AS (SELECT MONTH, COUNT(DISTINCT STORE_NBR) AS ACTIVE_STORES FROM monthly GROUP BY 1)
 SELECT s.ITEM_KEY, s.MONTH, s.STORES, a.ACTIVE_STORES, s.STORES / a.ACTIVE_STORES AS SHARE
 FROM selling s JOIN active a ON a.MONTH = s.MONTH"""
+
+REFERENCE_SQL["holiday_lead_lag_sales"] = _with(CURRENT_TRAIN, STAGED_HOLIDAYS, STORE_DAYS) + """,
+expanded AS (
+  SELECT DATE AS HOLIDAY, CAST(UNNEST(range(-7, 8)) AS INTEGER) AS OFFSET
+  FROM staged_holidays WHERE LOCALE = 'National' AND DATE IS NOT NULL),
+around AS (SELECT OFFSET, CAST(HOLIDAY + OFFSET * INTERVAL 1 DAY AS DATE) AS DATE FROM expanded)
+SELECT a.OFFSET, COUNT(*) AS STORE_DAYS, AVG(CAST(sd.UNITS AS DOUBLE)) AS AVG_UNITS
+FROM store_days sd JOIN around a ON a.DATE = sd.DATE
+GROUP BY a.OFFSET"""

@@ -464,3 +464,21 @@ def item_store_coverage(sales: DataFrame) -> DataFrame:
     out = selling.join(active, "MONTH")
     return out.select("ITEM_KEY", "MONTH", "STORES", "ACTIVE_STORES",
                       (F.col("STORES") / F.col("ACTIVE_STORES")).alias("SHARE"))
+
+
+def holiday_lead_lag_sales(sales: DataFrame, staged_holidays: DataFrame, days: int = 7) -> DataFrame:
+    """Average store-day units on each day from `days` before to `days` after a national holiday.
+
+    OFFSET is the day's distance from the holiday (0 is the holiday itself); a
+    store-day near two holidays counts once for each. The holiday list is small,
+    so its days are expanded before the equi-join with the store-days.
+    """
+    national = staged_holidays.where((F.col("LOCALE") == "National") & F.col("DATE").isNotNull())
+    offsets = national.select(
+        F.col("DATE").alias("HOLIDAY"), F.explode(F.sequence(F.lit(-days), F.lit(days))).alias("OFFSET")
+    )
+    around = offsets.select("OFFSET", F.date_add("HOLIDAY", F.col("OFFSET")).alias("DATE"))
+    joined = store_days(sales).join(around, "DATE")
+    return joined.groupBy("OFFSET").agg(
+        F.count(F.lit(1)).alias("STORE_DAYS"), F.avg(F.col("UNITS").cast("double")).alias("AVG_UNITS")
+    )

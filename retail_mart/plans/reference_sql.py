@@ -684,9 +684,9 @@ FROM selling s JOIN active a ON a.MONTH = s.MONTH"""
 
 REFERENCE_SQL["holiday_lead_lag_sales"] = _with(CURRENT_TRAIN, STAGED_HOLIDAYS, STORE_DAYS) + """,
 expanded AS (
-  SELECT DATE AS HOLIDAY, CAST(UNNEST(range(-7, 8)) AS INTEGER) AS OFFSET
+  SELECT DATE AS HOLIDAY, CAST(UNNEST(range(-7, 8)) AS INTEGER) AS day_shift
   FROM staged_holidays WHERE LOCALE = 'National' AND DATE IS NOT NULL),
-around AS (SELECT OFFSET, CAST(HOLIDAY + OFFSET * INTERVAL 1 DAY AS DATE) AS DATE FROM expanded)
-SELECT a.OFFSET, COUNT(*) AS STORE_DAYS, AVG(CAST(sd.UNITS AS DOUBLE)) AS AVG_UNITS
+around AS (SELECT day_shift, CAST(HOLIDAY + day_shift * INTERVAL 1 DAY AS DATE) AS DATE FROM expanded)
+SELECT a.day_shift AS "OFFSET", COUNT(*) AS STORE_DAYS, AVG(CAST(sd.UNITS AS DOUBLE)) AS AVG_UNITS
 FROM store_days sd JOIN around a ON a.DATE = sd.DATE
-GROUP BY a.OFFSET"""
+GROUP BY a.day_shift"""

@@ -168,6 +168,11 @@ def promo_lift_by_family(spark: SparkSession, folder: str) -> DataFrame:
     return reports.promo_lift_by_family(s.sales, s.dim_items)
 
 
+def promo_response_by_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Average units on and off promotion per store."""
+    return reports.promo_response_by_store(_star(spark, folder).sales)
+
+
 def holiday_vs_normal_sales_by_store(spark: SparkSession, folder: str) -> DataFrame:
     """Average daily store units on holidays versus other days."""
     s = _star(spark, folder)

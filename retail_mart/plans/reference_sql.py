@@ -690,3 +690,16 @@ around AS (SELECT day_shift, CAST(HOLIDAY + day_shift * INTERVAL 1 DAY AS DATE)
 SELECT a.day_shift AS "OFFSET", COUNT(*) AS STORE_DAYS, AVG(CAST(sd.UNITS AS DOUBLE)) AS AVG_UNITS
 FROM store_days sd JOIN around a ON a.DATE = sd.DATE
 GROUP BY a.day_shift"""
+
+REFERENCE_SQL["promo_response_by_store"] = _with(CURRENT_TRAIN) + """,
+agg AS (
+  SELECT STORE_NBR,
+         CAST(SUM(UNIT_SALES) FILTER (WHERE ONPROMOTION) AS DOUBLE)
+           / NULLIF(COUNT(*) FILTER (WHERE ONPROMOTION), 0) AS AVG_PROMO,
+         CAST(SUM(UNIT_SALES) FILTER (WHERE NOT ONPROMOTION) AS DOUBLE)
+           / NULLIF(COUNT(*) FILTER (WHERE NOT ONPROMOTION), 0) AS AVG_BASE,
+         COUNT(*) FILTER (WHERE ONPROMOTION) AS PROMO_LINES, COUNT(*) FILTER (WHERE NOT ONPROMOTION) AS BASE_LINES
+  FROM sales WHERE ONPROMOTION IS NOT NULL GROUP BY 1)
+SELECT STORE_NBR, AVG_PROMO, AVG_BASE, CASE WHEN AVG_BASE <> 0 THEN AVG_PROMO / AVG_BASE END AS LIFT,
+       PROMO_LINES, BASE_LINES
+FROM agg"""

@@ -482,3 +482,22 @@ def holiday_lead_lag_sales(sales: DataFrame, staged_holidays: DataFrame, days: i
     return joined.groupBy("OFFSET").agg(
         F.count(F.lit(1)).alias("STORE_DAYS"), F.avg(F.col("UNITS").cast("double")).alias("AVG_UNITS")
     )
+
+
+def promo_response_by_store(sales: DataFrame) -> DataFrame:
+    """Average units per sales row on and off promotion for each store, and their ratio."""
+    rows = sales.where(F.col("ONPROMOTION").isNotNull())
+    u, promo = F.col("UNIT_SALES"), F.col("ONPROMOTION")
+    out = rows.groupBy("STORE_NBR").agg(
+        F.sum(F.when(promo, u)).alias("_ps"),
+        F.count(F.when(promo, F.lit(1))).alias("PROMO_LINES"),
+        F.sum(F.when(~promo, u)).alias("_bs"),
+        F.count(F.when(~promo, F.lit(1))).alias("BASE_LINES"),
+    )
+    out = out.withColumn("AVG_PROMO", _ratio(F.col("_ps"), F.col("PROMO_LINES"))).withColumn(
+        "AVG_BASE", _ratio(F.col("_bs"), F.col("BASE_LINES"))
+    )
+    return out.select(
+        "STORE_NBR", "AVG_PROMO", "AVG_BASE", _ratio(F.col("AVG_PROMO"), F.col("AVG_BASE")).alias("LIFT"),
+        "PROMO_LINES", "BASE_LINES",
+    )

@@ -129,6 +129,11 @@ def rolling_7day_item_sales(spark: SparkSession, folder: str) -> DataFrame:
     return reports.rolling_7day_item_sales(_star(spark, folder).sales)
 
 
+def stockout_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of days without sales for store-item pairs that usually sell daily."""
+    return reports.stockout_gaps(_star(spark, folder).sales)
+
+
 def store_item_first_last_sale(spark: SparkSession, folder: str) -> DataFrame:
     """First and last sale date per store and item."""
     return reports.store_item_first_last_sale(_star(spark, folder).sales)

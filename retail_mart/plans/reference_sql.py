@@ -703,3 +703,14 @@ agg AS (
 SELECT STORE_NBR, AVG_PROMO, AVG_BASE, CASE WHEN AVG_BASE <> 0 THEN AVG_PROMO / AVG_BASE END AS LIFT,
        PROMO_LINES, BASE_LINES
 FROM agg"""
+
+REFERENCE_SQL["stockout_gaps"] = _with(CURRENT_TRAIN) + """,
+days AS (SELECT DISTINCT STORE_NBR, ITEM_KEY, DATE FROM sales),
+spans AS (
+  SELECT *, COUNT(*) OVER (PARTITION BY STORE_NBR, ITEM_KEY) AS n,
+         max(DATE) OVER (PARTITION BY STORE_NBR, ITEM_KEY) - min(DATE) OVER (PARTITION BY STORE_NBR, ITEM_KEY) + 1
+           AS span,
+         lag(DATE) OVER (PARTITION BY STORE_NBR, ITEM_KEY ORDER BY DATE) AS prev
+  FROM days)
+SELECT STORE_NBR, ITEM_KEY, prev + 1 AS GAP_START, DATE - 1 AS GAP_END, CAST(DATE - prev - 1 AS INTEGER) AS DAYS
+FROM spans WHERE n >= 0.8 * span AND DATE - prev - 1 >= 3"""

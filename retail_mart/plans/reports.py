@@ -501,3 +501,28 @@ def promo_response_by_store(sales: DataFrame) -> DataFrame:
         "STORE_NBR", "AVG_PROMO", "AVG_BASE", _ratio(F.col("AVG_PROMO"), F.col("AVG_BASE")).alias("LIFT"),
         "PROMO_LINES", "BASE_LINES",
     )
+
+
+def stockout_gaps(sales: DataFrame, min_days: int = 3, min_coverage: float = 0.8) -> DataFrame:
+    """Likely stock-outs: runs of days a usually-daily store-item pair has no sales row.
+
+    A pair counts as usually daily when it sold on at least `min_coverage` of the
+    days from its first to its last sale; a gap is a run of at least `min_days`
+    consecutive days inside that span without a sale. Windows run per pair over
+    its sale days, bounded by the calendar.
+    """
+    days = sales.select("STORE_NBR", "ITEM_KEY", "DATE").distinct()
+    pair = Window.partitionBy("STORE_NBR", "ITEM_KEY")
+    ordered = pair.orderBy("DATE")
+    with_span = days.withColumn("_n", F.count(F.lit(1)).over(pair)).withColumn(
+        "_span", F.datediff(F.max("DATE").over(pair), F.min("DATE").over(pair)) + 1
+    ).withColumn("_prev", F.lag("DATE").over(ordered))
+    gaps = with_span.where(
+        (F.col("_n") >= F.lit(min_coverage) * F.col("_span")) & (F.datediff("DATE", "_prev") - 1 >= min_days)
+    )
+    return gaps.select(
+        "STORE_NBR", "ITEM_KEY",
+        F.date_add("_prev", 1).alias("GAP_START"),
+        F.date_sub("DATE", 1).alias("GAP_END"),
+        (F.datediff("DATE", "_prev") - 1).cast("int").alias("DAYS"),
+    )

@@ -61,7 +61,11 @@ def in_chunks(batches: Iterable[pa.RecordBatch], max_bytes: int) -> Iterator[pa.
 
 
 def cut(df: DataFrame) -> DataFrame:
-    """`df` computed once and kept in the checkpoint folder that all executors share."""
+    """`df` computed once and kept in the checkpoint folder that all executors share.
+
+    A join with a table of sums made from its other side can only split a hot key if that
+    table was cut; else the sum's own shuffle holds the key together.
+    """
     shared_folder(df.sparkSession)  # sets a folder where a local session has none
     return df.checkpoint()
 

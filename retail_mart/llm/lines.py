@@ -56,7 +56,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int =
     line = F.col("line")
     lines = texts_of(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.trim(line) != "")
     lines = lines.select("doc_id", "at", F.xxhash64(line).alias("id"), F.xxhash64(F.lit(1), line).alias("check"), F.octet_length(line).alias("bytes"))
-    common = lines.groupBy("id", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1")
+    common = cut(lines.groupBy("id", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1"))
     lines = cut(lines.join(common.drop("n"), ["id", "check"])
                 .select("doc_id", "at", "id", "bytes", (F.struct("doc_id", "at") != F.col("first")).alias("later")))
     found = lines.where((F.col("bytes") >= long_line) & F.col("later")).select("doc_id", "at")
@@ -79,7 +79,7 @@ def _run_starts(lines: DataFrame, run_lines: int) -> DataFrame:
         pairs = suffixes.where(F.col("left") >= length + step).join(after, ["doc_id", "at"])
         suffixes, length = cut(ranked(pairs.withColumnRenamed("rank", "own"), "own", "next")
                                .where("size > 1").select("doc_id", "at", "left", "rank")), length + step
-    first = suffixes.groupBy("rank").agg(F.min(F.struct("doc_id", "at")).alias("first"))
+    first = cut(suffixes.groupBy("rank").agg(F.min(F.struct("doc_id", "at")).alias("first")))
     return suffixes.join(first, "rank").where(F.struct("doc_id", "at") != F.col("first")).select("doc_id", "at")
 
 

@@ -119,7 +119,7 @@ def fingerprint_links(nodes: DataFrame, max_bits: int = MAX_BITS, tree_size: int
     tree, so no tree outgrows a task and no link is lost.
     """
     keyed = nodes.select("bits", "node", F.explode(F.array(*_bucket_keys(max_bits))).alias("key"))
-    sizes = keyed.groupBy("key").count().where("count > 1")
+    sizes = cut(keyed.groupBy("key").count().where("count > 1"))
     shards = F.ceil(F.col("count") / tree_size)
     mine = F.pmod(F.xxhash64("bits"), shards)
     spread = F.transform(F.sequence(F.lit(0).cast("long"), shards - 1),

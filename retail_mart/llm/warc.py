@@ -17,7 +17,7 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.llm.common import shared_uri, stored, table
+from retail_mart.llm.common import cut, shared_uri, stored, table
 from retail_mart.session import new_run_folder
 
 #: Payloads below this many bytes are stored in full each time.
@@ -107,7 +107,7 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = REVISIT_B
     """
     payloads = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", F.coalesce("html", F.lit("")).cast("binary").alias("payload"))
     keyed = payloads.withColumn("digest", F.sha2("payload", 256))
-    latest = keyed.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n")
+    latest = cut(keyed.groupBy("digest").agg(F.max("page_id").alias("original"), F.count("*").alias("n")).where("n > 1").drop("n"))
     joined = keyed.join(latest, "digest", "left").withColumn(
         "original", F.when((F.length("payload") >= revisit_bytes) & (F.col("original") != F.col("page_id")), F.col("original")))
 

@@ -427,20 +427,21 @@ def run_all_loads(spark: SparkSession, folder: str) -> DataFrame:
 
 def forecast_store_transactions(spark: SparkSession, folder: str) -> DataFrame:
     """Daily transaction counts per active store over the forecast horizon."""
-    return forecast.forecast_store_transactions(_star(spark, folder).fact_transactions)
+    s = _star(spark, folder)
+    return forecast.forecast_store_transactions(s.fact_transactions, s.staged_holidays)
 
 
 def forecast_accuracy_by_family(spark: SparkSession, folder: str) -> DataFrame:
     """Held-out error of the unit-sales model per item family, trained before 2024-06-15 and
     scored on 2024-06-15..2024-06-30 sale days, against the 28-day pair mean."""
     s = _star(spark, folder)
-    return forecast.holdout_unit_sales_by_family(s.sales, s.dim_items, "2024-06-15", "2024-06-30")
+    return forecast.holdout_unit_sales_by_family(s.sales, s.dim_items, s.staged_holidays, "2024-06-15", "2024-06-30")
 
 
 def forecast_unit_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Units per forecast-horizon row from the sales history."""
     s = _star(spark, folder)
-    return forecast.forecast_unit_sales(s.sales, s.current_events)
+    return forecast.forecast_unit_sales(s.sales, s.current_events, s.dim_items, s.staged_holidays)
 
 
 # Building blocks, each applied over a whole feed --------------------------

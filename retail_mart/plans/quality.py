@@ -9,6 +9,7 @@ from retail_mart import config
 from retail_mart import functions as rf
 from retail_mart.operators import attribute_changes, bernoulli_sample
 from retail_mart.plans import mart, staging
+from retail_mart.session import stored
 
 TRAIN_CONTENT = ["id", "date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"]
 VERSION_CONTENT = ["date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"]
@@ -17,6 +18,9 @@ VERSION_CONTENT = ["date", "store_nbr", "item_nbr", "unit_sales", "onpromotion"]
 def duplicate_train_ids(train_rows: DataFrame) -> DataFrame:
     """Sale ids delivered more than once: rows, files, distinct versions, first and last arrival."""
     rows = train_rows.withColumn("ID", rf.strict_int(rf.empty_to_null("id"))).where(F.col("ID").isNotNull())
+    # A plain count finds the few repeated ids, so distinct counts only see their rows.
+    repeated = rows.groupBy("ID").count().where("count > 1").select("ID")
+    rows = rows.join(repeated, "ID", "left_semi")
     out = rows.groupBy("ID").agg(
         F.count(F.lit(1)).alias("ROWS"),
         F.countDistinct("file_name").alias("FILES"),
@@ -24,7 +28,7 @@ def duplicate_train_ids(train_rows: DataFrame) -> DataFrame:
         F.min("file_time").alias("FIRST_FILE_TIME"),
         F.max("file_time").alias("LAST_FILE_TIME"),
     )
-    return out.where(F.col("ROWS") > 1)
+    return out
 
 
 def late_train_rows(train_rows: DataFrame, min_delay: int = 7) -> DataFrame:
@@ -64,57 +68,38 @@ def resent_files(train_rows: DataFrame) -> DataFrame:
     """Pairs of train files with exactly the same multiset of rows.
 
     Each file gets an order-independent fingerprint (row count and two sums of
-    independent 64-bit row hashes, summed as exact decimals); files sharing a
-    fingerprint are candidate pairs. Candidates are then confirmed exactly by
-    comparing their per-row counts with a null-safe full outer join, so a hash
-    collision can never produce a false pair. Only candidate files' rows take
-    part in the confirmation.
+    independent 64-bit row hashes, summed as exact decimals), stored once. Every
+    file that shares a fingerprint is then compared row by row with the first file
+    of its group, so the work grows with the number of copies, and a hash collision
+    never makes a false pair. Only those files' rows take part in the comparison.
     """
     rows = train_rows.select("file_name", "file_time", *TRAIN_CONTENT)
     hashed = rows.withColumn("_h1", _null_safe_hash(TRAIN_CONTENT, "a").cast("decimal(20,0)")).withColumn(
         "_h2", _null_safe_hash(TRAIN_CONTENT, "b").cast("decimal(20,0)")
     )
-    files = hashed.groupBy("file_name").agg(
+    files = stored(hashed.groupBy("file_name").agg(
         F.max("file_time").alias("file_time"),
         F.count(F.lit(1)).alias("ROWS"),
         F.sum("_h1").alias("_s1"),
         F.sum("_h2").alias("_s2"),
-    )
-    a, b = files.alias("a"), files.alias("b")
-    later = (F.col("a.file_time") > F.col("b.file_time")) | (
-        (F.col("a.file_time") == F.col("b.file_time")) & (F.col("a.file_name") > F.col("b.file_name"))
-    )
-    candidates = a.join(
-        b,
-        (F.col("a.ROWS") == F.col("b.ROWS")) & (F.col("a._s1") == F.col("b._s1")) & (F.col("a._s2") == F.col("b._s2"))
-        & later,
-    ).select(F.col("a.file_name").alias("RESENT"), F.col("b.file_name").alias("ORIGINAL"), F.col("a.ROWS"))
-
-    candidate_files = candidates.select(F.col("RESENT").alias("file_name")).unionByName(
-        candidates.select(F.col("ORIGINAL").alias("file_name"))
-    ).distinct()
-    counts = (
-        rows.join(candidate_files, "file_name", "left_semi")
-        .groupBy("file_name", *TRAIN_CONTENT)
-        .agg(F.count(F.lit(1)).alias("_n"))
-    )
-    resent_side = candidates.join(counts.withColumnRenamed("file_name", "RESENT"), "RESENT").withColumnRenamed(
-        "_n", "_nr"
-    )
-    original_side = candidates.select("RESENT", "ORIGINAL").join(
-        counts.withColumnRenamed("file_name", "ORIGINAL"), "ORIGINAL"
-    ).withColumnRenamed("_n", "_no")
-    r, o = resent_side.alias("r"), original_side.alias("o")
-    cond = (F.col("r.RESENT") == F.col("o.RESENT")) & (F.col("r.ORIGINAL") == F.col("o.ORIGINAL"))
-    for c in TRAIN_CONTENT:
-        cond = cond & F.col(f"r.{c}").eqNullSafe(F.col(f"o.{c}"))
-    compared = r.join(o, cond, "full_outer").select(
-        F.coalesce(F.col("r.RESENT"), F.col("o.RESENT")).alias("RESENT"),
-        F.coalesce(F.col("r.ORIGINAL"), F.col("o.ORIGINAL")).alias("ORIGINAL"),
-        (~F.coalesce(F.col("r._nr") == F.col("o._no"), F.lit(False))).alias("_differs"),
-    )
-    mismatched = compared.where("_differs").select("RESENT", "ORIGINAL").distinct()
-    return candidates.join(mismatched, ["RESENT", "ORIGINAL"], "left_anti").select("RESENT", "ORIGINAL", "ROWS")
+    ), "file-fingerprints")
+    alike = files.groupBy("ROWS", "_s1", "_s2").agg(
+        F.min(F.struct("file_time", "file_name")).alias("_first"), F.count(F.lit(1)).alias("_files")
+    ).where("_files > 1")
+    candidates = files.join(alike, ["ROWS", "_s1", "_s2"]).select(
+        "file_name", "file_time", "ROWS", F.col("_first.file_name").alias("_first"))
+
+    counts = rows.drop("file_time").join(candidates.select("file_name", "_first"), "file_name").groupBy(
+        "_first", "file_name", *TRAIN_CONTENT).agg(F.count(F.lit(1)).alias("_n"))
+    same_row = Window.partitionBy("_first", *TRAIN_CONTENT)
+    compared = counts.withColumn("_wanted", F.max(F.when(F.col("file_name") == F.col("_first"), F.col("_n"))).over(same_row))
+    # As many rows as the first file, all of them among its rows as often as there: the same rows.
+    differing = compared.where(~F.col("_n").eqNullSafe(F.col("_wanted"))).select("file_name").distinct()
+    same = stored(candidates.join(differing, "file_name", "left_anti"), "equal-files")
+    a, b = same.alias("a"), same.alias("b")
+    later = F.struct("a.file_time", "a.file_name") > F.struct("b.file_time", "b.file_name")
+    return a.join(b, (F.col("a._first") == F.col("b._first")) & later).select(
+        F.col("a.file_name").alias("RESENT"), F.col("b.file_name").alias("ORIGINAL"), F.col("a.ROWS"))
 
 
 def promo_flag_coverage_by_month(train_rows: DataFrame) -> DataFrame:
@@ -203,7 +188,7 @@ def cold_start_pairs(current_events: DataFrame, sales: DataFrame) -> DataFrame:
     pairs = current_events.where(F.col("STORE_NBR").isNotNull() & F.col("ITEM_KEY").isNotNull()).groupBy(
         "STORE_NBR", "ITEM_KEY"
     ).agg(F.count(F.lit(1)).alias("EVENT_ROWS"))
-    sold_pairs = sales.select("STORE_NBR", "ITEM_KEY").distinct()
+    sold_pairs = stored(sales.select("STORE_NBR", "ITEM_KEY").distinct(), "sold-pairs")
     sold_items = sold_pairs.select("ITEM_KEY").distinct().withColumn("ITEM_SOLD_ELSEWHERE", F.lit(True))
     cold = pairs.join(sold_pairs, ["STORE_NBR", "ITEM_KEY"], "left_anti").join(sold_items, "ITEM_KEY", "left")
     return cold.select(

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from retail_mart import functions as rf
 from retail_mart.plans import mart
+from retail_mart.session import stored
 
 UNITS_TYPE = "decimal(28,3)"
 
@@ -387,14 +388,13 @@ def heavy_hitter_items(sales: DataFrame, threshold: float = 0.01) -> DataFrame:
     """Items on at least `threshold` of all sales rows, with their row counts and shares.
 
     Counts are exact: a per-item count combines map-side to one row per item
-    and task, cheaper than a sketch and within any error bound. The total row
-    count is summed over the per-item counts (one row per item, bounded by the
-    item catalogue) in a single-partition window.
+    and task, cheaper than a sketch and within any error bound. The per-item
+    counts are stored once and summed to the total, which is one number.
     """
-    per_item = sales.groupBy("ITEM_KEY").agg(F.count(F.lit(1)).alias("ROWS_APPROX"))
-    with_total = per_item.withColumn("_n", F.sum("ROWS_APPROX").over(Window.partitionBy()))
-    hot = with_total.where(F.col("ROWS_APPROX") >= F.lit(threshold) * F.col("_n"))
-    return hot.select("ITEM_KEY", "ROWS_APPROX", (F.col("ROWS_APPROX") / F.col("_n")).alias("SHARE_APPROX"))
+    per_item = stored(sales.groupBy("ITEM_KEY").agg(F.count(F.lit(1)).alias("ROWS_APPROX")), "item-rows")
+    total = per_item.agg(F.sum("ROWS_APPROX")).first()[0] or 0
+    hot = per_item.where(F.col("ROWS_APPROX") >= F.lit(threshold * total))
+    return hot.select("ITEM_KEY", "ROWS_APPROX", (F.col("ROWS_APPROX") / F.lit(total)).alias("SHARE_APPROX"))
 
 
 def store_history(staged_stores: DataFrame) -> DataFrame:
@@ -458,8 +458,8 @@ def item_history(staged_items: DataFrame) -> DataFrame:
 
 def item_store_coverage(sales: DataFrame) -> DataFrame:
     """Per item and month: stores selling it, stores with any sale that month, and the share."""
-    monthly = sales.select("STORE_NBR", "ITEM_KEY", rf.month_start("DATE").alias("MONTH"))
-    selling = monthly.groupBy("ITEM_KEY", "MONTH").agg(F.countDistinct("STORE_NBR").alias("STORES"))
+    monthly = stored(sales.select("STORE_NBR", "ITEM_KEY", rf.month_start("DATE").alias("MONTH")).distinct(), "item-store-months")
+    selling = monthly.groupBy("ITEM_KEY", "MONTH").agg(F.count("STORE_NBR").alias("STORES"))
     active = monthly.groupBy("MONTH").agg(F.countDistinct("STORE_NBR").alias("ACTIVE_STORES"))
     out = selling.join(active, "MONTH")
     return out.select("ITEM_KEY", "MONTH", "STORES", "ACTIVE_STORES",

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from retail_mart import config
 from retail_mart.operators import sink_connector
-from retail_mart.plans.loads import Warehouse
+from retail_mart.plans.loads import MART_LINEAGE, Warehouse
 
 EXPORTED_TABLES = (config.DIM_STORES, config.DIM_ITEMS, config.FACT_TRANSACTIONS, config.FACT_EVENTS)
 
@@ -21,19 +21,21 @@ _SCHEMA = "TABLE_NAME string, ROWS_WRITTEN bigint"
 
 
 def export_mart(wh: Warehouse, fmt: str, options_for: Callable[[str], Mapping[str, str]],
-                tables: tuple[str, ...] = EXPORTED_TABLES, mode: str = "append") -> DataFrame:
+                tables: tuple[str, ...] = EXPORTED_TABLES, mode: str = "overwrite") -> DataFrame:
     """Write the current version of each mart table through the connector; report rows written.
 
-    Rows are appended by default, so an existing target table is never dropped
-    or emptied; pass another mode only for tables this export owns.
+    Each export replaces the target's rows, so repeating one changes nothing; databases
+    are asked to empty the table rather than drop it, which keeps its definition. The
+    load's own columns (job, source file, times, sale month) stay behind. Pass `append`
+    to add to tables that others write too.
     """
     written = []
     for name in tables:
         table = wh.read_table(name)
         if table is None:
             continue
-        written.append((name, sink_connector(table.drop("JOB_ID") if "JOB_ID" in table.columns else table,
-                                             fmt, options_for(name), name, mode)))
+        rows = table.drop(*MART_LINEAGE, "SALE_MONTH")
+        written.append((name, sink_connector(rows, fmt, {"truncate": "true", **options_for(name)}, name, mode)))
     return wh.spark.createDataFrame(written, _SCHEMA)
 
 

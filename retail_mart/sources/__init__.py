@@ -6,6 +6,7 @@ from retail_mart.sources.files import (
     json_scan_multiline,
     read_csv_feed,
     read_json_documents,
+    read_lines,
 )
 from retail_mart.sources.parsing import csv_fields, parse_csv_lines, parse_json_documents
 from retail_mart.sources.tables import read_feed
@@ -20,4 +21,5 @@ __all__ = [
     "read_csv_feed",
     "read_feed",
     "read_json_documents",
+    "read_lines",
 ]

@@ -7,6 +7,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from retail_mart import config
 from retail_mart.plans import loads
 from retail_mart.plans.audit import step_summary
 
@@ -154,3 +155,31 @@ def test_run_all_loads_row_counts_match_the_jobs(spark, data_dir):
         "target_fact_events": [jobs.load_train_events(spark, folder).count()],
     }
     assert {k: sorted(v) for k, v in by_step.items()} == expected
+
+
+def test_item_files_load_into_stage_and_dimension(spark, scratch_dir):
+    from retail_mart.sources import read_lines
+
+    folder = f"{scratch_dir}/items"
+    lines = ["item_nbr,family,class,perishable", '7,"BREAD,ROLLS",cl-20,1', "8,EGGS,3", "", "9,EGGS,3,0,9", "0,EGGS,3,0", "12,EGGS,3,no"]
+    spark.createDataFrame([("\n".join(lines),)], "value string").coalesce(1).write.text(folder)
+    read = read_lines(spark, folder)
+    assert [(r.line_no, r.line) for r in read.orderBy("line_no").collect()] == list(enumerate(lines, 1))
+    wh = loads.Warehouse(spark, f"{scratch_dir}/wh")
+    found = {(r.ITEM_KEY, r.FAMILY) for r in loads.load_items(wh, read, "job-1").collect()}
+    assert found == {(7, "BREAD,ROLLS"), (12, "EGGS")}
+    summary = {r.STEP: (r.STATUS, r.ROW_COUNT) for r in step_summary(wh.log.read()).collect()}
+    assert summary == {"stage_tmp_items": ("SUCCEEDED", 2), "target_dim_items": ("SUCCEEDED", 2)}
+
+
+def test_a_repeated_export_leaves_the_same_rows(spark, scratch_dir):
+    from retail_mart.plans import export
+
+    wh = loads.Warehouse(spark, f"{scratch_dir}/wh")
+    lines = spark.createDataFrame([("f", "2024-01-01", 1, "item_nbr,family,class,perishable"), ("f", "2024-01-01", 2, "7,BREAD,2,1")],
+                                  "file_name string, file_time string, line_no int, line string")
+    loads.load_items(wh, lines.withColumn("file_time", lines.file_time.cast("timestamp")), "job-1")
+    for _ in range(2):
+        export.export_mart(wh, "parquet", lambda name: {"path": f"{scratch_dir}/exported/{name}"})
+    written = spark.read.parquet(f"{scratch_dir}/exported/{config.DIM_ITEMS}")
+    assert written.count() == 1 and not {"JOB_ID", "SOURCE_TIME", "SOURCE_FILE", "LOADED_AT"} & set(written.columns)

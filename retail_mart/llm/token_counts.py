@@ -12,7 +12,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.llm.common import in_chunks, table, text_bytes, texts_of
+from retail_mart.llm.common import cut, in_chunks, table, text_bytes, texts_of
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -75,7 +75,8 @@ def frequent_pre_tokens(texts: DataFrame, count: int = FREQUENT) -> list[str]:
         yield pa.record_batch({"part": pa.array([p for p, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())})
 
     parts = texts.select("text").mapInArrow(run, "part string, n long")
-    return [row.part for row in parts.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(count).collect()]
+    top = cut(parts.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(count))
+    return [row.part for row in top.collect()]  # cut first, or every task would send its own list to the driver
 
 
 def token_counts(docs: DataFrame, tokenizer_folder: str | None = None, limit: int = TOKEN_LIMIT) -> DataFrame:

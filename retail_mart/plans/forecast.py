@@ -70,8 +70,8 @@ def transaction_model(fact_transactions: DataFrame, staged_holidays: DataFrame,
     factor = ratios.groupBy("STORE_NBR", "ISO_WEEKDAY").agg(_weighted_median("_r", cutoff, FACTOR_HALF_LIFE).alias("FACTOR"))
     on_holidays = (ratios.join(national_holidays(staged_holidays), "DATE").join(factor.where("FACTOR > 0"), ["STORE_NBR", "ISO_WEEKDAY"])
                    .agg(F.median(F.col("_r") / F.col("FACTOR")).alias("HOLIDAY_FACTOR")))
-    holidays = national_holidays(staged_holidays).join(F.broadcast(on_holidays), how="cross")  # one value
-    return {"level": level.drop("_m"), "factor": factor, "holidays": holidays.drop("HOLIDAY")}
+    holidays = national_holidays(staged_holidays).select("DATE", F.lit(on_holidays.first()[0] or 1.0).alias("HOLIDAY_FACTOR"))
+    return {"level": level.drop("_m"), "factor": factor, "holidays": holidays}
 
 
 def predict_transactions(model: dict[str, DataFrame], targets: DataFrame) -> DataFrame:

@@ -18,7 +18,7 @@ from retail_mart.operators import sink_append as sink_append_op
 from retail_mart.operators import sink_connector as sink_connector_op
 from retail_mart.operators import sink_overwrite as sink_overwrite_op
 from retail_mart.operators import top1_per_key as top1_per_key_op
-from retail_mart.plans import export, forecast, loads, quality, reports, staging
+from retail_mart.plans import comparisons, export, forecast, loads, quality, reports, staging
 from retail_mart.plans.audit import new_job_id, step_summary
 from retail_mart.plans.star import Star
 from retail_mart.session import new_run_folder
@@ -284,6 +284,43 @@ def sales_by_cluster_week(spark: SparkSession, folder: str) -> DataFrame:
     return reports.sales_by_cluster_week(s.sales, s.dim_stores)
 
 
+# Comparisons ---------------------------------------------------------------
+
+def late_row_impact_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """What late and corrected sales rows changed in each month's units."""
+    return comparisons.late_row_impact_by_month(_star(spark, folder).feed(config.TRAIN_ROWS))
+
+
+def class_sales_restated(spark: SparkSession, folder: str) -> DataFrame:
+    """Units per item class, by the class when sold and by today's."""
+    s = _star(spark, folder)
+    return comparisons.class_sales_restated(s.sales, s.staged_items)
+
+
+def store_cluster_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales shares of the old and the new cluster around each store's change of cluster."""
+    s = _star(spark, folder)
+    return comparisons.store_cluster_drift(s.sales, s.staged_stores)
+
+
+def like_for_like_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Year-over-year growth per state over stores that traded in both years."""
+    s = _star(spark, folder)
+    return comparisons.like_for_like_growth(s.sales, s.dim_stores)
+
+
+def reconcile_store_feeds(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores on which the CSV and the JSON store feed disagree."""
+    s = _star(spark, folder)
+    return comparisons.reconcile_store_feeds(staging.stage_stores_csv(s.feed(config.STORE_ROWS)), s.dim_stores)
+
+
+def group_stores_by_sales_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Stores regrouped by their mix of item families."""
+    s = _star(spark, folder)
+    return comparisons.group_stores_by_sales_mix(s.sales, s.dim_items, s.dim_stores)
+
+
 # Data quality --------------------------------------------------------------
 
 def duplicate_train_ids(spark: SparkSession, folder: str) -> DataFrame:

@@ -714,3 +714,107 @@ spans AS (
   FROM days)
 SELECT STORE_NBR, ITEM_KEY, prev + 1 AS GAP_START, DATE - 1 AS GAP_END, CAST(DATE - prev - 1 AS INTEGER) AS DAYS
 FROM spans WHERE n >= 0.8 * span AND DATE - prev - 1 >= 3"""
+
+REFERENCE_SQL["late_row_impact_by_month"] = _with(CURRENT_TRAIN) + """,
+months AS (SELECT DISTINCT date_trunc('month', DATE)::DATE AS MONTH FROM typed_train WHERE DATE IS NOT NULL AND ID IS NOT NULL),
+arrived AS (
+  SELECT m.MONTH, t.* FROM months m JOIN typed_train t
+    ON t.ID IS NOT NULL AND t.FILE_TIME < m.MONTH + INTERVAL 1 MONTH + INTERVAL 8 DAY
+  WHERE t.ID IN (SELECT ID FROM typed_train WHERE date_trunc('month', DATE) = m.MONTH)),
+at_first AS (
+  SELECT MONTH, SUM(UNIT_SALES) AS UNITS FROM (
+    SELECT *, row_number() OVER (PARTITION BY MONTH, ID ORDER BY FILE_TIME DESC, FILE_NAME DESC, DATE DESC NULLS LAST,
+      STORE_NBR DESC NULLS LAST, ITEM_KEY DESC NULLS LAST, UNIT_SALES DESC NULLS LAST, ONPROMOTION DESC NULLS LAST) AS rn
+    FROM arrived)
+  WHERE rn = 1 AND date_trunc('month', DATE) = MONTH AND STORE_NBR IS NOT NULL AND ITEM_KEY IS NOT NULL
+    AND UNIT_SALES IS NOT NULL
+  GROUP BY MONTH),
+first_seen AS (SELECT ID, min(FILE_TIME) AS SEEN FROM typed_train GROUP BY ID),
+at_last AS (
+  SELECT date_trunc('month', DATE)::DATE AS MONTH, SUM(UNIT_SALES) AS UNITS,
+         COUNT(*) FILTER (WHERE SEEN >= date_trunc('month', DATE) + INTERVAL 1 MONTH + INTERVAL 8 DAY) AS LATE_ROWS,
+         SUM(UNIT_SALES) FILTER (WHERE SEEN >= date_trunc('month', DATE) + INTERVAL 1 MONTH + INTERVAL 8 DAY) AS LATE_UNITS
+  FROM sales JOIN first_seen USING (ID) GROUP BY 1),
+both_sums AS (
+  SELECT MONTH, COALESCE(f.UNITS, 0) AS FIRST_UNITS, COALESCE(LATE_ROWS, 0) AS LATE_ROWS,
+         COALESCE(LATE_UNITS, 0) AS LATE_UNITS, COALESCE(l.UNITS, 0) AS FINAL_UNITS
+  FROM at_first f FULL JOIN at_last l USING (MONTH))
+SELECT MONTH, FIRST_UNITS, LATE_ROWS, LATE_UNITS, FINAL_UNITS - FIRST_UNITS - LATE_UNITS AS CORRECTED_UNITS, FINAL_UNITS,
+       CAST(FINAL_UNITS - FIRST_UNITS AS DOUBLE) / NULLIF(CAST(FIRST_UNITS AS DOUBLE), 0) AS CHANGE_SHARE
+FROM both_sums"""
+
+REFERENCE_SQL["class_sales_restated"] = _with(CURRENT_TRAIN, DIM_ITEMS) + """,
+item_versions AS (
+  SELECT ITEM_KEY, FILE_TIME, FILE_NAME, max((FAMILY, CLASS, PERISHABLE)) AS attributes FROM typed_items GROUP BY ALL),
+classed AS (
+  SELECT s.ITEM_KEY, s.UNIT_SALES,
+         (SELECT v.attributes[2] FROM item_versions v WHERE v.ITEM_KEY = s.ITEM_KEY
+          ORDER BY v.FILE_TIME::DATE <= s.DATE DESC,
+                   CASE WHEN v.FILE_TIME::DATE <= s.DATE THEN -epoch_us(v.FILE_TIME) ELSE epoch_us(v.FILE_TIME) END,
+                   CASE WHEN v.FILE_TIME::DATE <= s.DATE THEN v.FILE_NAME END DESC, v.FILE_NAME LIMIT 1) AS SOLD
+  FROM sales s),
+moves AS (
+  SELECT SOLD, i.CLASS AS TODAY, SUM(UNIT_SALES) AS UNITS FROM classed LEFT JOIN dim_items i USING (ITEM_KEY) GROUP BY ALL),
+sides AS (
+  SELECT SOLD AS CLASS, UNITS AS A, 0 AS B, 0 AS C, CASE WHEN SOLD IS DISTINCT FROM TODAY THEN UNITS ELSE 0 END AS D FROM moves
+  UNION ALL
+  SELECT TODAY, 0, UNITS, CASE WHEN SOLD IS DISTINCT FROM TODAY THEN UNITS ELSE 0 END, 0 FROM moves)
+SELECT CLASS, SUM(A) AS UNITS_WHEN_SOLD, SUM(B) AS UNITS_TODAY, SUM(C) AS MOVED_IN, SUM(D) AS MOVED_OUT FROM sides GROUP BY CLASS"""
+
+REFERENCE_SQL["store_cluster_drift"] = _with(CURRENT_TRAIN, STAGED_STORES, STORE_DAYS) + """,
+deliveries AS (
+  SELECT STORE_NBR, FILE_NAME, FILE_TIME, FILE_TIME::DATE AS DAY, max(TRY_CAST(CLUSTER AS INTEGER)) AS CLUSTER
+  FROM staged_stores WHERE STORE_NBR IS NOT NULL AND TRY_CAST(CLUSTER AS INTEGER) IS NOT NULL GROUP BY ALL),
+spans AS (
+  SELECT *, lead(DAY) OVER w AS UNTIL, lag(CLUSTER) OVER w AS OLD FROM deliveries
+  WINDOW w AS (PARTITION BY STORE_NBR ORDER BY FILE_TIME, FILE_NAME)),
+starts AS (
+  SELECT *, lag(DAY) OVER w AS PREVIOUS, lead(DAY) OVER w AS FOLLOWING FROM spans WHERE OLD IS DISTINCT FROM CLUSTER
+  WINDOW w AS (PARTITION BY STORE_NBR ORDER BY FILE_TIME, FILE_NAME)),
+days AS (
+  SELECT s.DATE, s.UNITS, p.CLUSTER FROM store_days s LEFT JOIN spans p
+    ON p.STORE_NBR = s.STORE_NBR AND s.DATE >= p.DAY AND (p.UNTIL IS NULL OR s.DATE < p.UNTIL)),
+by_day AS (SELECT DATE, CLUSTER, SUM(UNITS) AS UNITS FROM days GROUP BY ALL),
+sums AS (
+  SELECT c.STORE_NBR, c.FILE_NAME, c.DAY, c.OLD, c.CLUSTER,
+         SUM(UNITS) FILTER (WHERE d.DATE < c.DAY) AS BEFORE, SUM(UNITS) FILTER (WHERE d.DATE >= c.DAY) AS AFTER,
+         COALESCE(SUM(UNITS) FILTER (WHERE d.DATE < c.DAY AND d.CLUSTER = c.OLD), 0) AS OLD_BEFORE,
+         COALESCE(SUM(UNITS) FILTER (WHERE d.DATE >= c.DAY AND d.CLUSTER = c.OLD), 0) AS OLD_AFTER,
+         COALESCE(SUM(UNITS) FILTER (WHERE d.DATE < c.DAY AND d.CLUSTER = c.CLUSTER), 0) AS NEW_BEFORE,
+         COALESCE(SUM(UNITS) FILTER (WHERE d.DATE >= c.DAY AND d.CLUSTER = c.CLUSTER), 0) AS NEW_AFTER
+  FROM starts c LEFT JOIN by_day d ON d.DATE >= c.PREVIOUS AND (c.FOLLOWING IS NULL OR d.DATE < c.FOLLOWING)
+  WHERE c.OLD IS NOT NULL GROUP BY ALL)
+SELECT STORE_NBR, FILE_NAME, DAY AS CHANGE_DATE, OLD AS OLD_CLUSTER, CLUSTER AS NEW_CLUSTER,
+       OLD_BEFORE::DOUBLE / NULLIF(BEFORE::DOUBLE, 0) AS OLD_BEFORE, OLD_AFTER::DOUBLE / NULLIF(AFTER::DOUBLE, 0) AS OLD_AFTER,
+       NEW_BEFORE::DOUBLE / NULLIF(BEFORE::DOUBLE, 0) AS NEW_BEFORE, NEW_AFTER::DOUBLE / NULLIF(AFTER::DOUBLE, 0) AS NEW_AFTER
+FROM sums"""
+
+REFERENCE_SQL["like_for_like_growth"] = _with(CURRENT_TRAIN, DIM_STORES) + """,
+store_months AS (
+  SELECT STORE_NBR, date_trunc('month', DATE)::DATE AS MONTH, SUM(UNIT_SALES) AS UNITS FROM sales GROUP BY ALL),
+compared AS (
+  SELECT m.*, CASE WHEN EXISTS (SELECT 1 FROM store_months e WHERE e.STORE_NBR = m.STORE_NBR AND e.MONTH < y.MONTH)
+                   THEN y.UNITS END AS YEAR_AGO
+  FROM store_months m LEFT JOIN store_months y ON y.STORE_NBR = m.STORE_NBR AND y.MONTH = m.MONTH - INTERVAL 1 YEAR),
+sums AS (
+  SELECT STATE, MONTH, SUM(UNITS) AS ALL_UNITS, COUNT(YEAR_AGO) AS STORES,
+         COALESCE(SUM(UNITS) FILTER (WHERE YEAR_AGO IS NOT NULL), 0) AS UNITS, COALESCE(SUM(YEAR_AGO), 0) AS UNITS_YEAR_AGO
+  FROM compared LEFT JOIN dim_stores ON STORE_KEY = STORE_NBR GROUP BY ALL)
+SELECT *, CAST(UNITS - UNITS_YEAR_AGO AS DOUBLE) / NULLIF(CAST(UNITS_YEAR_AGO AS DOUBLE), 0) AS GROWTH FROM sums"""
+
+REFERENCE_SQL["reconcile_store_feeds"] = _with(DIM_STORES) + f""",
+csv AS (
+  SELECT {_strict_int(E('store_nbr'))} AS k, NULLIF(trim({_title(E('city'))}), '') AS city,
+         NULLIF(trim({_title(E('state'))}), '') AS state, NULLIF(trim({_title(E('type'))}), '') AS type,
+         TRY_CAST({_digits(E('cluster'))} AS INTEGER) AS cluster
+  FROM store_rows WHERE k IS NOT NULL),
+both_feeds AS (
+  SELECT COALESCE(k, STORE_KEY) AS STORE_NBR, bool_or(k IS NOT NULL) AS in_csv, bool_or(STORE_KEY IS NOT NULL) AS in_json,
+         concat_ws(',', CASE WHEN bool_or(c.city IS DISTINCT FROM NULLIF(trim(j.CITY), '')) THEN 'city' END,
+                   CASE WHEN bool_or(c.state IS DISTINCT FROM NULLIF(trim(j.STATE), '')) THEN 'state' END,
+                   CASE WHEN bool_or(c.type IS DISTINCT FROM NULLIF(trim(j.TYPE), '')) THEN 'type' END,
+                   CASE WHEN bool_or(c.cluster IS DISTINCT FROM j.CLUSTER) THEN 'cluster' END) AS differing
+  FROM csv c FULL JOIN dim_stores j ON k = STORE_KEY GROUP BY ALL)
+SELECT STORE_NBR, CASE WHEN NOT in_json THEN 'csv_only' WHEN NOT in_csv THEN 'json_only' ELSE 'different' END AS STATUS,
+       CASE WHEN in_csv AND in_json THEN differing END AS DIFFERENT
+FROM both_feeds WHERE NOT in_csv OR NOT in_json OR differing <> ''"""

@@ -183,7 +183,8 @@ def load_events(wh: Warehouse, event_rows: DataFrame, job_id: str | None = None)
     return wh.read_stage(config.TMP_EVENTS, job_id).select(*EVENT_STAGE_COLUMNS)
 
 
-def _dimension_or_empty(wh: Warehouse, name: str, key: str) -> DataFrame:
+def dimension_or_empty(wh: Warehouse, name: str, key: str) -> DataFrame:
+    """A dimension's current version, or no keys before its first load."""
     dim = wh.read_table(name)
     if dim is None:
         dim = wh.spark.createDataFrame([], f"{key} int")
@@ -199,14 +200,30 @@ def load_transactions(wh: Warehouse, traffic_rows: DataFrame, job_id: str | None
         step.rows = wh.write_stage(staged, config.TMP_TRANSACTIONS, job_id, "append")
     fact = wh.table(config.FACT_TRANSACTIONS)
     with wh.log.step(job_id, "target_fact_transactions") as step:
-        stores = _dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
+        stores = dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
         staged = wh.read_stage(config.TMP_TRANSACTIONS, job_id)
         incoming = mart.transactions_fact(staged, stores, start, end, with_source=True)
         merged = merge_latest_delivery(wh, fact.read(), incoming, ["DATE", "STORE_NBR"], job_id)
-        step.rows = fact.commit(merged, job_id, wh.clock)
+        step.rows = fact.commit(_with_store_keys(merged, stores), job_id, wh.clock)
     return fact.read().drop(*MART_LINEAGE)
 
 
+def _with_store_keys(transactions: DataFrame, stores: DataFrame) -> DataFrame:
+    """Transactions with their store keys looked up again, as a store may arrive after its first counts."""
+    keyed = mart.resolve_key(transactions.drop("STORE_KEY"), "STORE_NBR", stores, "STORE_KEY", "STORE_KEY")
+    return keyed.select(*transactions.columns)
+
+
+def refresh_transaction_keys(wh: Warehouse, job_id: str) -> None:
+    """Give transactions the keys of stores that were loaded after them."""
+    fact = wh.table(config.FACT_TRANSACTIONS)
+    current = fact.read()
+    if current is not None:
+        with wh.log.step(job_id, "target_fact_transactions") as step:
+            stores = dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
+            step.rows = fact.commit(_with_store_keys(current, stores), job_id, wh.clock)
+
+
 TRAIN_STAGE_COLUMNS = ["FILE_NAME", "FILE_TIME", "ID", "DATE", "STORE_NBR", "ITEM_NBR", "UNIT_SALES", "ONPROMOTION"]
 
 
@@ -223,8 +240,8 @@ def load_train_events(wh: Warehouse, train_rows: DataFrame, job_id: str | None =
         step.rows = wh.write_stage(staged, config.TMP_ALL_EVENTS, job_id, "overwrite")
     fact = wh.table(config.FACT_EVENTS)
     with wh.log.step(job_id, "target_fact_events") as step:
-        stores = _dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
-        items = _dimension_or_empty(wh, config.DIM_ITEMS, "ITEM_KEY")
+        stores = dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
+        items = dimension_or_empty(wh, config.DIM_ITEMS, "ITEM_KEY")
         rows = wh.read_stage(config.TMP_ALL_EVENTS, job_id)
         facts = _stamp(mart.sales_fact(rows, stores, items, start, end), job_id)
         by_month = facts.withColumn("SALE_MONTH", F.date_format("DATE", "yyyy-MM"))

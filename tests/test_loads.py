@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -183,3 +184,14 @@ def test_a_repeated_export_leaves_the_same_rows(spark, scratch_dir):
         export.export_mart(wh, "parquet", lambda name: {"path": f"{scratch_dir}/exported/{name}"})
     written = spark.read.parquet(f"{scratch_dir}/exported/{config.DIM_ITEMS}")
     assert written.count() == 1 and not {"JOB_ID", "SOURCE_TIME", "SOURCE_FILE", "LOADED_AT"} & set(written.columns)
+
+
+def test_job_id_stamp_marks_all_rows_with_one_new_id(spark, data_dir):
+    from retail_mart import jobs
+
+    folder = os.path.join(data_dir, "odd")
+    first, second = (jobs.job_id_stamp(spark, folder) for _ in range(2))
+    ids = [{r.JOB_ID for r in df.select("JOB_ID").collect()} for df in (first, second)]
+    assert [len(i) for i in ids] == [1, 1] and ids[0] != ids[1]
+    assert sorted(map(repr, first.drop("JOB_ID").collect())) == sorted(map(repr, second.drop("JOB_ID").collect()))
+    assert first.count() == jobs.stage_items(spark, folder).count()

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from retail_mart import config
-from retail_mart.operators import VersionedTable, latest_per_key, non_null_keys, sink_append
+from retail_mart.operators import VersionedTable, latest_per_key, non_null_keys, path_exists, sink_append
 from retail_mart.plans import mart, staging
 from retail_mart.plans.audit import ProcessLog, literal_row, new_job_id, step_summary, utc_now
 
@@ -34,6 +34,7 @@ STAGE_LOADS_SCHEMA = T.StructType([
     T.StructField("MODE", T.StringType()),
     T.StructField("LOADED_AT", T.TimestampType()),
     T.StructField("ROW_COUNT", T.LongType()),
+    T.StructField("SOURCE", T.StringType()),
 ])
 
 
@@ -56,25 +57,34 @@ class Warehouse:
         """One run's rows of a stage table (only that run's partition is read)."""
         return self.spark.read.parquet(self.stage_path(name)).where(F.col("JOB_ID") == job_id)
 
-    def write_stage(self, df: DataFrame, name: str, job_id: str, mode: str) -> int:
+    def write_stage(self, df: DataFrame, name: str, job_id: str, mode: str, source: str | None = None) -> int:
         """Add one run's rows to a stage table as its own `JOB_ID` partition and record the load.
 
         `mode` is `append` or `overwrite`. Nothing is deleted: an overwrite
         makes this run's partition the start of the table's current content
         (see `read_stage_table`), and earlier partitions stay for audit.
+        `source` names what was loaded, for `has_loaded`.
         """
         rows = sink_append(_stamp(df, job_id), self.stage_path(name), ["JOB_ID"])
         record = self.spark.range(1).select(
-            *literal_row((name, job_id, mode, self.clock(), rows), STAGE_LOADS_SCHEMA)
+            *literal_row((name, job_id, mode, self.clock(), rows, source), STAGE_LOADS_SCHEMA)
         )
         record.write.mode("append").parquet(f"{self.root}/meta/STAGE_LOADS")
         return rows
 
+    def _stage_loads(self, name: str) -> DataFrame:
+        path = f"{self.root}/meta/STAGE_LOADS"
+        loads = (self.spark.read.schema(STAGE_LOADS_SCHEMA).parquet(path) if path_exists(self.spark, path)
+                 else self.spark.createDataFrame([], STAGE_LOADS_SCHEMA))
+        return loads.where(F.col("TABLE_NAME") == name)
+
+    def has_loaded(self, name: str, source: str) -> bool:
+        """Whether a load of `source` into a stage table was recorded."""
+        return not self._stage_loads(name).where(F.col("SOURCE") == source).isEmpty()
+
     def read_stage_table(self, name: str) -> DataFrame:
         """A stage table's current content: rows of its latest overwrite and of every later append."""
-        loads = self.spark.read.schema(STAGE_LOADS_SCHEMA).parquet(f"{self.root}/meta/STAGE_LOADS").where(
-            F.col("TABLE_NAME") == name
-        )
+        loads = self._stage_loads(name)
         # One record per load of the table: a single-partition window is cheap here.
         start = F.max(F.when(F.col("MODE") == "overwrite", F.col("LOADED_AT"))).over(Window.partitionBy())
         current = loads.withColumn("_start", start).where(
@@ -244,7 +254,8 @@ def load_train_events(wh: Warehouse, train_rows: DataFrame, job_id: str | None =
         items = dimension_or_empty(wh, config.DIM_ITEMS, "ITEM_KEY")
         rows = wh.read_stage(config.TMP_ALL_EVENTS, job_id)
         facts = _stamp(mart.sales_fact(rows, stores, items, start, end), job_id)
-        by_month = facts.withColumn("SALE_MONTH", F.date_format("DATE", "yyyy-MM"))
+        # Gather each month in few files; adaptive execution still splits large months.
+        by_month = facts.withColumn("SALE_MONTH", F.date_format("DATE", "yyyy-MM")).hint("rebalance", F.col("SALE_MONTH"))
         step.rows = fact.commit(by_month, job_id, wh.clock, ["SALE_MONTH"])
     return fact.read().drop("JOB_ID", "SALE_MONTH")
 

@@ -1,92 +1,60 @@
-"""Latest-version state for sale ids, kept per range of ids in a streaming state store.
-
-The state function runs inside Python workers (as the state function of
-`applyInPandasWithState`), so it imports nothing from this package. Each state
-key is a range of `ID_RANGE` consecutive sale ids; its state holds the latest
-version of each id of the range seen so far (at most `ID_RANGE` entries, however
-long the history). A micro-batch merges its rows into the range's versions with
-vectorised pandas and emits, for every id whose latest version changed, a
-retraction of the old version's contribution and an insertion of the new one.
-"""
+"""The latest row of every key, kept as a few Parquet runs that merge as they add up."""
 
 from __future__ import annotations
 
-import pandas as pd
-from pyspark.sql import types as T
-
-ID_RANGE = 1024
-
-# Version fields in comparison order: delivery time, file name, then the values.
-VERSION_FIELDS = ["FILE_TIME", "FILE_NAME", "DATE", "STORE_NBR", "ITEM_KEY", "UNIT_SALES", "ONPROMOTION"]
-_TYPES = [T.TimestampType(), T.StringType(), T.DateType(), T.IntegerType(), T.IntegerType(),
-          T.DecimalType(18, 3), T.BooleanType()]
-
-STATE_SCHEMA = T.StructType(
-    [T.StructField("IDS", T.ArrayType(T.IntegerType()))]
-    + [T.StructField(name, T.ArrayType(t)) for name, t in zip(VERSION_FIELDS, _TYPES)]
-)
-DELTA_SCHEMA = T.StructType([
-    T.StructField("DATE", T.DateType()),
-    T.StructField("STORE_NBR", T.IntegerType()),
-    T.StructField("ITEM_KEY", T.IntegerType()),
-    T.StructField("UNITS", T.DecimalType(28, 3)),
-    T.StructField("LINES", T.LongType()),
-])
-_DELTA_FIELDS = [f.name for f in DELTA_SCHEMA.fields]
-_INT_FIELDS = {"ID", "STORE_NBR", "ITEM_KEY"}
-
-
-def _missing(x) -> bool:
-    return x is None or x is pd.NaT or x is pd.NA or (isinstance(x, float) and x != x)
-
-
-def _plain(name: str, values) -> list:
-    """Column values as plain Python objects of the state type, NULL as None."""
-    if name in _INT_FIELDS:
-        return [None if _missing(x) else int(x) for x in values]
-    if name == "FILE_TIME":
-        return [None if _missing(x) else pd.Timestamp(x).to_pydatetime() for x in values]
-    return [None if _missing(x) else x for x in values]
-
-
-def _normalised(columns: dict) -> pd.DataFrame:
-    return pd.DataFrame({name: pd.Series(_plain(name, values), dtype=object) for name, values in columns.items()})
-
-
-def _state_frame(state) -> pd.DataFrame:
-    names = ["ID", *VERSION_FIELDS]
-    if not state.exists:
-        return _normalised({name: [] for name in names})
-    return _normalised(dict(zip(names, state.get)))
-
-
-def _latest(rows: pd.DataFrame) -> pd.DataFrame:
-    """Per ID, the greatest version (NULL lowest in every field)."""
-    ordered = rows.sort_values(["ID", *VERSION_FIELDS], na_position="first", kind="mergesort")
-    return ordered.drop_duplicates("ID", keep="last")
-
-
-def latest_version_deltas(key, batches, state):
-    """Merge one id range's new rows into its latest versions; yield retract/insert deltas."""
-    names = ["ID", *VERSION_FIELDS]
-    old = _state_frame(state)
-    merged = old
-    # Fold the input chunk by chunk: memory stays bounded by the ids of the
-    # range, however many rows (versions) a single id brings.
-    for pdf in batches:
-        chunk = _normalised({name: pdf[name].tolist() for name in names})
-        merged = _latest(pd.concat([merged, chunk], ignore_index=True))
-    before = {row[0]: row[1:] for row in old.itertuples(index=False, name=None)}
-    changed = [row for row in merged.itertuples(index=False, name=None) if before.get(row[0]) != row[1:]]
-    if not changed:
-        return
-    deltas = []
-    for row in changed:
-        previous = before.get(row[0])
-        if previous is not None and all(previous[i] is not None for i in (2, 3, 4, 5)):
-            deltas.append((previous[2], previous[3], previous[4], -previous[5], -1))
-        if all(row[i] is not None for i in (3, 4, 5, 6)):
-            deltas.append((row[3], row[4], row[5], row[6], 1))
-    state.update(tuple(merged[name].tolist() for name in names))
-    if deltas:
-        yield pd.DataFrame(deltas, columns=_DELTA_FIELDS)
+import time
+import uuid
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import functions as F
+
+from retail_mart.operators import latest_per_key, path_exists
+
+RUNS_SCHEMA = "SEQ bigint, RUNS array<struct<PATH: string, LEVEL: int>>"
+#: So many runs of one level become one run of the next.
+FAN_IN = 8
+
+
+class LatestRows:
+    """Per key, the row of the greatest version among all batches merged so far.
+
+    A batch is reduced to one row per key and written as a run of level 0. The run that
+    completes `FAN_IN` runs of a level takes the others in and rises a level, so a row is
+    rewritten once per level, not once per batch, and readers meet few runs. The newest
+    record in `LIVE_RUNS` names the runs that count. Merging a batch again changes no row,
+    and a run whose writer stopped before its record is never read. One writer is assumed.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], version: Sequence[str]):
+        self.spark, self.path, self.keys, self.version = spark, path, keys, version
+        self.record_path = f"{path}/LIVE_RUNS"
+
+    def live_runs(self) -> list[Row]:
+        """PATH and LEVEL of every run that counts."""
+        if not path_exists(self.spark, self.record_path):
+            return []
+        records = self.spark.read.schema(RUNS_SCHEMA).parquet(self.record_path)
+        return records.agg(F.max_by("RUNS", "SEQ").alias("RUNS")).first().RUNS or []
+
+    def read(self) -> DataFrame | None:
+        """One row per key, or None before the first batch."""
+        runs = self.live_runs()
+        if not runs:
+            return None
+        rows = self.spark.read.parquet(*[run.PATH for run in runs])
+        return rows if len(runs) == 1 else latest_per_key(rows, self.keys, self.version)
+
+    def merge(self, rows: DataFrame) -> None:
+        """Take in a batch of rows, several per key or none."""
+        kept, taken, level = self.live_runs(), [], 0
+        while len(same := [run for run in kept if run.LEVEL == level]) >= FAN_IN - 1:
+            taken += same
+            kept = [run for run in kept if run.LEVEL != level]
+            level += 1
+        if taken:
+            rows = rows.unionByName(self.spark.read.parquet(*[run.PATH for run in taken]))
+        path = f"{self.path}/run-{uuid.uuid4().hex}"
+        latest_per_key(rows, self.keys, self.version).write.parquet(path)
+        record = (time.time_ns(), [(run.PATH, run.LEVEL) for run in kept] + [(path, level)])
+        self.spark.createDataFrame([record], RUNS_SCHEMA).coalesce(1).write.mode("append").parquet(self.record_path)

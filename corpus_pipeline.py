@@ -17,8 +17,8 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def _with_text(docs: DataFrame, texts: DataFrame) -> DataFrame:
-    """`docs` with changed texts (doc_id, new_text) in place of their own."""
-    return (docs.select("doc_id", "lang", "source").join(texts, "doc_id")
+    """`docs` with changed texts (doc_id, new_text) in place of their own; repeated rows come back as often as they came."""
+    return (docs.select("doc_id", "lang", "source").dropDuplicates(["doc_id"]).join(texts, "doc_id")
             .select("doc_id", F.col("new_text").alias("text"), "lang", "source", F.length("new_text").cast("long").alias("n_chars")))
 
 

@@ -19,8 +19,8 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def texts_of(docs: DataFrame) -> DataFrame:
-    """doc_id and text of every document, a null text as an empty one."""
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+    """doc_id and text of every document that has an id, a null text as an empty one."""
+    return docs.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
 
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:

@@ -61,9 +61,10 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int =
                 .select("doc_id", "at", "id", "bytes", (F.struct("doc_id", "at") != F.col("first")).alias("later")))
     found = lines.where((F.col("bytes") >= long_line) & F.col("later")).select("doc_id", "at")
     if run_lines > 1:
-        starts = cut(_run_starts(lines.select("doc_id", "at", "id"), run_lines))
-        found = found.union(starts.select("doc_id", F.explode(F.sequence("at", F.col("at") + run_lines - 1)).alias("at"))).distinct()
-    return found.select("doc_id", F.col("at").alias("line"))
+        once = lines.select("doc_id", "at", "id").repartition("doc_id").distinct()  # a repeated row of a document adds nothing
+        starts = cut(_run_starts(once, run_lines))
+        found = found.union(starts.select("doc_id", F.explode(F.sequence("at", F.col("at") + run_lines - 1)).alias("at")))
+    return found.distinct().select("doc_id", F.col("at").alias("line"))
 
 
 def _run_starts(lines: DataFrame, run_lines: int) -> DataFrame:

@@ -97,9 +97,9 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
     index leaves the others out. Queries and entries meet in blocks of bounded size.
     """
     valid = cut(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), direction("embedding").alias("embedding"))
-                .where("embedding is not null"))
+                .where("vec_id is not null and embedding is not null"))
     same = Window.partitionBy("embedding").orderBy("vec_id")
-    entries = valid.withColumn("copy", F.row_number().over(same)).where(F.col("copy") <= count + 1).drop("copy")
+    entries = valid.withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= count + 1).drop("copy").distinct()
     sample = valid.orderBy(F.xxhash64("vec_id"), "vec_id").limit(FIT_ROWS).select("embedding").toArrow()
     schema = "query_id long, rank int, vec_id long, score double"
     if not sample.num_rows:
@@ -131,7 +131,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
             visited = [np.packbits(visited_cells(a, b, sizes.reshape(shape), visit_share * total)).tobytes() for a, b in zip(*halves(units))]
             yield pa.record_batch({"query_id": batch["vec_id"], "unit": packed_rows(units), "visited": pa.array(visited, pa.binary())})
 
-    queries = cut(valid.where(is_query).mapInArrow(route, "query_id long, unit binary, visited binary"))
+    queries = cut(valid.where(is_query).distinct().mapInArrow(route, "query_id long, unit binary, visited binary"))
     entry_blocks, query_blocks = -(-total // ENTRY_BLOCK), max(1, -(-queries.count() // QUERY_BLOCK))
 
     def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:

@@ -78,7 +78,8 @@ def near_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_
 
     Rows out, one for each vector: (vec_id, n_links, component_id, kept). Null and zero
     vectors and those with null or non-finite components link with nothing. Identical
-    vectors are merged and counted, so a large group of copies costs one row.
+    vectors are merged and counted, so a large group of copies costs one row. A repeated row
+    counts as a link of its copies.
 
     Unit vectors with that cosine lie within a radius. Each vector belongs to its nearest
     pivot's cell and also goes to those cells that its neighbours may belong to: by the
@@ -86,7 +87,7 @@ def near_vector_groups(vectors: DataFrame, min_cosine: float = MIN_COSINE, cell_
     one, and at most one radius beyond the cell's farthest member. A vector then finds
     all its neighbours in its own cell. Large cells are split into blocks.
     """
-    keyed = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), direction("embedding").alias("vector"))
+    keyed = vectors.where("vec_id is not null").select(F.col("vec_id").cast("long").alias("vec_id"), direction("embedding").alias("vector"))
     classes = cut(keyed.where("vector is not null").groupBy("vector")
                   .agg(F.min("vec_id").alias("node"), F.count("*").alias("copies")))
     total = classes.count()

@@ -222,6 +222,7 @@ def archived_pages(pages: DataFrame) -> DataFrame:
 
     The shared folder must be one that pyarrow can open (a mounted path, HDFS, S3 or GCS).
     """
+    pages = pages.where("page_id is not null")
     folder = shared_uri(new_run_folder(pages.sparkSession, "archives"))
     captures = stored(write_archives(pages, folder), "captures")
     index_files = [tuple(row) for row in stored(write_index(captures, f"{folder}/index"), "index-files").collect()]  # one row for each file

@@ -43,10 +43,11 @@ def ranked(suffixes: DataFrame, *keys: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int = LONG_LINE) -> DataFrame:
-    """Lines (doc_id, line from 0) that belong to a later copy of a repeated run.
+    """Lines (doc_id, line from 0, blank lines not counted) that belong to a later copy of a repeated run.
 
     A run of at least `run_lines` lines, or one line of at least `long_line` bytes, is
-    repeated if it also starts earlier, by doc_id and then line. Blank lines match nothing.
+    repeated if it also starts earlier, by doc_id and then line. Blank lines, which are empty
+    or hold only spaces, are passed over: they neither match nor end a run.
 
     Suffixes of the line-id sequences are sorted by their first line, then by twice as many
     lines each round, until the sorted prefix is as long as the shortest run that counts.
@@ -54,7 +55,7 @@ def repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int =
     in each all but the first row start a later copy. A suffix alone in its interval is done.
     """
     line = F.col("line")
-    lines = texts_of(docs).select("doc_id", F.posexplode(F.split("text", "\n")).alias("at", "line")).where(F.trim(line) != "")
+    lines = texts_of(docs).select("doc_id", F.posexplode(F.filter(F.split("text", "\n"), lambda x: F.trim(x) != "")).alias("at", "line"))
     lines = lines.select("doc_id", "at", F.xxhash64(line).alias("id"), F.xxhash64(F.lit(1), line).alias("check"), F.octet_length(line).alias("bytes"))
     common = cut(lines.groupBy("id", "check").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first")).where("n > 1"))
     lines = cut(lines.join(common.drop("n"), ["id", "check"])
@@ -87,8 +88,8 @@ def _run_starts(lines: DataFrame, run_lines: int) -> DataFrame:
 def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_line: int = LONG_LINE) -> DataFrame:
     """Every document without the lines that `repeated_lines` finds.
 
-    Rows out: (doc_id, n_lines, n_removed, text). A null text counts as empty; a document
-    that only repeats earlier ones keeps its row with an empty text.
+    Rows out: (doc_id, n_lines, n_removed, text). Blank lines stay. A null text counts as
+    empty; a document that only repeats earlier ones keeps its row without those lines.
     """
     gone = repeated_lines(docs, run_lines, long_line).groupBy("doc_id").agg(F.collect_list("line").alias("gone"))
 
@@ -98,7 +99,8 @@ def without_repeated_lines(docs: DataFrame, run_lines: int = RUN_LINES, long_lin
             for text, gone in zip(batch["text"].to_pylist(), batch["gone"].to_pylist()):
                 lines = text.split("\n")
                 if gone:
-                    drop = set(gone)
+                    filled = [at for at, line in enumerate(lines) if line.strip(" ")]
+                    drop = {filled[at] for at in gone}
                     text = "\n".join(line for at, line in enumerate(lines) if at not in drop)
                 rows.append((len(lines), len(gone or ()), text))
             if rows:

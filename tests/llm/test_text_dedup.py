@@ -21,16 +21,27 @@ def test_repeated_lines_match_brute_force(documents, texts):
                 if line in seen:
                     drop.add(i)
                 seen.add(line)
-            run = tuple(own[i:i + 3])
-            if len(run) == 3 and all(x.strip(" ") for x in run):
-                if run in runs:
-                    drop |= {i, i + 1, i + 2}
-                runs.add(run)
+        filled = [i for i, line in enumerate(own) if line.strip(" ")]
+        for places in zip(filled, filled[1:], filled[2:]):
+            run = tuple(own[i] for i in places)
+            if run in runs:
+                drop.update(places)
+            runs.add(run)
         assert (found[doc].n_lines, found[doc].n_removed) == (len(own), len(drop))
         assert found[doc].text == "\n".join(x for i, x in enumerate(own) if i not in drop)
     assert len(found) == len(texts)
 
 
+def test_blank_lines_do_not_end_a_repeated_run(spark):
+    verse = [f"short line {i}" for i in range(6)]
+    rows = [(1, "\n".join(verse)), (2, "own\n\n" + "\n\n".join(verse) + "\n \nend"), (3, "\n\n".join(verse[:3]) + "\n\nother")]
+    found = {r.doc_id: r for r in lines.without_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert {doc: row.n_removed for doc, row in found.items()} == {1: 0, 2: 6, 3: 0}
+    assert [line for line in found[2].text.split("\n") if line.strip()] == ["own", "end"]
+    assert found[2].text.count("\n") == rows[1][1].count("\n") - 6
+    assert (found[1].text, found[3].text) == (rows[0][1], rows[2][1])
+
+
 @pytest.mark.parametrize("chunk_bytes", [substrings.CHUNK_BYTES, 3000])
 def test_repeated_strings_match_brute_force(documents, texts, monkeypatch, chunk_bytes):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 20_000)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from retail_mart.llm.common import in_chunks, table, texts_of
 
-#: Labelled documents that the field is fitted on, at most, and their most lines. All documents are scored.
+#: Labelled documents that the field is fitted on, at most, and the most lines of each, drawn from
+#: all over a longer one. Every line of every document is scored.
 FIT_DOCS = 6000
 FIT_LINES = 200
 THRESHOLD = 0.7
@@ -124,19 +125,24 @@ def is_held_out(doc_id: str = "doc_id") -> Column:
     return F.crc32(F.col(doc_id).cast("long").cast("string").cast("binary")) % 4 == 2
 
 
+def drawn_lines(count: int) -> np.ndarray:
+    """Places of the lines to fit on in a text of `count` lines: all, or a fixed random draw, which no regular layout can bias."""
+    return np.arange(count) if count <= FIT_LINES else np.sort(np.random.default_rng(0).choice(count, FIT_LINES, replace=False))
+
+
 def fit_field(docs: DataFrame, labels: DataFrame, fit_docs: int = FIT_DOCS) -> LineField | None:
-    """Fit on at most `fit_docs` labelled documents that are not held out; None if there are none."""
+    """Fit on at most `fit_docs` of the given documents that have a label and are not held out; None if there are none."""
+    given = docs.select(F.col("doc_id").cast("long").alias("doc_id"))
     chosen = (labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull() & ~is_held_out())
               .select(F.col("doc_id").cast("long").alias("doc_id"), F.col("quality").cast("int").alias("quality"))
-              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs))
+              .join(given, "doc_id", "left_semi").orderBy(F.xxhash64("doc_id"), "doc_id").limit(fit_docs))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in in_chunks(batches, CHUNK_BYTES):
             rows, counts, _ = line_features(chunk["text"].combine_chunks())
-            ends = np.cumsum(counts)
-            kept = counts <= FIT_LINES
-            values = [rows[a:b].tobytes() for a, b in zip((ends - counts)[kept].tolist(), ends[kept].tolist())]
-            yield pa.record_batch({"doc_id": chunk["doc_id"].combine_chunks().filter(pa.array(kept)), "quality": chunk["quality"].combine_chunks().filter(pa.array(kept)),
+            first = np.cumsum(counts) - counts
+            values = [rows[a + drawn_lines(n)].tobytes() for a, n in zip(first.tolist(), counts.tolist())]
+            yield pa.record_batch({"doc_id": chunk["doc_id"].combine_chunks(), "quality": chunk["quality"].combine_chunks(),
                                    "features": pa.array(values, pa.binary())})
 
     found = texts_of(docs).join(chosen, "doc_id").select("doc_id", "text", "quality").mapInArrow(run, "doc_id long, quality int, features binary").collect()

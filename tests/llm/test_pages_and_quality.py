@@ -7,6 +7,7 @@ import hashlib
 import os
 
 import corpus_pipeline
+import pytest
 from pyspark.sql import functions as F
 
 from retail_mart.llm import quality, warc
@@ -49,6 +50,15 @@ def test_scores_without_labels_or_documents(spark, documents, nothing):
     assert quality.scored_documents(nothing, labels).count() == 0
 
 
+@pytest.mark.parametrize(("lines", "other_labels"), [(300, 0), (3, 20_000)])
+def test_labels_of_long_or_few_documents_are_learnt(spark, lines, other_labels):
+    texts = ["$$ 77 ## 77 ## WIN\n" * lines, "the river walks slowly north\n" * lines]  # made up for the test
+    docs = spark.createDataFrame([(i, texts[i % 2]) for i in range(40)], "doc_id long, text string")
+    labels = spark.range(40 + other_labels).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("quality"))
+    found = quality.scored_documents(docs, labels, fit_docs=20).collect()
+    assert {r.doc_id: r.predicted for r in found} == {i: i % 2 for i in range(40)}
+
+
 def test_pipeline_stages_keep_their_columns(spark, data_dir):
     folder = os.path.join(data_dir, "sf0.001")
     docs = table(spark, folder, "documents")

@@ -124,11 +124,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
     for cell, size in index.groupBy("cell").count().collect():  # one row for each cell
         sizes[cell] = size
     total = int(sizes.sum())
+    wanted = max(visit_share * total, count + 1)  # the query itself may be among them
 
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unit_rows(batch["embedding"])
-            visited = [np.packbits(visited_cells(a, b, sizes.reshape(shape), visit_share * total)).tobytes() for a, b in zip(*halves(units))]
+            visited = [np.packbits(visited_cells(a, b, sizes.reshape(shape), wanted)).tobytes() for a, b in zip(*halves(units))]
             yield pa.record_batch({"query_id": batch["vec_id"], "unit": packed_rows(units), "visited": pa.array(visited, pa.binary())})
 
     queries = cut(valid.where(is_query).distinct().mapInArrow(route, "query_id long, unit binary, visited binary"))

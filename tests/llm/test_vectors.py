@@ -69,6 +69,12 @@ def test_fewer_vectors_than_neighbours(spark):
     assert [(r.query_id, r.rank, r.vec_id) for r in found] == [(0, 1, 1), (0, 2, 2)]
 
 
+def test_few_vectors_far_apart_are_all_found(spark):
+    apart = spark.createDataFrame([(0, [1.0, 0.0], 0, 0, 0), (1, [0.6, 0.8], 0, 0, 0), (2, [0.0, 1.0], 0, 0, 0)], SCHEMA)
+    found = neighbours.nearest_neighbours(apart, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in found] == [(1, 1), (2, 2)]
+
+
 def test_empty_tables_give_empty_results(vectors):
     assert neighbours.nearest_neighbours(vectors.limit(0), F.lit(True)).count() == 0
     assert vector_groups.near_vector_groups(vectors.limit(0)).count() == 0

@@ -121,11 +121,12 @@ def packed_documents(docs: DataFrame, tokenizer_folder: str | None = None, conte
             token: i for i, token in enumerate(vocabulary.token) if token and i not in vocabulary.special.values()})
         sequence = (TaskContext.get().partitionId() if TaskContext.get() else 0) << 36
         filled: dict[int, int] = {}  # tokens so far in windows of each size
+        steps: dict[tuple[int, int], int] = {}  # id of each size's steps
         for chunk in in_chunks(batches, CHUNK_BYTES):
             ids = [encoding.encode_to_numpy(text.decode(), allowed_special="all").astype("<u4").tobytes() + end for text in text_bytes(chunk["text"])]
             doc_ids, rows = chunk["doc_id"].to_pylist(), []
             for context, window in pack([len(x) // 4 for x in ids], contexts):
-                step = (sequence >> 36 << 36) + filled.get(context, 0) // STEP_TOKENS
+                step = steps.setdefault((context, filled.get(context, 0) // STEP_TOKENS), (sequence >> 36 << 36) + len(steps))
                 filled[context] = filled.get(context, 0) + context
                 offset = 0
                 for document, start, length in window:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import zlib
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -34,6 +34,19 @@ def test_encoding_matches_the_library_and_decodes(documents, texts, ids):
     assert found == {doc: (len(ids[doc]), digest(ids[doc].tobytes()), digest(text.encode())) for doc, text in texts.items()}
 
 
+def test_steps_hold_equal_tokens_of_one_context_size(documents, monkeypatch):
+    monkeypatch.setattr(packing, "STEP_TOKENS", 4096)
+    steps, last = {}, {}
+    for r in packing.packed_documents(documents).collect():
+        steps.setdefault(r.step, Counter())[r.context] += r.length
+    assert all(len(sizes) == 1 for sizes in steps.values())
+    for step, sizes in steps.items():
+        key = step >> 36, *sizes
+        last[key] = max(step, last.get(key, step))
+    full = [sum(sizes.values()) for step, sizes in steps.items() if step not in last.values()]
+    assert full and set(full) == {4096}
+
+
 def test_packing_places_every_id_once_without_padding(documents, ids):
     rows = packing.packed_documents(documents).collect()
     pieces, sequences = defaultdict(list), defaultdict(list)

@@ -34,9 +34,10 @@ def remove_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) ->
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the smallest doc_id of each group of near-duplicates."""
+    """Keep one document of each group of near-duplicates, that with the smallest doc_id; rows that share a doc_id are copies."""
     groups = simhash.near_duplicate_groups(docs)
-    return docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi").select(COLUMNS)
+    kept = docs.join(groups.where("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    return kept.select(COLUMNS).dropDuplicates(["doc_id"])
 
 
 def remove_repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -47,12 +47,12 @@ def test_quality_and_packing(spark, odd):
     assert Counter(row.doc_id for row in packing.packed_documents(odd).where("start = 0").collect()) == expected
 
 
-def test_pipeline_stages_keep_repeated_rows_as_they_came(spark, odd):
+def test_pipeline_keeps_repeated_rows_until_near_duplicates_go(spark, odd):
     for name, stage in corpus_pipeline.STAGES[1:4]:
         found = Counter(row.doc_id for row in stage(spark, odd, "").collect())
         expected = Counter([*dict(TEXTS), *REPEATED])
         if stage is corpus_pipeline.keep_one_of_near_duplicates:
-            del expected[2]
+            expected = Counter([1, 3, 4, 5])
         assert found == expected, name
 
 

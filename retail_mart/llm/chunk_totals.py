@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from retail_mart.session import new_run_folder
 
+DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: What a chunk wants to know: sorted distinct keys (uint64) and its own sums for them (int64, one row a sum).
 Question = tuple[np.ndarray, np.ndarray]
 #: A chunk's work: yields questions, is sent the totals in the same layout, and returns its result.
@@ -35,11 +36,19 @@ def unpacked(data: bytes, kind: type = np.int64) -> np.ndarray:
 
 
 def by_chunk(df: DataFrame, purpose: str) -> DataFrame:
-    """`df` written under the shared folder in buckets of its `chunk`, so that joins on it need no exchange."""
+    """`df` written under the shared folder in buckets of its `chunk`, so that joins on it need no exchange.
+
+    Nothing reads the exchanges behind it again, so Spark drops their files as soon as it is written.
+    """
     spark = df.sparkSession
+    before = spark.conf.get(DROP_SHUFFLES)
     name = f"{purpose.replace('-', '_')}_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    df.write.bucketBy(buckets, "chunk").option("path", new_run_folder(spark, purpose)).saveAsTable(name)
+    spark.conf.set(DROP_SHUFFLES, "true")
+    try:
+        df.write.bucketBy(buckets, "chunk").option("path", new_run_folder(spark, purpose)).saveAsTable(name)
+    finally:
+        spark.conf.set(DROP_SHUFFLES, before)
     table = spark.table(name)
     table.schema  # resolved now, so the entry can go; the files stay
     spark.sql(f"drop table {name}")

@@ -20,9 +20,9 @@ from pyspark.sql import functions as F
 from retail_mart.llm.chunk_totals import ChunkTotals, Work, by_chunk
 from retail_mart.llm.common import in_chunks, table, text_bytes
 
-CHUNK_BYTES = 8 << 20
+CHUNK_BYTES = 4 << 20
 #: Tokens for each bucket of keys, which one task adds up.
-BUCKET_TOKENS = 2 << 20
+BUCKET_TOKENS = 1 << 20
 #: Longest context in words.
 MAX_CONTEXT = 2
 #: A context must have been seen so often in the texts learned from.
@@ -46,7 +46,9 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     starts, lengths = edges[::2], edges[1::2] - edges[::2]
     offsets = np.r_[0, np.cumsum(lengths)].astype(np.int32)
     words = pa.Array.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(offsets), pa.py_buffer(data[in_word[1:-1]])]).dictionary_encode()
-    hashes = np.array([xxhash.xxh3_64_intdigest(w) for w in [b"", *words.dictionary.to_pylist()]], np.uint64)
+    _, places, letters = words.dictionary.buffers()
+    places, letters = np.frombuffer(places, np.int32).tolist(), letters.to_pybytes() if letters else b""
+    hashes = np.array([xxhash.xxh3_64_intdigest(letters[a:b]) for a, b in [(0, 0), *zip(places, places[1:len(words.dictionary) + 1])]], np.uint64)
     ends = np.cumsum([len(t) + 1 for t in texts])
     text = np.searchsorted(ends, starts, side="right")
     sizes = np.bincount(text, minlength=len(texts)) + 1

@@ -65,9 +65,9 @@ class ProcessLog:
         values = (job_id, step, status, self.clock(), rows, error_class)
         self.spark.range(1).select(*literal_row(values, LOG_SCHEMA)).write.mode("append").parquet(self.path)
 
-    def record_many(self, entries: Iterable[tuple[str, str, str, int | None]]) -> None:
-        """Append several (job_id, step, status, rows) entries in one write."""
-        now = self.clock()
+    def record_many(self, entries: Iterable[tuple[str, str, str, int | None]], at: datetime | None = None) -> None:
+        """Append several (job_id, step, status, rows) entries in one write, as of `at` or now."""
+        now = at or self.clock()
         rows = [(job_id, step, status, now, n, None) for job_id, step, status, n in entries]
         if rows:
             self.spark.createDataFrame(rows, LOG_SCHEMA).write.mode("append").parquet(self.path)

@@ -1,12 +1,10 @@
 """Audited feed loads: raw feed -> stage table -> dimension or fact, logged per step.
 
 Each load runs under one job id. The stage step writes the cleaned rows,
-stamped with `JOB_ID`, to a stage table partitioned by `JOB_ID`, as an append
-or, where the feed is a full replacement, an overwrite recorded in
-`meta/STAGE_LOADS` (no earlier partition is deleted; see `read_stage_table`). The target step reads back
-only its own run's stage rows (partition pruning on `JOB_ID`), builds the
-dimension or fact, and commits it as a new table version. Both steps are
-logged in the process log with the rows they wrote.
+stamped with `JOB_ID`, to a stage table: it adds them, or replaces the table
+where the feed is a full delivery. The target step reads back only its own
+run's stage rows (partition pruning on `JOB_ID`) and brings the dimension or
+fact up to date. Both steps are logged in the process log with the rows they wrote.
 
 Writing the stage and reading it back cuts the lineage between the steps, so a
 lost executor in the target step recomputes from the stage table, not from the
@@ -19,83 +17,88 @@ from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from retail_mart import config
-from retail_mart.operators import VersionedTable, latest_per_key, non_null_keys, path_exists, sink_append
+from retail_mart.operators import RunTable, VersionedTable, latest_per_key, non_null_keys, path_exists
 from retail_mart.plans import mart, staging
-from retail_mart.plans.audit import ProcessLog, literal_row, new_job_id, step_summary, utc_now
+from retail_mart.plans.audit import ProcessLog, new_job_id, step_summary, utc_now
+from retail_mart.plans.sales import FACT_COLUMNS, SalesFact
 
-STAGE_LOADS_SCHEMA = T.StructType([
-    T.StructField("TABLE_NAME", T.StringType()),
-    T.StructField("JOB_ID", T.StringType()),
-    T.StructField("MODE", T.StringType()),
-    T.StructField("LOADED_AT", T.TimestampType()),
-    T.StructField("ROW_COUNT", T.LongType()),
-    T.StructField("SOURCE", T.StringType()),
-])
+#: Files that loads of landed files have finished with; a run that loads files counts once it is named here.
+FILES_SCHEMA = "FEED string, FILE_NAME string, RUN int, STAGED_ROWS bigint, JOB_ID string"
 
 
 @dataclass
 class Warehouse:
-    """Stage, mart and metadata tables under one root folder."""
+    """Stage, mart and metadata tables under one root folder.
+
+    With `waits`, stage rows and sales count only once their run's files are recorded with
+    `record_files`, so a run that stops earlier leaves nothing behind that is read.
+    """
 
     spark: SparkSession
     root: str
     clock: Callable[[], datetime] = field(default=utc_now)
+    waits: bool = False
 
     def __post_init__(self) -> None:
         self.root = self.root.rstrip("/")
         self.log = ProcessLog(self.spark, self.root, self.clock)
 
+    def _run_table(self, area: str, name: str) -> RunTable:
+        def finished() -> set[str]:
+            return {row.JOB_ID for row in self.loaded_files().select("JOB_ID").distinct().collect()}
+
+        return RunTable(self.spark, self.root, area, name, self.clock, finished)
+
     def stage_path(self, name: str) -> str:
-        return f"{self.root}/stage/{name}"
+        """The folder that holds a stage table's current content."""
+        return self._run_table("stage", name).path()
 
     def read_stage(self, name: str, job_id: str) -> DataFrame:
         """One run's rows of a stage table (only that run's partition is read)."""
-        return self.spark.read.parquet(self.stage_path(name)).where(F.col("JOB_ID") == job_id)
+        return self._run_table("stage", name).read_run(job_id)
 
     def write_stage(self, df: DataFrame, name: str, job_id: str, mode: str, source: str | None = None) -> int:
-        """Add one run's rows to a stage table as its own `JOB_ID` partition and record the load.
+        """Add one run's rows to a stage table (`append`) or make them its content (`overwrite`).
 
-        `mode` is `append` or `overwrite`. Nothing is deleted: an overwrite
-        makes this run's partition the start of the table's current content
-        (see `read_stage_table`), and earlier partitions stay for audit.
         `source` names what was loaded, for `has_loaded`.
         """
-        rows = sink_append(_stamp(df, job_id), self.stage_path(name), ["JOB_ID"])
-        record = self.spark.range(1).select(
-            *literal_row((name, job_id, mode, self.clock(), rows, source), STAGE_LOADS_SCHEMA)
-        )
-        record.write.mode("append").parquet(f"{self.root}/meta/STAGE_LOADS")
-        return rows
-
-    def _stage_loads(self, name: str) -> DataFrame:
-        path = f"{self.root}/meta/STAGE_LOADS"
-        loads = (self.spark.read.schema(STAGE_LOADS_SCHEMA).parquet(path) if path_exists(self.spark, path)
-                 else self.spark.createDataFrame([], STAGE_LOADS_SCHEMA))
-        return loads.where(F.col("TABLE_NAME") == name)
+        return self._run_table("stage", name).write(df, job_id, mode, source=source, waits=self.waits)
 
     def has_loaded(self, name: str, source: str) -> bool:
-        """Whether a load of `source` into a stage table was recorded."""
-        return not self._stage_loads(name).where(F.col("SOURCE") == source).isEmpty()
-
-    def read_stage_table(self, name: str) -> DataFrame:
-        """A stage table's current content: rows of its latest overwrite and of every later append."""
-        loads = self._stage_loads(name)
-        # One record per load of the table: a single-partition window is cheap here.
-        start = F.max(F.when(F.col("MODE") == "overwrite", F.col("LOADED_AT"))).over(Window.partitionBy())
-        current = loads.withColumn("_start", start).where(
-            F.col("_start").isNull() | (F.col("LOADED_AT") >= F.col("_start"))
-        ).select("JOB_ID")
-        return self.spark.read.parquet(self.stage_path(name)).join(current, "JOB_ID", "left_semi")
+        """Whether `source` is part of a stage table's content."""
+        return any(run.SOURCE == source for run in self._run_table("stage", name).runs())
+
+    def read_stage_table(self, name: str) -> DataFrame | None:
+        """A stage table's current content without rows of runs that stopped, or None before its first load."""
+        return self._run_table("stage", name).read()
+
+    def loaded_files(self) -> DataFrame:
+        """Every landed file that was loaded, with its feed, its run and its rows in the stage table."""
+        path = f"{self.root}/meta/FILES_LOADED"
+        if not path_exists(self.spark, path):
+            return self.spark.createDataFrame([], FILES_SCHEMA)
+        return self.spark.read.schema(FILES_SCHEMA).parquet(path)
+
+    def record_files(self, files: DataFrame) -> None:
+        """Finish a run by naming the files it loaded, in one file: all of them or none."""
+        files.coalesce(1).write.mode("append").parquet(f"{self.root}/meta/FILES_LOADED")
+
+    @property
+    def sales(self) -> SalesFact:
+        """The sales fact that all loads write."""
+        return SalesFact(self._run_table("mart", config.FACT_EVENTS))
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.root, name)
 
     def read_table(self, name: str) -> DataFrame | None:
+        """A mart table's current rows, or None before its first load."""
+        if name == config.FACT_EVENTS:
+            return self.sales.read() if self.sales.table.runs() else None
         return self.table(name).read()
 
 
@@ -239,25 +242,16 @@ TRAIN_STAGE_COLUMNS = ["FILE_NAME", "FILE_TIME", "ID", "DATE", "STORE_NBR", "ITE
 
 def load_train_events(wh: Warehouse, train_rows: DataFrame, job_id: str | None = None,
                       start: str = config.CALENDAR_START, end: str = config.CALENDAR_END) -> DataFrame:
-    """Train files -> overwrite the sales stage -> rebuild the sales fact with resolved keys.
-
-    The fact is written partitioned by sale month (`SALE_MONTH`, yyyy-MM), so
-    readers that filter on it touch only those months.
-    """
+    """Train files -> overwrite the sales stage -> replace the sales fact, with resolved keys."""
     job_id = job_id or new_job_id()
     with wh.log.step(job_id, "stage_tmp_events") as step:
         staged = staging.stage_train_events(train_rows).select(*TRAIN_STAGE_COLUMNS)
         step.rows = wh.write_stage(staged, config.TMP_ALL_EVENTS, job_id, "overwrite")
-    fact = wh.table(config.FACT_EVENTS)
     with wh.log.step(job_id, "target_fact_events") as step:
         stores = dimension_or_empty(wh, config.DIM_STORES, "STORE_KEY")
         items = dimension_or_empty(wh, config.DIM_ITEMS, "ITEM_KEY")
-        rows = wh.read_stage(config.TMP_ALL_EVENTS, job_id)
-        facts = _stamp(mart.sales_fact(rows, stores, items, start, end), job_id)
-        # Gather each month in few files; adaptive execution still splits large months.
-        by_month = facts.withColumn("SALE_MONTH", F.date_format("DATE", "yyyy-MM")).hint("rebalance", F.col("SALE_MONTH"))
-        step.rows = fact.commit(by_month, job_id, wh.clock, ["SALE_MONTH"])
-    return fact.read().drop("JOB_ID", "SALE_MONTH")
+        step.rows = wh.sales.write(wh.read_stage(config.TMP_ALL_EVENTS, job_id), stores, items, job_id, "overwrite", start=start, end=end)
+    return wh.sales.read().select(*FACT_COLUMNS)
 
 
 FEEDS_IN_ORDER = (

@@ -184,6 +184,14 @@ def current_train_rows(train_rows: DataFrame) -> DataFrame:
     return latest.select(*CURRENT_TRAIN_COLUMNS)
 
 
+def current_fact_rows(sales: DataFrame) -> DataFrame:
+    """As `current_train_rows`, from the sales fact with its source columns."""
+    typed = sales.where(F.col("ID").isNotNull()).select(
+        "ID", "DATE", "STORE_NBR", rf.lenient_int("ITEM_NBR").alias("ITEM_KEY"), "UNIT_SALES", "ONPROMOTION",
+        F.col("SOURCE_FILE").alias("FILE_NAME"), F.col("SOURCE_TIME").alias("FILE_TIME"))
+    return latest_per_key(typed, ["ID"], DELIVERY_ORDER).select(*CURRENT_TRAIN_COLUMNS)
+
+
 def sales_rows(current: DataFrame) -> DataFrame:
     """Current sales rows usable for analysis: date, store, item and sales all known."""
     return non_null_keys(current, ["DATE", "STORE_NBR", "ITEM_KEY", "UNIT_SALES"])

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from retail_mart import config
 from retail_mart.plans import mart, staging
+from retail_mart.plans.loads import MART_LINEAGE, Warehouse
 from retail_mart.sources import read_feed
 
 
@@ -75,6 +76,47 @@ class Star:
         return mart.sales_fact(staged, self.dim_stores, self.dim_items)
 
 
+class LoadedStar(Star):
+    """The star schema as loads have written it, so that reports follow every load and need no raw feeds."""
+
+    def __init__(self, wh: Warehouse):
+        super().__init__(wh.spark, wh.root)
+        self.wh = wh
+
+    def feed(self, name: str) -> DataFrame:
+        raise LookupError(f"{name} is a raw feed; a loaded star only has mart tables and their stages")
+
+    def _loaded(self, name: str) -> DataFrame:
+        table = self.wh.read_table(name)
+        if table is None:
+            raise LookupError(f"{name} has not been loaded yet")
+        return table.drop(*MART_LINEAGE)
+
+    @cached_property
+    def dim_stores(self) -> DataFrame:
+        return self._loaded(config.DIM_STORES)
+
+    @cached_property
+    def dim_items(self) -> DataFrame:
+        return self._loaded(config.DIM_ITEMS)
+
+    @cached_property
+    def dim_date(self) -> DataFrame:
+        return self._loaded(config.DIM_DATE)
+
+    @cached_property
+    def fact_transactions(self) -> DataFrame:
+        return self._loaded(config.FACT_TRANSACTIONS)
+
+    @cached_property
+    def fact_sales(self) -> DataFrame:
+        return self._loaded(config.FACT_EVENTS)
+
+    @cached_property
+    def current_train(self) -> DataFrame:
+        return mart.current_fact_rows(self.wh.sales.read())
+
+
 MATERIALIZED = ("dim_stores", "dim_items", "dim_date", "current_events", "fact_transactions")
 
 

@@ -92,7 +92,7 @@ def test_connector_settings_come_from_the_session(spark, scratch_dir):
         spark.conf.unset("retail_mart.export.option.url")
 
 
-def test_stage_overwrite_keeps_files_and_sets_current_content(spark, scratch_dir):
+def test_stage_overwrite_replaces_what_a_plain_read_gives(spark, scratch_dir):
     wh = loads.Warehouse(spark, scratch_dir)
     rows = spark.createDataFrame([("1", "a", "b", "c", "1"), ("2", "d", "e", "f", "2")],
                                  "store_nbr string, city string, state string, type string, cluster string")
@@ -102,9 +102,8 @@ def test_stage_overwrite_keeps_files_and_sets_current_content(spark, scratch_dir
     loads.load_stores_json(wh, _docs(spark, [("t.json", T1, '[{"store_nbr": "8"}]')]), "json-2")
     current = {r.JOB_ID for r in wh.read_stage_table("TMP_STORES").select("JOB_ID").distinct().collect()}
     assert current == {"csv-2", "json-2"}
-    everything = {r.JOB_ID for r in spark.read.parquet(wh.stage_path("TMP_STORES")).select("JOB_ID").distinct()
-                  .collect()}
-    assert everything == {"csv-1", "json-1", "csv-2", "json-2"}
+    plain = spark.read.parquet(wh.stage_path("TMP_STORES"))
+    assert sorted((r.JOB_ID, r.STORE_NBR) for r in plain.collect()) == [("csv-2", 1), ("json-2", 8)]
 
 
 def test_older_delivery_loaded_later_does_not_replace_newer_rows(spark, scratch_dir):
@@ -195,3 +194,48 @@ def test_job_id_stamp_marks_all_rows_with_one_new_id(spark, data_dir):
     assert [len(i) for i in ids] == [1, 1] and ids[0] != ids[1]
     assert sorted(map(repr, first.drop("JOB_ID").collect())) == sorted(map(repr, second.drop("JOB_ID").collect()))
     assert first.count() == jobs.stage_items(spark, folder).count()
+
+
+TRAIN = "id string, date string, store_nbr string, item_nbr string, unit_sales string, onpromotion string, file_name string, file_time timestamp"
+
+
+def test_a_second_full_sales_load_replaces_stage_and_fact(spark, scratch_dir):
+    wh = loads.Warehouse(spark, scratch_dir)
+    for sale, job in (("1", "first"), ("2", "second")):
+        fact = loads.load_train_events(wh, spark.createDataFrame([(sale, "2024-01-01", "1", "7", "2", "True", "a.csv", T0)], TRAIN), job)
+        assert [r.ID for r in fact.collect()] == [int(sale)]
+    assert [r.ID for r in spark.read.parquet(wh.stage_path("TMP_ALL_EVENTS")).collect()] == [2]
+
+
+def test_a_failed_full_load_leaves_the_earlier_stage_and_fact(spark, scratch_dir, monkeypatch):
+    wh = loads.Warehouse(spark, scratch_dir)
+    rows = spark.createDataFrame([("1", "2024-01-01", "1", "7", "2", "True", "a.csv", T0)], TRAIN)
+    loads.load_train_events(wh, rows, "good")
+
+    def stop(*_, **__):
+        raise RuntimeError("made-up stop before the fact is written")
+
+    monkeypatch.setattr(loads.SalesFact, "write", stop)
+    with pytest.raises(RuntimeError):
+        loads.load_train_events(wh, rows.limit(0), "bad")
+    assert [r.ID for r in wh.sales.read().collect()] == [1]
+    assert wh.read_stage_table("TMP_ALL_EVENTS").count() == 0
+
+
+def test_reports_and_exports_read_the_loaded_mart(spark, scratch_dir, data_dir):
+    from retail_mart import jobs
+    from retail_mart.plans import export, reports
+    from retail_mart.plans.star import LoadedStar
+    from retail_mart.sources import read_feed
+
+    folder = os.path.join(data_dir, "odd")
+    wh = loads.Warehouse(spark, f"{scratch_dir}/wh")
+    star = LoadedStar(wh)
+    with pytest.raises(LookupError):
+        star.dim_stores
+    loads.run_all_loads(wh, lambda name: read_feed(spark, folder, name))
+    found = reports.daily_sales_by_store(star.sales)
+    assert sorted(map(repr, found.collect())) == sorted(map(repr, jobs.daily_sales_by_store(spark, folder).collect()))
+    written = {r.TABLE_NAME: r.ROWS_WRITTEN for r in export.export_mart(
+        wh, "parquet", lambda name: {"path": f"{scratch_dir}/exported/{name}"}).collect()}
+    assert written["FACT_EVENTS"] == star.fact_sales.count() == read_feed(spark, folder, "train_rows").count()

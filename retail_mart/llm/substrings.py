@@ -137,9 +137,11 @@ def repeated_anchors(rows: pa.Table) -> pa.Table:
 def previous_factors(rows: pa.Table) -> pa.Table:
     """For one bucket: which suffixes match MIN_BYTES bytes of a smaller document, as packed flags.
 
-    Suffixes are put in an order that keeps those with equal first MIN_BYTES bytes together
-    (they are named by a 64-bit hash). A suffix's longest previous factor is that long if
-    the interval of its equals holds a smaller document before it or after it.
+    Suffixes are sorted by their bytes, as far as MIN_BYTES, and those that agree so far by
+    document. A match with an earlier document is longest at the previous or the next suffix
+    that has a smaller document. As ties go by document, only the previous one can lie among the
+    suffixes that agree, and it does unless the suffix belongs to the first document there. So
+    the longest previous factor reaches MIN_BYTES exactly for the suffixes of later documents.
     """
     sizes = [np.frombuffer(x, np.int64) for x in rows["sizes"].to_pylist()]
     size = np.concatenate(sizes)
@@ -149,14 +151,13 @@ def previous_factors(rows: pa.Table) -> pa.Table:
     total = np.cumsum(count)
     at = np.repeat(np.cumsum(size) - size - total + count, count) + np.arange(total[-1])
     words = words_at(data)
-    name = mixed([words[at + k] for k in [*range(0, MIN_BYTES - 8, 8), MIN_BYTES - 8]])
     owner = np.repeat(doc, count)
-    order = np.argsort(name)
-    name = name[order]
-    first = np.r_[True, name[1:] != name[:-1]]
-    least = np.minimum.reduceat(owner[order], np.flatnonzero(first))
+    letters = [words[at + k].byteswap() for k in [*range(0, MIN_BYTES - 8, 8), MIN_BYTES - 8]]
+    order = np.lexsort([owner, *reversed(letters)])
+    first = np.r_[True, np.logical_or.reduce([part[order[1:]] != part[order[:-1]] for part in letters])]
+    before = owner[order][np.flatnonzero(first)][np.cumsum(first) - 1]
     repeated = np.zeros(len(owner), bool)
-    repeated[order] = owner[order] > least[np.cumsum(first) - 1]
+    repeated[order] = owner[order] > before
     ends = total[np.cumsum(list(map(len, sizes))) - 1].tolist()
     flags = [np.packbits(repeated[a:b]).tobytes() for a, b in zip([0, *ends], ends)]
     return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "step": pa.array([1] * len(flags), pa.int32()), "flags": pa.array(flags, pa.binary())})

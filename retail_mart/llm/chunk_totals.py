@@ -21,7 +21,9 @@ from retail_mart.session import new_run_folder
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: What a chunk wants to know: sorted distinct keys (uint64) and its own sums for them (int64, one row a sum).
 Question = tuple[np.ndarray, np.ndarray]
-#: A chunk's work: yields questions, is sent the totals in the same layout, and returns its result.
+#: Makes the answer for some keys from their totals (one row a sum) and, for each entry, whether it is the first of its key.
+Answer = Callable[[np.ndarray], np.ndarray]
+#: A chunk's work: yields questions, is sent the answers in the same layout, and returns its result.
 Work = Generator[Question, np.ndarray, pa.RecordBatch]
 
 
@@ -67,8 +69,11 @@ def _asked(question: Question, chunk: int, buckets: int) -> pa.RecordBatch:
         "sums": pa.array([packed(sums[:, a:b]) for a, b in spans], pa.binary())})
 
 
-def _totals(rows: pa.Table) -> pa.Table:
-    """For one bucket: the totals of each chunk's keys, and on one row how many keys have a first total above zero."""
+def _totals(rows: pa.Table, answer: Answer | None) -> pa.Table:
+    """For one bucket: the answer for each chunk's keys, and on one row how many keys have a first total above zero.
+
+    The last row of each answer marks the one entry among all chunks that speaks for its key.
+    """
     keys = [np.cumsum(unpacked(k, np.uint64), dtype=np.uint64) for k in rows["keys"].to_pylist()]
     sums = np.concatenate([unpacked(s).reshape(-1, len(k)) for s, k in zip(rows["sums"].to_pylist(), keys)], axis=1)
     ends = np.cumsum(list(map(len, keys))).tolist()
@@ -76,18 +81,19 @@ def _totals(rows: pa.Table) -> pa.Table:
     order = np.argsort(joined, kind="stable")
     first = np.r_[True, joined[order][1:] != joined[order][:-1]]
     whole = np.add.reduceat(sums[:, order], np.flatnonzero(first), axis=1)
-    place = np.empty(len(joined), np.int64)
-    place[order] = np.cumsum(first) - 1
     known = int(np.count_nonzero(whole[0]))
+    place, speaks = np.empty(len(joined), np.int64), np.empty(len(joined), np.int64)
+    place[order], speaks[order] = np.cumsum(first) - 1, first
+    replies = np.vstack([(answer(whole) if answer else whole)[:, place], speaks])
     return pa.table({
         "chunk": rows["chunk"], "bucket": rows["bucket"], "known": pa.array([known, *[0] * (len(keys) - 1)], pa.int64()),
-        "totals": pa.array([packed(whole[:, place[a:b]]) for a, b in zip([0, *ends], ends)], pa.binary())})
+        "totals": pa.array([packed(replies[:, a:b]) for a, b in zip([0, *ends], ends)], pa.binary())})
 
 
-def _answer(replies: list[dict], rows: int) -> np.ndarray:
-    """One question's totals in the order of its keys."""
-    parts = [unpacked(r["totals"]).reshape(rows, -1) for r in sorted(replies or (), key=lambda r: r["bucket"])]
-    return np.concatenate(parts, axis=1) if parts else np.zeros((rows, 0), np.int64)
+def _received(replies: list[dict]) -> np.ndarray:
+    """One question's answer in the order of its keys."""
+    parts = [unpacked(r["totals"]).reshape(2, -1) for r in sorted(replies or (), key=lambda r: r["bucket"])]
+    return np.concatenate(parts, axis=1) if parts else np.zeros((2, 0), np.int64)
 
 
 class ChunkTotals:
@@ -112,7 +118,7 @@ class ChunkTotals:
                     try:
                         question = next(own)
                         for step in range(steps):
-                            question = own.send(_answer(row[f"replies{step}"], len(question[1])))
+                            question = own.send(_received(row[f"replies{step}"]))
                         result = take(question, row["chunk"])
                     except StopIteration as done:
                         result = done.value
@@ -120,11 +126,15 @@ class ChunkTotals:
 
         return self.joined.mapInArrow(run, schema)
 
-    def ask(self, work: Callable[[dict], Work]) -> int:
-        """Answer the next question of every chunk; returns how many keys have a first total above zero."""
+    def ask(self, work: Callable[[dict], Work], answer: Answer | None = None) -> int:
+        """Answer the next question of every chunk; returns how many keys have a first total above zero.
+
+        A chunk is sent two rows: the total, or what `answer` makes of several, and a mark on
+        the entry that speaks for its key, so that something can be added up once for each key.
+        """
         buckets = self.buckets
         asked = self._replay(work, lambda question, chunk: _asked(question, chunk, buckets), "bucket long, chunk long, keys binary, sums binary")
-        totals = asked.groupBy("bucket").applyInArrow(_totals, "chunk long, bucket long, known long, totals binary")
+        totals = asked.groupBy("bucket").applyInArrow(lambda rows: _totals(rows, answer), "chunk long, bucket long, known long, totals binary")
         replies = by_chunk(totals.groupBy("chunk").agg(
             F.sum("known").alias("known"), F.collect_list(F.struct("bucket", "totals")).alias(f"replies{self.steps}")), "chunk-replies")
         self.joined = self.joined.join(replies.drop("known").hint("shuffle_hash"), "chunk", "left")

@@ -30,7 +30,7 @@ MIN_SEEN = 8
 #: It stays if it makes those texts likelier by so many nats in all.
 MIN_GAIN = 2.0
 #: Fractions are added up as whole numbers of this part, so that their order doesn't matter.
-PART = 1 << 20
+PART = 1 << 12
 IS_SPACE = np.isin(np.arange(256), [32, *range(9, 14)])
 SCORES_SCHEMA = "doc_id long, learned boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
@@ -64,7 +64,19 @@ def joined_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     return value ^ value >> np.uint64(29)
 
 
-def scored_chunk(row: dict, learned_tokens: int, known_words: int, max_context: int, min_seen: int, min_gain: float) -> Work:
+def kept_contexts(totals: np.ndarray, min_gain: float) -> np.ndarray:
+    """For each context, how many different words followed it, or zero if it isn't kept.
+
+    The test is by the likelihood that it adds, the divergence from the shorter context times
+    its sightings, with words that followed once pooled. Totals: different words, those that
+    followed once, sightings, and the gain of the others before division by all sightings.
+    """
+    different, once, followed, gain = totals
+    gain = gain / PART + once * np.log(np.maximum(different, 1) / np.maximum(followed, 1)) - (followed - once) * np.log(np.maximum(followed, 1))
+    return np.where(gain >= min_gain, different, 0)[None]
+
+
+def scored_chunk(row: dict, learned_tokens: int, known_words: int, max_context: int, min_seen: int) -> Work:
     """Scores of one chunk's texts, asking for the counts of words, of longer runs and of contexts.
 
     After a kept context s, a word w has the probability (max(c(sw) - 1, 0) + d(s) p) / c(s): c counts
@@ -80,9 +92,9 @@ def scored_chunk(row: dict, learned_tokens: int, known_words: int, max_context:
     learned = np.repeat(learn, sizes)
 
     order = np.argsort(words)
-    totals = yield words[order], np.bincount(codes[learned], minlength=len(words))[order][None]
+    totals, _ = yield words[order], np.bincount(codes[learned], minlength=len(words))[order][None]
     seen = np.empty(len(words), np.int64)
-    seen[order] = totals[0]
+    seen[order] = totals
     run, count = words[codes], seen[codes]
     known = count > 0
     base = (count + 0.5) / (learned_tokens + 0.5 * (known_words + 1))
@@ -94,21 +106,21 @@ def scored_chunk(row: dict, learned_tokens: int, known_words: int, max_context:
         longer = joined_hash(run[at - 1], words[codes[at]])
         both = learned[at].astype(np.int64)
         ask = np.flatnonzero(count[at] > 1)
-        keys, place = np.unique(longer[ask], return_inverse=True)
-        totals = yield keys, np.bincount(place, both[ask], len(keys)).astype(np.int64)[None]
-        both[ask] = totals[0][place]
+        keys, first, place = np.unique(longer[ask], return_index=True, return_inverse=True)
+        totals, speaks = yield keys, np.bincount(place, both[ask], len(keys)).astype(np.int64)[None]
+        both[ask] = totals[place]
+        alone = learned[at]
+        alone[ask] = False
+        own = np.r_[ask[first[(speaks > 0) & (totals > 0)]], np.flatnonzero(alone)]  # each run once in the whole corpus
 
         contexts, place = np.unique(run[at - 1], return_inverse=True)
-        own = np.flatnonzero(learned[at])
-        again = own[both[own] > 1]
-        sums = [np.bincount(place[own], 1 / both[own], len(contexts)) * PART, np.bincount(place[own], both[own] == 1, len(contexts)),
-                np.bincount(place[again], np.log(both[again] - 1) - np.log(chance[at[again]]), len(contexts)) * PART]
-        totals = yield contexts, np.rint(sums).astype(np.int64)
-        different, once, gain = totals[0][place] / PART, totals[1][place], totals[2][place] / PART
-        followed = count[at - 1]
-        gain += once * np.log(np.maximum(different, 1) / followed) - (followed - once) * np.log(followed)
-        kept = gain >= min_gain
-        chance[at[kept]] = ((np.maximum(both - 1, 0) + different * chance[at]) / followed)[kept]
+        times, spot = both[own], place[own]
+        gain = np.where(times > 1, times * (np.log(np.maximum(times - 1, 1)) - np.log(chance[at[own]])), 0)
+        sums = [np.bincount(spot, weights, len(contexts)) for weights in (None, times == 1, times, gain * PART)]
+        different, _ = yield contexts, np.rint(sums).astype(np.int64)
+        different = different[place]
+        kept = different > 0
+        chance[at[kept]] = ((np.maximum(both - 1, 0) + different * chance[at]) / count[at - 1])[kept]
         run, count = np.zeros_like(run), np.zeros_like(count)
         run[at], count[at] = longer, both
 
@@ -149,10 +161,11 @@ def language_model_scores(docs: DataFrame, learn: Column, max_context: int = MAX
         pack, "chunk long, docs binary, learn binary, sizes binary, words binary, n_tokens long, n_learned long, codes binary"), "token-chunks")
     total, learned = (n or 0 for n in chunks.agg(F.sum("n_tokens"), F.sum("n_learned")).first())
     exchange = ChunkTotals(chunks, max(1, -(-total // BUCKET_TOKENS)))
-    known = exchange.ask(lambda row: scored_chunk(row, learned, 0, max_context, min_seen, min_gain))
-    work = lambda row: scored_chunk(row, learned, known, max_context, min_seen, min_gain)
-    for _ in range(2 * max_context):
+    known = exchange.ask(lambda row: scored_chunk(row, learned, 0, max_context, min_seen))
+    work = lambda row: scored_chunk(row, learned, known, max_context, min_seen)
+    for _ in range(max_context):
         exchange.ask(work)
+        exchange.ask(work, lambda totals: kept_contexts(totals, min_gain))
     return exchange.finish(work, SCORES_SCHEMA)
 
 

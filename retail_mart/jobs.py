@@ -18,10 +18,10 @@ from retail_mart.operators import sink_append as sink_append_op
 from retail_mart.operators import sink_connector as sink_connector_op
 from retail_mart.operators import sink_overwrite as sink_overwrite_op
 from retail_mart.operators import top1_per_key as top1_per_key_op
-from retail_mart.plans import comparisons, export, forecast, loads, quality, reports, staging
+from retail_mart.plans import comparisons, export, forecast, item_summaries, loads, quality, reports, staging, traffic_shifts
 from retail_mart.plans.audit import new_job_id, step_summary
 from retail_mart.plans.star import Star
-from retail_mart.session import new_run_folder
+from retail_mart.session import new_run_folder, stored
 from retail_mart.sources import read_feed
 
 
@@ -407,6 +407,19 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return _star(spark, folder).dim_date
 
 
+def distinct_items_any_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Different items sold by each state's stores in 7 to 364 days up to each month's end, from stored daily summaries."""
+    s = _star(spark, folder)
+    summaries = stored(item_summaries.daily_summaries(s.sales), "item-summaries")
+    periods = item_summaries.month_ends(spark, config.TRAIN_START, config.TRAIN_END, [7, 28, 91, 364])
+    return item_summaries.distinct_items(summaries, s.dim_stores, periods)
+
+
+def store_traffic_shifts(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of steady customer traffic for each store, and the change from one to the next."""
+    return traffic_shifts.store_traffic_shifts(_star(spark, folder).fact_transactions)
+
+
 # Audited loads (write stage, mart and log tables) ---------------------------
 
 def _warehouse(spark: SparkSession, purpose: str) -> loads.Warehouse:

@@ -47,7 +47,8 @@ class Warehouse:
         self.root = self.root.rstrip("/")
         self.log = ProcessLog(self.spark, self.root, self.clock)
 
-    def _run_table(self, area: str, name: str) -> RunTable:
+    def run_table(self, area: str, name: str) -> RunTable:
+        """A table of the `stage` or `mart` area that loads add to or replace."""
         def finished() -> set[str]:
             return {row.JOB_ID for row in self.loaded_files().select("JOB_ID").distinct().collect()}
 
@@ -55,26 +56,26 @@ class Warehouse:
 
     def stage_path(self, name: str) -> str:
         """The folder that holds a stage table's current content."""
-        return self._run_table("stage", name).path()
+        return self.run_table("stage", name).path()
 
     def read_stage(self, name: str, job_id: str) -> DataFrame:
         """One run's rows of a stage table (only that run's partition is read)."""
-        return self._run_table("stage", name).read_run(job_id)
+        return self.run_table("stage", name).read_run(job_id)
 
     def write_stage(self, df: DataFrame, name: str, job_id: str, mode: str, source: str | None = None) -> int:
         """Add one run's rows to a stage table (`append`) or make them its content (`overwrite`).
 
         `source` names what was loaded, for `has_loaded`.
         """
-        return self._run_table("stage", name).write(df, job_id, mode, source=source, waits=self.waits)
+        return self.run_table("stage", name).write(df, job_id, mode, source=source, waits=self.waits)
 
     def has_loaded(self, name: str, source: str) -> bool:
         """Whether `source` is part of a stage table's content."""
-        return any(run.SOURCE == source for run in self._run_table("stage", name).runs())
+        return any(run.SOURCE == source for run in self.run_table("stage", name).runs())
 
     def read_stage_table(self, name: str) -> DataFrame | None:
         """A stage table's current content without rows of runs that stopped, or None before its first load."""
-        return self._run_table("stage", name).read()
+        return self.run_table("stage", name).read()
 
     def loaded_files(self) -> DataFrame:
         """Every landed file that was loaded, with its feed, its run and its rows in the stage table."""
@@ -90,7 +91,7 @@ class Warehouse:
     @property
     def sales(self) -> SalesFact:
         """The sales fact that all loads write."""
-        return SalesFact(self._run_table("mart", config.FACT_EVENTS))
+        return SalesFact(self.run_table("mart", config.FACT_EVENTS))
 
     def table(self, name: str) -> VersionedTable:
         return VersionedTable(self.spark, self.root, name)

@@ -32,6 +32,11 @@ class SalesFact:
         """All sales with their source file and its time; rows carried on count as last written."""
         return self._rows(only_open=False)
 
+    def added_since(self, seq: int) -> DataFrame:
+        """Rows that runs after the one numbered `seq` wrote."""
+        later = [run.JOB_ID for run in self.table.runs() if run.SEQ > seq]
+        return self.table.read().where(F.col("JOB_ID").isin(later)).select(*FACT_COLUMNS, *SOURCE_COLUMNS)
+
     def _rows(self, only_open: bool) -> DataFrame:
         runs = self.table.runs()
         if not runs:

@@ -21,7 +21,7 @@ from retail_mart.session import new_run_folder
 DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 #: What a chunk wants to know: sorted distinct keys (uint64) and its own sums for them (int64, one row a sum).
 Question = tuple[np.ndarray, np.ndarray]
-#: Makes the answer for some keys from their totals (one row a sum) and, for each entry, whether it is the first of its key.
+#: Makes one row of answers for some keys from their totals (one row a sum).
 Answer = Callable[[np.ndarray], np.ndarray]
 #: A chunk's work: yields questions, is sent the answers in the same layout, and returns its result.
 Work = Generator[Question, np.ndarray, pa.RecordBatch]
@@ -51,8 +51,7 @@ def by_chunk(df: DataFrame, purpose: str) -> DataFrame:
         df.write.bucketBy(buckets, "chunk").option("path", new_run_folder(spark, purpose)).saveAsTable(name)
     finally:
         spark.conf.set(DROP_SHUFFLES, before)
-    table = spark.table(name)
-    table.schema  # resolved now, so the entry can go; the files stay
+    table = spark.table(name)  # knows its files from now on, so the catalog entry can go; the files stay
     spark.sql(f"drop table {name}")
     return table
 

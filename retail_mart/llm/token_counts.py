@@ -12,13 +12,16 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.llm.common import cut, in_chunks, table, text_bytes, texts_of
+from retail_mart.llm.common import in_chunks, table, text_bytes, texts_of
 
 MODEL_FILE = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
 #: Pre-tokens in the broadcast table, and their longest in characters; both bound its size.
 FREQUENT = 50_000
 FREQUENT_CHARACTERS = 32
+#: Texts that the table is chosen from, and the characters looked at in each. Counts don't depend on them.
+SAMPLE_TEXTS = 4_000
+SAMPLE_CHARACTERS = 4_096
 #: Pre-tokens that a task remembers beyond that table.
 CACHE_ENTRIES = 500_000
 CHUNK_BYTES = 16 << 20
@@ -62,21 +65,16 @@ class Lengths(dict):
 
 
 def frequent_pre_tokens(texts: DataFrame, count: int = FREQUENT) -> list[str]:
-    """The pre-tokens most often seen in all texts, as far as tasks can tell from their own most frequent ones."""
+    """The pre-tokens seen more than once in a few texts, the most frequent ones first.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: Counter[str] = Counter()
-        for chunk in in_chunks(batches, CHUNK_BYTES):
-            for text in text_bytes(chunk["text"]):
-                seen.update(pre_tokens(text.decode()))
-            if len(seen) > CACHE_ENTRIES:
-                seen = Counter(dict(seen.most_common(count)))
-        top = [(part, n) for part, n in seen.most_common(count) if n > 1 and len(part) <= FREQUENT_CHARACTERS]
-        yield pa.record_batch({"part": pa.array([p for p, _ in top], pa.string()), "n": pa.array([n for _, n in top], pa.int64())})
-
-    parts = texts.select("text").mapInArrow(run, "part string, n long")
-    top = cut(parts.groupBy("part").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "part").limit(count))
-    return [row.part for row in top.collect()]  # cut first, or every task would send its own list to the driver
+    It looks at the starts of the first SAMPLE_TEXTS texts that Spark finds, so it reads
+    few files and brings a bounded amount to the driver, however large the corpus is.
+    """
+    sample = texts.select(F.substring("text", 1, SAMPLE_CHARACTERS).alias("text")).limit(SAMPLE_TEXTS).toArrow()
+    seen: Counter[str] = Counter()
+    for text in text_bytes(sample["text"].combine_chunks()):
+        seen.update(pre_tokens(text.decode()))
+    return [part for part, n in seen.most_common(count) if n > 1 and len(part) <= FREQUENT_CHARACTERS]
 
 
 def token_counts(docs: DataFrame, tokenizer_folder: str | None = None, limit: int = TOKEN_LIMIT) -> DataFrame:
@@ -84,8 +82,9 @@ def token_counts(docs: DataFrame, tokenizer_folder: str | None = None, limit: in
 
     Rows out: (doc_id, n_bytes, n_tokens, over_limit). A null text counts as empty, which
     has no tokens. Lengths of frequent pre-tokens come from a broadcast table of bounded
-    size; each task encodes others once and remembers them. The table only saves time:
-    counts are exact whatever it holds, and no pre-token of a text is shuffled.
+    size, chosen from a small sample of texts; each task encodes others once and remembers
+    them. The table only saves time: counts are exact whatever it holds, and no pre-token
+    is shuffled.
     """
     with open(os.path.join(tokenizer_folder or os.environ["TOKENIZER_DIR"], MODEL_FILE), "rb") as file:
         model = file.read()

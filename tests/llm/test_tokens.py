@@ -28,6 +28,15 @@ def test_token_counts_match_the_library(documents, texts):
     assert found == {doc: (len(text.encode()), count[doc], count[doc] > 4096) for doc, text in texts.items()}
 
 
+def test_token_counts_need_no_shuffle_and_no_frequent_table(documents, texts, monkeypatch, capsys):
+    expected = {tuple(r) for r in token_counts.token_counts(documents).collect()}
+    monkeypatch.setattr(token_counts, "SAMPLE_TEXTS", 1)
+    counts = token_counts.token_counts(documents)
+    counts.explain()
+    assert "Exchange" not in capsys.readouterr().out
+    assert {tuple(r) for r in counts.collect()} == expected
+
+
 def test_encoding_matches_the_library_and_decodes(documents, texts, ids):
     found = {r.doc_id: (r.n_tokens, r.ids_sha256, r.decoded_sha256) for r in bpe.encoded_documents(documents).collect()}
     digest = lambda data: hashlib.sha256(data).hexdigest()

@@ -197,23 +197,45 @@ class CaptureIndex:
         return (entry[2], int(entry[3]), int(entry[4])) if entry and entry[:2] == (key, page_id) else None
 
 
+def find_records(wanted: DataFrame, index_files: list[tuple]) -> DataFrame:
+    """Look up pages (page_id, url) in the index; rows out: (file, offset, length), without pages that were never captured.
+
+    Pages are looked up in the order of the index, so that a task reads each of its blocks once.
+    """
+
+    def keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield pa.record_batch({"key": pa.array(map(url_key, batch["url"].to_pylist()), pa.string()), "page_id": batch["page_id"]})
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        index = CaptureIndex(index_files)
+        for batch in batches:
+            places = [index.find(*page) for page in zip(batch["key"].to_pylist(), batch["page_id"].to_pylist())]
+            yield pa.RecordBatch.from_pylist([dict(zip(("file", "offset", "length"), place)) for place in places if place], PLACE)
+
+    keyed = wanted.select(F.col("page_id").cast("long").alias("page_id"), "url").mapInArrow(keys, "key string, page_id long")
+    return (keyed.repartitionByRange("key", "page_id").sortWithinPartitions("key", "page_id")
+            .mapInArrow(find, "file string, offset long, length long"))
+
+
 def read_pages(wanted: DataFrame, index_files: list[tuple]) -> DataFrame:
-    """Look up pages (page_id, url) in the index and read their records by range.
+    """Find pages (page_id, url) through the index and read their records by range, in the order of the archives.
 
     Rows out: (page_id, payload_bytes, payload_digest, record_type, refers_to); pages without a capture are left out.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = CaptureIndex(index_files)
+        files = Files()
         for batch in batches:
-            places = [index.find(key, page) for key, page in sorted(zip(map(url_key, batch["url"].to_pylist()), batch["page_id"].to_pylist()))]
-            rows = [read_record(index.files.read(*place)) for place in sorted(filter(None, places))]
+            rows = [read_record(files.read(*place)) for place in zip(*(batch[c].to_pylist() for c in PLACE.names))]
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
-    return wanted.select(F.col("page_id").cast("long").alias("page_id"), "url").mapInArrow(
-        run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long")
+    places = cut(find_records(wanted, index_files))
+    return (places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+            .mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 
+PLACE = pa.schema([("file", pa.string()), ("offset", pa.int64()), ("length", pa.int64())])
 SCHEMA = pa.schema([("page_id", pa.int64()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64())])
 
 

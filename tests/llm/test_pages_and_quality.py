@@ -32,6 +32,18 @@ def test_addresses_sort_by_reversed_host():
     assert warc.url_key("http://sub.example.org:8080") == "org,example,sub:8080)/"
 
 
+def test_sorted_lookups_read_each_index_block_once(spark, tmp_path):
+    folder = warc.shared_uri(str(tmp_path))
+    rows = [(f"org,site{i % 90})/{i}", i, f"file{i % 7}", i * 10, 10) for i in range(3_000)]
+    captures = spark.createDataFrame(rows, "key string, page_id long, file string, offset long, length long")
+    index = warc.CaptureIndex([tuple(r) for r in warc.write_index(captures, folder, block_lines=10).collect()])
+    reads, read = [], index.files.read
+    index.files.read = lambda *place: reads.append(place) or read(*place)
+    assert [index.find(*row[:2]) for row in sorted(rows)] == [row[2:] for row in sorted(rows)]
+    assert len(reads) == len(set(reads)) <= 3_000 / 10 + 2 * len(index.index_files)
+    assert index.find("org,site1)/none", 1) is None
+
+
 def test_no_pages_give_no_records(spark):
     assert warc.archived_pages(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 

@@ -70,14 +70,22 @@ def cut(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def direction(embedding: str) -> Column:
+def usual_length(vectors: DataFrame, embedding: str) -> int:
+    """The number of components that most vectors have; ties go to the larger one, and a table without vectors has 0."""
+    lengths = vectors.where(F.col(embedding).isNotNull()).groupBy(F.size(embedding).alias("length")).count()
+    row = lengths.orderBy(F.desc("count"), F.desc("length")).first()
+    return row["length"] if row else 0
+
+
+def direction(embedding: str, length: int) -> Column:
     """The vector as doubles if a cosine is defined for it, else null.
 
-    It isn't for null and zero vectors and those that hold null or non-finite components.
+    It isn't for null and zero vectors, those that hold null or non-finite components, and
+    those that don't have `length` components.
     """
     value = F.col(embedding).cast("array<double>")
     finite = F.forall(value, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return F.when(finite & F.exists(value, lambda x: x != 0), value)
+    return F.when((F.size(value) == length) & finite & F.exists(value, lambda x: x != 0), value)
 
 
 def unit_rows(column: pa.Array) -> np.ndarray:
@@ -96,3 +104,8 @@ def packed_rows(rows: np.ndarray) -> pa.Array:
 def unpacked_rows(column: pa.ChunkedArray | pa.Array) -> np.ndarray:
     """The matrix that `packed_rows` made."""
     return np.frombuffer(b"".join(column.to_pylist()), np.float64).reshape(len(column), -1)
+
+
+def mixed(ids: np.ndarray) -> np.ndarray:
+    """Numbers without the pattern that ids may have."""
+    return (ids.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(20)).astype(np.int64)

@@ -10,16 +10,17 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from retail_mart.llm.common import cut, direction, packed_rows, table, unit_rows, unpacked_rows
+from retail_mart.llm.common import cut, direction, mixed, packed_rows, table, unit_rows, unpacked_rows, usual_length
 
 NEIGHBOURS = 5
 #: Centroids for each half of a vector; the index has their square as cells.
 CENTROIDS = 64
 #: Vectors that the centroids are fitted on, at most. Every vector is indexed.
 FIT_ROWS = 8192
-#: Share of all vectors in the cells that a query visits. Vectors without any grouping
-#: need over half for a recall of 0.95; clustered ones would do with a few hundredths.
-VISIT_SHARE = 0.6
+#: Share of the true neighbours that lie in the visited cells, measured on some of those vectors.
+RECALL = 0.985
+RECALL_QUERIES = 512
+#: Entries and queries that are compared in one group, at most.
 ENTRY_BLOCK = 16_384
 QUERY_BLOCK = 2_048
 
@@ -65,16 +66,74 @@ def visited_cells(first: np.ndarray, second: np.ndarray, sizes: np.ndarray, want
     return flags.ravel()
 
 
-def best_in_block(queries: pa.Table, entries: pa.Table, count: int) -> pa.Table:
-    """Each query's `count` nearest entries of one block, out of the cells that it visits."""
-    ids, cells, rows = entries["vec_id"].to_numpy(), entries["cell"].to_numpy(), unpacked_rows(entries["unit"])
+def share_to_visit(rows: np.ndarray, sums: np.ndarray, cells: np.ndarray, count: int, recall: float) -> float:
+    """The share of all vectors that queries must visit to meet `recall` of their `count` nearest ones.
+
+    It is measured by brute force on a sample: `rows` with their `cells`, of which the first
+    ones are queries, and `sums`, the queries' summed distances to the centroid pairs. In the
+    whole table neighbours are nearer than in the sample, so they need no larger share.
+    """
+    if len(rows) <= count + 1:
+        return 1.0
+    scores = rows[:len(sums)] @ rows.T
+    np.fill_diagonal(scores, -np.inf)
+    near = np.argpartition(-scores, count, axis=1)[:, :count]
+    order = np.argsort(sums, axis=1, kind="stable")
+    visited = np.cumsum(np.bincount(cells, minlength=sums.shape[1])[order], axis=1)
+    place = np.argsort(order, axis=1)
+    needed = np.take_along_axis(visited, np.take_along_axis(place, cells[near], axis=1), axis=1)
+    return float(np.quantile(needed, recall, method="higher")) / len(rows)
+
+
+class CellBlocks:
+    """Runs of neighbouring cells that hold about ENTRY_BLOCK entries; a larger cell has several blocks of its own."""
+
+    def __init__(self, sizes: np.ndarray, block_rows: int) -> None:
+        self.first, self.parts = np.zeros(len(sizes), np.int64), np.maximum(1, -(-sizes // block_rows))
+        low, high, held = [], [], block_rows
+        for cell in np.flatnonzero(sizes):
+            if held + sizes[cell] > block_rows:
+                self.first[cell] = len(low)
+                low += [cell] * self.parts[cell]
+                high += [cell] * self.parts[cell]
+                held = sizes[cell]
+            else:
+                self.first[cell] = len(low) - 1
+                high[-1] = cell
+                held += sizes[cell]
+        self.low, self.high, self.filled = np.array(low, np.int64), np.array(high, np.int64), sizes > 0
+
+    def of_entries(self, cells: np.ndarray, ids: np.ndarray) -> np.ndarray:
+        """The block of each entry."""
+        return self.first[cells] + mixed(ids) % self.parts[cells]
+
+    def of_queries(self, visited: np.ndarray) -> np.ndarray:
+        """Flags of the blocks that hold entries of the cells that each query visits."""
+        before = np.pad(np.cumsum(visited & self.filled, axis=1), ((0, 0), (1, 0)))
+        return before[:, self.high + 1] > before[:, self.low]
+
+
+def cell_flags(column: pa.ChunkedArray | pa.Array, cells: int) -> np.ndarray:
+    """The visited cells of each query, from their packed bits."""
+    packed = np.frombuffer(b"".join(column.to_pylist()), np.uint8).reshape(len(column), -1)
+    return np.unpackbits(packed, axis=1, count=cells).astype(bool)
+
+
+def best_in_block(queries: pa.Table, entries: pa.Table, cells: int, count: int) -> pa.Table:
+    """Each query's `count` nearest entries of one block; only cells that a query visits are compared with it."""
+    entries = entries.sort_by("cell")
+    ids, rows = entries["vec_id"].to_numpy(), unpacked_rows(entries["unit"]) if len(entries) else np.zeros((0, 1))
+    present, starts = np.unique(entries["cell"].to_numpy(), return_index=True)
+    ends = np.append(starts[1:], len(ids))
     out: list[tuple[np.ndarray, ...]] = []
-    for start in range(0, len(queries), 256):
+    for start in range(0, len(queries) if len(ids) else 0, 256):
         part = queries.slice(start, 256)
-        own, vectors = part["query_id"].to_numpy(), unpacked_rows(part["unit"])
-        visited = np.unpackbits(np.frombuffer(b"".join(part["visited"].to_pylist()), np.uint8).reshape(len(part), -1), axis=1)
-        scores = vectors @ rows.T
-        scores[(visited[:, cells] == 0) | (own[:, None] == ids[None, :])] = -np.inf
+        own, vectors, visited = part["query_id"].to_numpy(), unpacked_rows(part["unit"]), cell_flags(part["visited"], cells)
+        scores = np.full((len(part), len(ids)), -np.inf)
+        for cell, low, high in zip(present, starts, ends):
+            visitors = np.flatnonzero(visited[:, cell])
+            scores[visitors, low:high] = vectors[visitors] @ rows[low:high].T
+        scores[own[:, None] == ids[None, :]] = -np.inf
         for q, row in enumerate(scores):
             least = np.partition(row, -count)[-count] if len(row) > count else -np.inf
             near = np.flatnonzero((row >= least - 1e-12) & (row > -np.inf))
@@ -86,17 +145,22 @@ def best_in_block(queries: pa.Table, entries: pa.Table, count: int) -> pa.Table:
 
 
 def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHBOURS, centroids: int = CENTROIDS,
-                       visit_share: float = VISIT_SHARE) -> DataFrame:
+                       visit_share: float | None = None) -> DataFrame:
     """The `count` vectors with the largest cosine to each query vector, as far as the index finds them.
 
     Rows out: (query_id, rank from 1, vec_id, score), ties to the smaller vec_id. Null and
-    zero vectors and those with null or non-finite components take no part, neither does a
-    query in its own answer. Each half of a vector is quantised on its own; a query visits
-    pairs of centroids by summed distance and is compared exactly with what lies there.
-    Of identical vectors only the count + 1 smallest ids can be in an answer, so the
-    index leaves the others out. Queries and entries meet in blocks of bounded size.
+    zero vectors, those with null or non-finite components and those that are longer or
+    shorter than most take no part, neither does a query in its own answer. Each half of a
+    vector is quantised on its own; a query visits pairs of centroids by summed distance,
+    until they hold `visit_share` of all vectors, and is compared exactly with what lies
+    there. Without a given share, it is the one that a sample needs for RECALL: over half
+    for vectors without any grouping, little for clustered ones. Of identical vectors only
+    the count + 1 smallest ids can be in an answer, so the index leaves the others out.
+    Queries go to the blocks of the cells that they visit, and a block is copied only if
+    more than QUERY_BLOCK queries come to it.
     """
-    valid = cut(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), direction("embedding").alias("embedding"))
+    embedding = direction("embedding", usual_length(vectors, "embedding"))
+    valid = cut(vectors.select(F.col("vec_id").cast("long").alias("vec_id"), embedding.alias("embedding"))
                 .where("vec_id is not null and embedding is not null"))
     same = Window.partitionBy("embedding").orderBy("vec_id")
     entries = valid.withColumn("copy", F.dense_rank().over(same)).where(F.col("copy") <= count + 1).drop("copy").distinct()
@@ -105,6 +169,7 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
     if not sample.num_rows:
         return vectors.sparkSession.createDataFrame([], schema)
     rows = unit_rows(sample["embedding"].combine_chunks())
+    rows = rows[np.sort(np.unique(rows, axis=0, return_index=True)[1])]  # the index has few copies of a vector, however often it is given
     half = rows.shape[1] // 2
     books = fit_centroids(rows[:, :half], centroids), fit_centroids(rows[:, half:], centroids)
     shape = len(books[0]), len(books[1])
@@ -112,6 +177,12 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
     def halves(units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         return nearest_centroids(units[:, :half], books[0]), nearest_centroids(units[:, half:], books[1])
 
+    if visit_share is None:
+        first, second = halves(rows)
+        sums = first[:RECALL_QUERIES, :, None] + second[:RECALL_QUERIES, None, :]
+        cells = first.argmin(axis=1) * shape[1] + second.argmin(axis=1)
+        visit_share = share_to_visit(rows, sums.reshape(len(sums), -1), cells, count, RECALL)
+
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units = unit_rows(batch["embedding"])
@@ -133,16 +204,40 @@ def nearest_neighbours(vectors: DataFrame, is_query: Column, count: int = NEIGHB
             yield pa.record_batch({"query_id": batch["vec_id"], "unit": packed_rows(units), "visited": pa.array(visited, pa.binary())})
 
     queries = cut(valid.where(is_query).distinct().mapInArrow(route, "query_id long, unit binary, visited binary"))
-    entry_blocks, query_blocks = -(-total // ENTRY_BLOCK), max(1, -(-queries.count() // QUERY_BLOCK))
+    blocks = CellBlocks(sizes, ENTRY_BLOCK)
 
-    def dealt(df: DataFrame, key: str, own: str, blocks: int, other: str, others: int) -> DataFrame:
-        """Rows with a block of their own, once for each block of the other side."""
-        return (df.withColumn(own, F.pmod(F.xxhash64(key), F.lit(blocks)))
-                .withColumn(other, F.explode(F.sequence(F.lit(0).cast("long"), F.lit(others - 1).cast("long")))))
+    def count_visits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        visits = np.zeros(len(blocks.low), np.int64)
+        for batch in batches:
+            visits += blocks.of_queries(cell_flags(batch["visited"], len(sizes))).sum(axis=0)
+        yield pa.record_batch({"block": np.flatnonzero(visits), "visits": visits[visits > 0]})
 
-    left = dealt(queries, "query_id", "qb", query_blocks, "eb", entry_blocks).groupBy("qb", "eb")
-    right = dealt(index, "vec_id", "eb", entry_blocks, "qb", query_blocks).groupBy("qb", "eb")
-    found = left.cogroup(right).applyInArrow(lambda q, e: best_in_block(q, e, count), "query_id long, vec_id long, score double")
+    parts = np.zeros(len(blocks.low), np.int64)  # groups of queries that come to each block
+    for block, visits in queries.select("visited").mapInArrow(count_visits, "block long, visits long").groupBy("block").agg(F.sum("visits")).collect():
+        parts[block] = -(-visits // QUERY_BLOCK)
+
+    def send_queries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, 256):
+                some = batch.slice(start, 256)
+                row, block = np.nonzero(blocks.of_queries(cell_flags(some["visited"], len(sizes))))
+                for at in range(0, len(row), 4096):
+                    here, to = row[at:at + 4096], block[at:at + 4096]
+                    sent = some.take(pa.array(here))
+                    part = mixed(sent["query_id"].to_numpy()) % parts[to]
+                    yield pa.record_batch([*sent.columns, pa.array(to), pa.array(part)], [*sent.schema.names, "block", "part"])
+
+    def send_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            block = blocks.of_entries(batch["cell"].to_numpy(), batch["vec_id"].to_numpy())
+            for part in range(parts[block].max(initial=0)):
+                rows = np.flatnonzero(parts[block] > part)
+                sent = batch.take(pa.array(rows))
+                yield pa.record_batch([*sent.columns, pa.array(block[rows]), pa.array(np.full(len(rows), part))], [*sent.schema.names, "block", "part"])
+
+    left = queries.mapInArrow(send_queries, "query_id long, unit binary, visited binary, block long, part long").groupBy("block", "part")
+    right = index.mapInArrow(send_entries, "vec_id long, cell int, unit binary, block long, part long").groupBy("block", "part")
+    found = left.cogroup(right).applyInArrow(lambda q, e: best_in_block(q, e, len(sizes), count), "query_id long, vec_id long, score double")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= count)
             .select("query_id", "rank", "vec_id", "score"))

@@ -65,6 +65,15 @@ def test_vectors(spark):
     assert groups == [(1, 2, 1, True), (1, 2, 1, True), (2, 2, 1, False), (3, 0, 3, True)]
 
 
+def test_vectors_of_another_length_have_no_neighbours(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (3, [1.0]), (4, [1.0, 0.0, 0.0]), (5, [1.0, 0.0, 0.0])] + [(i, [0.0, 1.0]) for i in (6, 7)]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    near = neighbours.nearest_neighbours(vectors, F.lit(True), count=1).orderBy("query_id").collect()
+    assert [(r.query_id, r.vec_id) for r in near] == [(1, 2), (2, 1), (6, 7), (7, 6)]
+    groups = sorted(map(tuple, vector_groups.near_vector_groups(vectors).collect()))
+    assert groups == [(1, 1, 1, True), (2, 1, 1, False), (3, 0, 3, True), (4, 0, 4, True), (5, 0, 5, True), (6, 1, 6, True), (7, 1, 6, False)]
+
+
 def test_pages(spark):
     rows = [(1, "http://a.example/", "x"), (1, "http://a.example/", "x"), (2, None, "x"), (None, "http://a.example/", "x"), (None, None, None)]
     found = warc.archived_pages(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()

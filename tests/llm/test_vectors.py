@@ -34,10 +34,10 @@ def cosines(rows) -> tuple[np.ndarray, np.ndarray]:
     return ids, units @ units.T
 
 
-@pytest.mark.parametrize("cell_rows", [20, 8192])
-def test_groups_match_brute_force(vectors, cosines, rows, cell_rows):
+@pytest.mark.parametrize(("cell_rows", "pivots"), [(20, None), (8192, None), (20, 30), (8192, 7)])
+def test_groups_match_brute_force(vectors, cosines, rows, cell_rows, pivots):
     ids, cosine = cosines
-    found = {r.vec_id: r for r in vector_groups.near_vector_groups(vectors, 0.95, cell_rows).collect()}
+    found = {r.vec_id: r for r in vector_groups.near_vector_groups(vectors, 0.95, cell_rows, pivots).collect()}
     near = cosine >= 0.95
     group = ids.copy()
     while (new := np.where(near, group[None, :], len(rows)).min(axis=1)).tolist() != group.tolist():
@@ -48,7 +48,19 @@ def test_groups_match_brute_force(vectors, cosines, rows, cell_rows):
     assert len(found) == len(rows)
 
 
-def test_neighbours_are_exact_where_they_are_found(vectors, cosines):
+def test_clusters_get_pivots_of_their_own_and_other_vectors_few():
+    rng = np.random.default_rng(4)
+    units = lambda rows: rows / np.linalg.norm(rows, axis=1, keepdims=True)
+    loose = units(rng.normal(size=(2000, 32)))
+    tight = units(np.repeat(loose[:50], 40, axis=0) + 0.02 * rng.normal(size=(2000, 32)))
+    paying = lambda rows: vector_groups.pivots_that_pay(rows, vector_groups.spread_pivots(rows, 64), 50_000, 0.32, 8192)
+    assert paying(loose) < paying(tight)
+
+
+@pytest.mark.parametrize("block", [16, 16_384])
+def test_neighbours_are_exact_where_they_are_found(vectors, cosines, block, monkeypatch):
+    monkeypatch.setattr(neighbours, "ENTRY_BLOCK", block)
+    monkeypatch.setattr(neighbours, "QUERY_BLOCK", block)
     ids, cosine = cosines
     answers: dict[int, list] = {}
     for r in neighbours.nearest_neighbours(vectors, F.col("vec_id") % 10 == 0).orderBy("query_id", "rank").collect():

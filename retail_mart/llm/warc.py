@@ -24,6 +24,8 @@ from retail_mart.session import new_run_folder
 REVISIT_BYTES = 0
 #: Captures in one compressed block of the index.
 BLOCK_LINES = 512
+#: Records that one task reads back, about.
+TASK_RECORDS = 5_000
 CAPTURE_DATE = "1970-01-01T00:00:00Z"
 OPEN_FILES = 64
 END = b"\r\n\r\n"
@@ -231,7 +233,8 @@ def read_pages(wanted: DataFrame, index_files: list[tuple]) -> DataFrame:
             yield pa.RecordBatch.from_pylist(rows, SCHEMA)
 
     places = cut(find_records(wanted, index_files))
-    return (places.repartitionByRange("file", "offset").sortWithinPartitions("file", "offset")
+    tasks = max(1, -(-places.count() // TASK_RECORDS))  # places are small, but their records are not
+    return (places.repartitionByRange(tasks, "file", "offset").sortWithinPartitions("file", "offset")
             .mapInArrow(run, "page_id long, payload_bytes long, payload_digest string, record_type string, refers_to long"))
 
 

@@ -23,7 +23,11 @@ ANCHOR_BYTES = 24
 CHUNK_BYTES = 4 << 20
 #: Text for each bucket of suffixes, which one task sorts.
 BUCKET_BYTES = 8 << 20
+#: Different text around one anchor, above which its suffixes are spread over all buckets.
+CROWDED_BYTES = 512 << 10
 BLOCK = 1 << 20
+#: Where eight-byte words start that together cover a string of MIN_BYTES.
+WORD_STARTS = [*range(0, MIN_BYTES - 8, 8), MIN_BYTES - 8]
 MIX = [np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)]
 
 
@@ -44,6 +48,12 @@ def mixed(parts: list[np.ndarray]) -> np.ndarray:
     return value
 
 
+def places(starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """As many places as `counts` says from each start on."""
+    ends = np.cumsum(counts)
+    return np.repeat(starts - ends + counts, counts) + np.arange(ends[-1] if len(ends) else 0)
+
+
 def anchor_values(data: bytes) -> np.ndarray:
     """For each string of MIN_BYTES, the least hash of the ANCHOR_BYTES-long strings in it.
 
@@ -91,26 +101,43 @@ class Chunk:
         key = (self.value % np.uint64(buckets)) << np.uint64(32) | (self.value // np.uint64(buckets)) & np.uint64(0xFFFFFFFF)
         return np.unique(key, return_inverse=True)
 
-    def shared(self, buckets: int, replies: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray]:
-        """Runs whose anchor also lies in another document, here or elsewhere, and their buckets."""
+    def text_around(self, own: np.ndarray, anchors: int) -> np.ndarray:
+        """How many bytes of different runs share each anchor; runs of one length with the same ends count as equal."""
+        length = self.count + MIN_BYTES - 1
+        words = words_at(self.data)
+        ends = [own.astype(np.uint64), length.astype(np.uint64), words[self.start], words[self.start + length - 8]]
+        _, first = np.unique(mixed(ends), return_index=True)
+        return np.bincount(own[first], length[first], anchors)
+
+    def shared(self, buckets: int, replies: dict[int, bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Runs whose anchor also lies in another document, here or elsewhere, in the order of their buckets.
+
+        Returns the first suffix, number of suffixes, document and bucket of each. Around a
+        crowded anchor every suffix is a run of its own, and all its bytes choose its bucket:
+        only equal strings must meet, not all that hold a common phrase.
+        """
         anchors, own = self.anchors(buckets)
-        flags = unpacked(anchors >> np.uint64(32), replies)
+        elsewhere, crowded = unpacked(np.repeat(anchors >> np.uint64(32), 2), replies).reshape(-1, 2).T.copy()
         first = np.full(len(anchors), -1)
         first[own[::-1]] = self.doc[::-1]
-        flags[own[self.doc != first[own]]] = True
-        runs = np.flatnonzero(flags[own])
-        bucket = (anchors >> np.uint64(32)).astype(np.int64)[own[runs]]
+        elsewhere[own[self.doc != first[own]]] = True
+        whole = np.flatnonzero(elsewhere[own] & ~crowded[own])
+        split = np.flatnonzero(elsewhere[own] & crowded[own])
+        alone = places(self.start[split], self.count[split])
+        words = words_at(self.data)
+        bucket = np.r_[anchors[own[whole]] >> np.uint64(32), mixed([words[alone + k] for k in WORD_STARTS]) % np.uint64(buckets)].astype(np.int64)
         order = np.argsort(bucket, kind="stable")
-        return runs[order], bucket[order]
+        return (np.r_[self.start[whole], alone][order], np.r_[self.count[whole], np.ones(len(alone), np.int64)][order],
+                np.r_[self.doc[whole], np.repeat(self.doc[split], self.count[split])][order], bucket[order])
 
-    def pieces(self, runs: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
+    def pieces(self, start: np.ndarray, count: np.ndarray, doc: np.ndarray) -> tuple[list[bytes], np.ndarray, np.ndarray]:
         """The distinct texts of these runs, each run's place among them, and the smallest doc_id with each."""
         known: dict[bytes, int] = {}
         data = self.data
         place = np.fromiter((known.setdefault(data[a:b], len(known)) for a, b in zip(
-            self.start[runs].tolist(), (self.start[runs] + self.count[runs] + MIN_BYTES - 1).tolist())), np.int64, len(runs))
+            start.tolist(), (start + count + MIN_BYTES - 1).tolist())), np.int64, len(start))
         least = np.full(len(known), np.iinfo(np.int64).max)
-        np.minimum.at(least, place, self.docs[self.doc[runs]])
+        np.minimum.at(least, place, self.docs[doc])
         return list(known), place, least
 
 
@@ -121,16 +148,17 @@ def unpacked(buckets: np.ndarray, replies: dict[int, bytes]) -> np.ndarray:
     return np.concatenate(flags).astype(bool) if flags else np.array([], bool)
 
 
-def repeated_anchors(rows: pa.Table) -> pa.Table:
-    """For one bucket: which anchors of each chunk other chunks have too, as packed flags."""
+def repeated_anchors(rows: pa.Table, crowded_bytes: int) -> pa.Table:
+    """For one bucket: which anchors of each chunk other chunks have too, and which are crowded, as packed pairs of flags."""
     values = [np.frombuffer(v, np.uint32) for v in rows["values"].to_pylist()]
+    around = np.concatenate([np.frombuffer(zstandard.decompress(x), np.uint32) for x in rows["around"].to_pylist()])
     joined = np.concatenate(values)
     order = np.argsort(joined, kind="stable")
-    same = joined[order][1:] == joined[order][:-1]
-    twice = np.zeros(len(joined), bool)
-    twice[order[1:][same]] = twice[order[:-1][same]] = True
+    group = np.cumsum(np.r_[True, joined[order][1:] != joined[order][:-1]]) - 1
+    found = np.empty((len(joined), 2), bool)
+    found[order] = np.column_stack([np.bincount(group) > 1, np.bincount(group, around[order]) > crowded_bytes])[group]
     ends = np.cumsum(list(map(len, values))).tolist()
-    flags = [np.packbits(twice[a:b]).tobytes() for a, b in zip([0, *ends], ends)]
+    flags = [np.packbits(found[a:b]).tobytes() for a, b in zip([0, *ends], ends)]
     return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "step": pa.array([0] * len(flags), pa.int32()), "flags": pa.array(flags, pa.binary())})
 
 
@@ -149,10 +177,10 @@ def previous_factors(rows: pa.Table) -> pa.Table:
     data = b"".join(zstandard.decompress(x) for x in rows["data"].to_pylist())
     count = size - MIN_BYTES + 1
     total = np.cumsum(count)
-    at = np.repeat(np.cumsum(size) - size - total + count, count) + np.arange(total[-1])
+    at = places(np.cumsum(size) - size, count)
     words = words_at(data)
     owner = np.repeat(doc, count)
-    letters = [words[at + k].byteswap() for k in [*range(0, MIN_BYTES - 8, 8), MIN_BYTES - 8]]
+    letters = [words[at + k].byteswap() for k in WORD_STARTS]
     order = np.lexsort([owner, *reversed(letters)])
     first = np.r_[True, np.logical_or.reduce([part[order[1:]] != part[order[:-1]] for part in letters])]
     before = owner[order][np.flatnonzero(first)][np.cumsum(first) - 1]
@@ -166,18 +194,15 @@ def previous_factors(rows: pa.Table) -> pa.Table:
 def covered_bytes(chunk: Chunk, buckets: int, replies: dict[int, bytes], factors: dict[int, bytes]) -> np.ndarray:
     """Which bytes of a chunk lie in a string that a smaller document also has."""
     hit = np.zeros(len(chunk.data) + 1, bool)
-    runs, bucket = chunk.shared(buckets, replies)
-    if len(runs):
-        pieces, place, least = chunk.pieces(runs)
-        count = np.zeros(len(pieces), np.int64)
-        count[place] = chunk.count[runs]
-        home = np.zeros(len(pieces), np.int64)
-        home[place] = bucket
-        flags = unpacked(np.repeat(home, count), factors)
-        flags, taken = ragged(flags, count, place)
-        flags |= np.repeat(chunk.docs[chunk.doc[runs]] > least[place], taken)
-        at = np.repeat(chunk.start[runs] - np.cumsum(taken) + taken, taken) + np.arange(len(flags))
-        hit[at[flags]] = True
+    start, count, doc, bucket = chunk.shared(buckets, replies)
+    if len(start):
+        pieces, place, least = chunk.pieces(start, count, doc)
+        size, home = np.zeros((2, len(pieces)), np.int64)
+        size[place], home[place] = count, bucket
+        flags = unpacked(np.repeat(home, size), factors)
+        flags, taken = ragged(flags, size, place)
+        flags |= np.repeat(chunk.docs[doc] > least[place], taken)
+        hit[places(start, taken)[flags]] = True
     last = np.maximum.accumulate(np.where(hit, np.arange(len(hit)), -MIN_BYTES))
     return (np.arange(len(hit)) - last < MIN_BYTES)[:-1]
 
@@ -199,7 +224,8 @@ def without_repeated_strings(docs: DataFrame, keep_characters: bool = False) ->
     meet in the same bucket. First, chunks of text learn which of their anchors occur
     elsewhere; only the text around those goes to buckets, each distinct piece of a chunk
     once, and comes back as flags. A passage shared by very many documents therefore costs
-    one piece a chunk. The chunks are written bucketed, so they are never shuffled.
+    one piece a chunk, and text around a common phrase that is too short to go is spread over
+    all buckets. The chunks are written bucketed, so they are never shuffled.
     """
     spark = docs.sparkSession
     tables = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
@@ -218,25 +244,31 @@ def without_repeated_strings(docs: DataFrame, keep_characters: bool = False) ->
     packed.write.bucketBy(tables, "chunk").option("path", new_run_folder(spark, "text-chunks")).saveAsTable(name)
     chunks = spark.table(name)
     buckets = max(1, -(-(chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES))
+    crowded = CROWDED_BYTES
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
-            found, _ = Chunk(row).anchors(buckets)
+            chunk = Chunk(row)
+            found, own = chunk.anchors(buckets)
+            around = chunk.text_around(own, len(found)).astype(np.uint32)
             names, starts = np.unique(found >> np.uint64(32), return_index=True)
-            ends = [*starts[1:].tolist(), len(found)]
-            values = [found[a:b].astype(np.uint32).tobytes() for a, b in zip(starts.tolist(), ends)]
-            yield pa.record_batch({"bucket": pa.array(names.astype(np.int64)), "chunk": pa.array([row["chunk"]] * len(names), pa.int64()), "values": pa.array(values, pa.binary())})
+            spans = list(zip(starts.tolist(), [*starts[1:].tolist(), len(found)]))
+            yield pa.record_batch({
+                "bucket": pa.array(names.astype(np.int64)), "chunk": pa.array([row["chunk"]] * len(names), pa.int64()),
+                "values": pa.array([found[a:b].astype(np.uint32).tobytes() for a, b in spans], pa.binary()),
+                "around": pa.array([zstandard.compress(around[a:b].tobytes(), 1) for a, b in spans], pa.binary())})
 
     schema = "chunk long, bucket long, step int, flags binary"
-    replies = cut(chunks.mapInArrow(anchors, "bucket long, chunk long, values binary").groupBy("bucket").applyInArrow(repeated_anchors, schema))
+    replies = cut(chunks.mapInArrow(anchors, "bucket long, chunk long, values binary, around binary")
+                  .groupBy("bucket").applyInArrow(lambda rows: repeated_anchors(rows, crowded), schema))
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             chunk = Chunk(row)
-            runs, bucket = chunk.shared(buckets, flags_of(row, 0))
-            if not len(runs):
+            start, count, doc, bucket = chunk.shared(buckets, flags_of(row, 0))
+            if not len(start):
                 continue
-            texts, place, least = chunk.pieces(runs)
+            texts, place, least = chunk.pieces(start, count, doc)
             home = np.zeros(len(texts), np.int64)
             home[place] = bucket
             names, starts = np.unique(home, return_index=True)

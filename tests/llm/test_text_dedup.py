@@ -42,10 +42,11 @@ def test_blank_lines_do_not_end_a_repeated_run(spark):
     assert (found[1].text, found[3].text) == (rows[0][1], rows[2][1])
 
 
-@pytest.mark.parametrize("chunk_bytes", [substrings.CHUNK_BYTES, 3000])
-def test_repeated_strings_match_brute_force(documents, texts, monkeypatch, chunk_bytes):
+@pytest.mark.parametrize("chunk_bytes, crowded_bytes", [(substrings.CHUNK_BYTES, substrings.CROWDED_BYTES), (3000, substrings.CROWDED_BYTES), (3000, 200)])
+def test_repeated_strings_match_brute_force(documents, texts, monkeypatch, chunk_bytes, crowded_bytes):
     monkeypatch.setattr(substrings, "BUCKET_BYTES", 20_000)
     monkeypatch.setattr(substrings, "CHUNK_BYTES", chunk_bytes)
+    monkeypatch.setattr(substrings, "CROWDED_BYTES", crowded_bytes)
     found = {r.doc_id: r for r in substrings.without_repeated_strings(documents).collect()}
     seen: set[bytes] = set()
     for doc in sorted(texts):

@@ -162,30 +162,50 @@ def repeated_anchors(rows: pa.Table, crowded_bytes: int) -> pa.Table:
     return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "step": pa.array([0] * len(flags), pa.int32()), "flags": pa.array(flags, pa.binary())})
 
 
+def agreeing_suffixes(words: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sort the suffixes that start at these places by their bytes, as far as MIN_BYTES.
+
+    Returns those that agree so far with another one, in order, and where each set of them
+    starts. Each pass sorts by the rank so far and the next few bytes, in one number, and only
+    suffixes that still agree with a neighbour go on to the next.
+    """
+    left, key, done = np.arange(len(at)), words[at].byteswap(), 8
+    while True:
+        order = np.argsort(key)
+        left, key = left[order], key[order]
+        first = np.r_[True, key[1:] != key[:-1]]
+        agree = ~(first & np.r_[first[1:], True])
+        left, first = left[agree], first[agree]
+        if done == MIN_BYTES or not len(left):
+            return left, np.flatnonzero(first)
+        rank = np.cumsum(first).astype(np.uint64)
+        size = (64 - int(rank[-1]).bit_length()) // 8
+        done = min(MIN_BYTES, done + size)
+        following = words[at[left] + done - 8].byteswap() & np.uint64((1 << 8 * size) - 1)
+        key = rank << np.uint64(8 * size) | following
+
+
 def previous_factors(rows: pa.Table) -> pa.Table:
     """For one bucket: which suffixes match MIN_BYTES bytes of a smaller document, as packed flags.
 
-    Suffixes are sorted by their bytes, as far as MIN_BYTES, and those that agree so far by
-    document. A match with an earlier document is longest at the previous or the next suffix
-    that has a smaller document. As ties go by document, only the previous one can lie among the
-    suffixes that agree, and it does unless the suffix belongs to the first document there. So
-    the longest previous factor reaches MIN_BYTES exactly for the suffixes of later documents.
+    Suffixes are sorted by their bytes, as far as MIN_BYTES; those that agree so far count as
+    sorted by document. A match with an earlier document is longest at the previous or the next
+    suffix that has a smaller document. As ties go by document, only the previous one can lie
+    among the suffixes that agree, and it does unless the suffix belongs to the first document
+    there. So the longest previous factor reaches MIN_BYTES exactly for the suffixes of later
+    documents, and the smallest document of each set of agreeing suffixes tells them.
     """
     sizes = [np.frombuffer(x, np.int64) for x in rows["sizes"].to_pylist()]
     size = np.concatenate(sizes)
-    doc = np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int64)
     data = b"".join(zstandard.decompress(x) for x in rows["data"].to_pylist())
     count = size - MIN_BYTES + 1
     total = np.cumsum(count)
-    at = places(np.cumsum(size) - size, count)
-    words = words_at(data)
-    owner = np.repeat(doc, count)
-    letters = [words[at + k].byteswap() for k in WORD_STARTS]
-    order = np.lexsort([owner, *reversed(letters)])
-    first = np.r_[True, np.logical_or.reduce([part[order[1:]] != part[order[:-1]] for part in letters])]
-    before = owner[order][np.flatnonzero(first)][np.cumsum(first) - 1]
+    owner = np.repeat(np.frombuffer(b"".join(rows["docs"].to_pylist()), np.int64), count)
+    suffixes, starts = agreeing_suffixes(words_at(data), places(np.cumsum(size) - size, count))
     repeated = np.zeros(len(owner), bool)
-    repeated[order] = owner[order] > before
+    if len(suffixes):
+        owners = owner[suffixes]
+        repeated[suffixes] = owners > np.repeat(np.minimum.reduceat(owners, starts), np.diff(np.r_[starts, len(owners)]))
     ends = total[np.cumsum(list(map(len, sizes))) - 1].tolist()
     flags = [np.packbits(repeated[a:b]).tobytes() for a, b in zip([0, *ends], ends)]
     return pa.table({"chunk": rows["chunk"], "bucket": rows["bucket"], "step": pa.array([1] * len(flags), pa.int32()), "flags": pa.array(flags, pa.binary())})

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from retail_mart.llm.bpe import ragged
+from retail_mart.llm.chunk_totals import by_chunk
 from retail_mart.llm.common import cut, in_chunks, table, text_bytes, texts_of
-from retail_mart.session import new_run_folder
 
 #: Length of the strings that are looked for, in bytes.
 MIN_BYTES = 50
@@ -247,8 +246,6 @@ def without_repeated_strings(docs: DataFrame, keep_characters: bool = False) ->
     one piece a chunk, and text around a common phrase that is too short to go is spread over
     all buckets. The chunks are written bucketed, so they are never shuffled.
     """
-    spark = docs.sparkSession
-    tables = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         name = TaskContext.get().partitionId() << 32
@@ -259,10 +256,7 @@ def without_repeated_strings(docs: DataFrame, keep_characters: bool = False) ->
                 "sizes": [np.array(list(map(len, texts)), np.int64).tobytes()], "data": [zstandard.compress(b"".join(texts), 1)]})
             name += 1
 
-    packed = texts_of(docs).mapInArrow(pack, "chunk long, docs binary, size long, sizes binary, data binary")
-    name = f"text_chunks_{uuid.uuid4().hex}"
-    packed.write.bucketBy(tables, "chunk").option("path", new_run_folder(spark, "text-chunks")).saveAsTable(name)
-    chunks = spark.table(name)
+    chunks = by_chunk(texts_of(docs).mapInArrow(pack, "chunk long, docs binary, size long, sizes binary, data binary"), "text-chunks")
     buckets = max(1, -(-(chunks.agg(F.sum("size")).first()[0] or 0) // BUCKET_BYTES))
     crowded = CROWDED_BYTES
 

@@ -45,3 +45,21 @@ def test_cold_pairs_and_coverage_and_heavy_items(spark):
     heavy = {tuple(r) for r in reports.heavy_hitter_items(sales, 0.02).collect()}
     assert heavy == {(10, 98, 0.98), (11, 2, 0.02)}
     assert reports.heavy_hitter_items(sales.limit(0)).count() == 0
+
+
+def test_late_rows_by_delay(spark):
+    days = ["2024-01-02", "2024-01-01", "2024-01-01", "2023-12-10", "2023-12-09", "2023-10-11", "2023-10-10", "soon"]  # 7, 8, 8, 30, 31, 90 and 91 days late
+    rows = [(str(i), day, "1", "7", "2.0", None, "a", 9) for i, day in enumerate(days)] + [("9", "2023-01-01", "x", "7", "2.0", None, "a", 9)]
+    found = {tuple(r) for r in quality.late_train_rows(_train(spark, rows)).collect()}
+    assert found == {(1, "8-30", 3, 30), (1, "31-90", 2, 90), (1, "91+", 1, 91)}
+
+
+def test_manifest_and_promotion_flags(spark):
+    rows = [("1", "2024-01-01", "1", "7", "2.0", " TRUE ", "a", 3), ("1", "2024-01-01", "1", "7", "2.0", "0", "a", 3), ("1x", "2024-01-02", "1", "7", "2.0", "", "a", 4),
+            ("2", "soon", "1", "7", "2.0", "True", "a", 3), ("3", "2024-01-31", "1", "7", "2.0", None, "b", 5), ("4", "2024-01-30", "1", "7", "2.0", "maybe", "b", 5)]
+    files = {r.FILE_NAME: (r.FILE_TIME.day, r.ROWS, r.MIN_DATE.day, r.MAX_DATE.day, r.DISTINCT_IDS) for r in quality.train_file_manifest(_train(spark, rows)).collect()}
+    assert files == {"a": (4, 4, 1, 2, 3), "b": (5, 2, 30, 31, 2)}
+    bad = {r.FILE_NAME: r.BAD_ROWS for r in quality.train_file_manifest(_train(spark, rows)).collect()}
+    assert bad == {"a": 2, "b": 1}  # an id and a date in one file, a flag in the other
+    flags = [tuple(r) for r in quality.promo_flag_coverage_by_month(_train(spark, rows)).collect()]
+    assert flags == [(dt.date(2024, 1, 1), 5, 2, 1, 1, 0.4)]

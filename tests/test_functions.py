@@ -118,3 +118,9 @@ def test_command_line_lists_and_runs_a_job(spark, data_dir, scratch_dir):
     out = f"{scratch_dir}/family_counts"
     assert main(["family_item_counts", f"{data_dir}/sf0.001", "--output", out]) == 0
     assert spark.read.parquet(out).count() > 0
+
+
+def test_dates_are_read_without_a_format_parser(spark):
+    rows = spark.createDataFrame([("2021-2-3",), ("2021-02-30",), ("2021-02-03 10:11",)], "d string").select(rf.parse_date("d").alias("d"))
+    assert "gettimestamp" not in rows._jdf.queryExecution().optimizedPlan().toString()
+    assert [str(r.d) for r in rows.collect()] == ["2021-02-03", "None", "2021-02-03"]

@@ -69,3 +69,10 @@ def test_resent_files_exact(spark):
     rows += [("1", "2024-01-01", "1", "10", "1.0", "") + ("d", T2), base[1] + ("d", T2)]
     out = {(r.RESENT, r.ORIGINAL, r.ROWS) for r in quality.resent_files(_train(spark, rows)).collect()}
     assert out == {("b", "a", 2)}
+
+
+def test_latest_per_key_deals_rows_by_key_first_where_copies_are_few(spark):
+    rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (None, 1, "d")], "k int, t int, f string")
+    latest = latest_per_key(rows, ["k"], ["t"], few_copies=True)
+    assert sorted(latest.collect(), key=str) == sorted(latest_per_key(rows, ["k"], ["t"]).collect(), key=str)
+    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1

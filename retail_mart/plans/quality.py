@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from retail_mart import config
 from retail_mart import functions as rf
-from retail_mart.operators import attribute_changes, bernoulli_sample
+from retail_mart.operators import attribute_changes, bernoulli_sample, spread
 from retail_mart.plans import mart, staging
 from retail_mart.session import stored
 
@@ -47,7 +47,8 @@ def late_train_rows(train_rows: DataFrame, min_delay: int = 7) -> DataFrame:
 def train_file_manifest(train_rows: DataFrame) -> DataFrame:
     """One line per delivered train file: rows, date range, arrival, failing rows, distinct ids."""
     flagged = staging.train_failures(train_rows).withColumn("DATE", rf.parse_date(rf.empty_to_null("date")))
-    return flagged.groupBy(F.col("file_name").alias("FILE_NAME")).agg(
+    # Ids hardly repeat within a file, so they are dealt out before they are grouped.
+    return spread(flagged, ["file_name", "id"]).groupBy(F.col("file_name").alias("FILE_NAME")).agg(
         F.max("file_time").alias("FILE_TIME"),
         F.count(F.lit(1)).alias("ROWS"),
         F.min("DATE").alias("MIN_DATE"),

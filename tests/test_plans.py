@@ -41,3 +41,12 @@ def test_star_report_uses_broadcast_lookups_and_no_python(spark, data_dir):
 def test_reports_run_without_python_evaluation(spark, data_dir, name):
     plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001")))
     assert "EvalPython" not in plan and "FlatMapGroupsInPandas" not in plan
+
+
+@pytest.mark.parametrize("name", [
+    "train_file_manifest",
+])
+def test_sales_are_not_gathered_in_memory_where_they_are_read(spark, data_dir, name):
+    plan = _plan(getattr(jobs, name)(spark, os.path.join(data_dir, "sf0.001"))).split("Initial Plan")[0]
+    assert "REPARTITION_BY_NUM" in plan
+    assert "Aggregate" not in plan.split("REPARTITION_BY_NUM")[1].split("Scan parquet")[0]

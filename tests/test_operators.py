@@ -75,4 +75,4 @@ def test_latest_per_key_deals_rows_by_key_first_where_copies_are_few(spark):
     rows = spark.createDataFrame([(1, 1, "a"), (1, 2, "b"), (2, 1, "c"), (None, 1, "d")], "k int, t int, f string")
     latest = latest_per_key(rows, ["k"], ["t"], few_copies=True)
     assert sorted(latest.collect(), key=str) == sorted(latest_per_key(rows, ["k"], ["t"]).collect(), key=str)
-    assert latest._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hash") == 1

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from retail_mart import functions as rf
-from retail_mart.operators import latest_per_key
+from retail_mart.operators import latest_per_key, spread
 from retail_mart.plans import mart
 from retail_mart.plans.reports import UNITS_TYPE, _ratio, _units, item_history, store_days
 from retail_mart.session import stored
@@ -31,7 +31,7 @@ def late_row_impact_by_month(train_rows: DataFrame) -> DataFrame:
     """
     arrived = rf.month_start(F.date_sub(rf.utc_day("FILE_TIME"), DELIVERY_DAYS))  # first month whose delivery held the row
     typed = mart.typed_train_rows(train_rows).where(F.col("ID").isNotNull()).withColumn("ARRIVED", arrived)
-    versions = latest_per_key(typed, ["ID", "ARRIVED"], mart.DELIVERY_ORDER)
+    versions = latest_per_key(spread(typed, ["ID"]), ["ID", "ARRIVED"], mart.DELIVERY_ORDER)
     of_id = Window.partitionBy("ID").orderBy("ARRIVED")
     versions = versions.select(
         "DATE", "STORE_NBR", "ITEM_KEY", "UNIT_SALES", "ARRIVED", rf.month_start("DATE").alias("MONTH"),

@@ -45,6 +45,7 @@ def test_reports_run_without_python_evaluation(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", [
     "train_file_manifest",
+    "late_row_impact_by_month",
     "current_train_rows",
 ])
 def test_sales_are_not_gathered_in_memory_where_they_are_read(spark, data_dir, name):

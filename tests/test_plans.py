@@ -45,6 +45,7 @@ def test_reports_run_without_python_evaluation(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", [
     "train_file_manifest",
+    "promo_lift_by_family",
     "perishable_sales_share_by_store",
     "weekly_sales_rollup",
     "sales_by_cluster_week",

@@ -23,6 +23,9 @@ from retail_mart.llm.common import in_chunks, table, text_bytes
 CHUNK_BYTES = 4 << 20
 #: Tokens for each bucket of keys, which one task adds up.
 BUCKET_TOKENS = 1 << 20
+#: Pairs of words are the most keys of all. They are asked for by ranges of their hashes, one after the other,
+#: so that only one range at a time takes room on disk.
+PAIR_RANGES = 2
 #: Longest context in words.
 MAX_CONTEXT = 2
 #: A context must have been seen so often in the texts learned from.
@@ -76,6 +79,12 @@ def kept_contexts(totals: np.ndarray, min_gain: float) -> np.ndarray:
     return np.where(gain >= min_gain, different, 0)[None]
 
 
+def range_starts(length: int) -> np.ndarray:
+    """Where the second and later ranges of hashes start that runs after contexts of this length are asked for by."""
+    ranges = PAIR_RANGES if length == 1 else 1
+    return np.array([(part << 64) // ranges for part in range(1, ranges)], np.uint64)
+
+
 def scored_chunk(row: dict, learned_tokens: int, known_words: int, max_context: int, min_seen: int) -> Work:
     """Scores of one chunk's texts, asking for the counts of words, of longer runs and of contexts.
 
@@ -93,8 +102,9 @@ def scored_chunk(row: dict, learned_tokens: int, known_words: int, max_context:
 
     order = np.argsort(words)
     totals, _ = yield words[order], np.bincount(codes[learned], minlength=len(words))[order][None]
-    seen = np.empty(len(words), np.int64)
-    seen[order] = totals
+    seen, label = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
+    seen[order], label[order] = totals, np.arange(len(words))
+    names, label = words[order], label[codes]  # each token's run as a place in the sorted distinct runs
     run, count = words[codes], seen[codes]
     known = count > 0
     base = (count + 0.5) / (learned_tokens + 0.5 * (known_words + 1))
@@ -105,24 +115,33 @@ def scored_chunk(row: dict, learned_tokens: int, known_words: int, max_context:
         at = at[count[at - 1] >= min_seen]
         longer = joined_hash(run[at - 1], words[codes[at]])
         both = learned[at].astype(np.int64)
-        ask = np.flatnonzero(count[at] > 1)
+        ask = np.flatnonzero(count[at] >= min(2, min_seen))
         keys, first, place = np.unique(longer[ask], return_index=True, return_inverse=True)
-        totals, speaks = yield keys, np.bincount(place, both[ask], len(keys)).astype(np.int64)[None]
+        sums = np.bincount(place, both[ask], len(keys)).astype(np.int64)[None]
+        cuts = [0, *np.searchsorted(keys, range_starts(length)).tolist(), len(keys)]
+        answers = []
+        for a, b in zip(cuts, cuts[1:]):
+            answers.append((yield keys[a:b], sums[:, a:b]))
+        totals, speaks = np.concatenate(answers, axis=1)
         both[ask] = totals[place]
         alone = learned[at]
         alone[ask] = False
         own = np.r_[ask[first[(speaks > 0) & (totals > 0)]], np.flatnonzero(alone)]  # each run once in the whole corpus
 
-        contexts, place = np.unique(run[at - 1], return_inverse=True)
-        times, spot = both[own], place[own]
+        used = np.zeros(len(names), bool)
+        used[label[at - 1]] = True
+        contexts, context = names[used], (np.cumsum(used) - 1)[label[at - 1]]
+        times, spot = both[own], context[own]
         gain = np.where(times > 1, times * (np.log(np.maximum(times - 1, 1)) - np.log(chance[at[own]])), 0)
         sums = [np.bincount(spot, weights, len(contexts)) for weights in (None, times == 1, times, gain * PART)]
         different, _ = yield contexts, np.rint(sums).astype(np.int64)
-        different = different[place]
+        different = different[context]
         kept = different > 0
         chance[at[kept]] = ((np.maximum(both - 1, 0) + different * chance[at]) / count[at - 1])[kept]
         run, count = np.zeros_like(run), np.zeros_like(count)
         run[at], count[at] = longer, both
+        names, label = keys, np.zeros_like(label)
+        label[at[ask]] = place
 
     add = lambda values: np.add.reduceat(values, starts)
     return pa.record_batch([
@@ -163,8 +182,9 @@ def language_model_scores(docs: DataFrame, learn: Column, max_context: int = MAX
     exchange = ChunkTotals(chunks, max(1, -(-total // BUCKET_TOKENS)))
     known = exchange.ask(lambda row: scored_chunk(row, learned, 0, max_context, min_seen))
     work = lambda row: scored_chunk(row, learned, known, max_context, min_seen)
-    for _ in range(max_context):
-        exchange.ask(work)
+    for length in range(1, max_context + 1):
+        for _ in range(len(range_starts(length)) + 1):
+            exchange.ask(work)
         exchange.ask(work, lambda totals: kept_contexts(totals, min_gain))
     return exchange.finish(work, SCORES_SCHEMA)
 

@@ -6,7 +6,9 @@ import re
 from collections import Counter, defaultdict
 from math import log, log10
 
+import numpy as np
 import pytest
+import zstandard
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -82,3 +84,19 @@ def test_nothing_to_learn_from(spark, documents, nothing):
     assert model.language_model_scores(nothing, learn()).count() == 0
     rows = model.language_model_scores(documents, F.lit(None).cast("boolean")).collect()
     assert all(r.train_tokens == r.n_known == r.score == 0 for r in rows)
+
+
+def test_word_pairs_are_asked_for_in_separate_ranges():
+    """No question about pairs holds them all, as their exchange would then need the most room of all."""
+    codes, hashes, sizes = model.tokens([f"w{i % 7} w{i % 11} w{i % 13}".encode() for i in range(400)])  # made-up words
+    row = {"learn": np.ones(len(sizes), bool).tobytes(), "sizes": sizes.astype(np.int64).tobytes(), "words": hashes.tobytes(),
+           "docs": np.arange(len(sizes)).tobytes(), "codes": zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes())}
+    work = model.scored_chunk(row, len(codes), len(hashes), 1, 2)
+    keys, sums = next(work)
+    pairs = []
+    for _ in range(model.PAIR_RANGES):
+        keys, sums = work.send(np.vstack([sums, np.ones_like(sums)]))
+        pairs.append(keys)
+    assert all(len(part) for part in pairs) and all(a[-1] < b[0] for a, b in zip(pairs, pairs[1:]))
+    learned = {(a, b) for text in np.split(hashes[codes], np.cumsum(sizes)[:-1]) for a, b in zip(text, text[1:])}
+    assert sum(map(len, pairs)) == len(learned)

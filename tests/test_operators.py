@@ -6,7 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from retail_mart.operators import attribute_changes, bernoulli_sample, latest_per_key, top1_per_key, upsert
+from retail_mart.operators import attribute_changes, bernoulli_sample, latest_per_key, run_tables, sink_append, top1_per_key, upsert
 from retail_mart.plans import quality
 
 T0, T1, T2 = (dt.datetime(2024, 1, d) for d in (1, 2, 3))
@@ -76,3 +76,20 @@ def test_latest_per_key_deals_rows_by_key_first_where_copies_are_few(spark):
     latest = latest_per_key(rows, ["k"], ["t"], few_copies=True)
     assert sorted(latest.collect(), key=str) == sorted(latest_per_key(rows, ["k"], ["t"]).collect(), key=str)
     assert latest._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0].count("Exchange hash") == 1
+
+
+def test_run_table_writes_a_run_without_sorting_by_it(spark, scratch_dir, monkeypatch):
+    sorted_by = []
+
+    def write(df, path, partition_by=()):
+        sorted_by.append(list(partition_by))
+        return sink_append(df, path, partition_by)
+
+    monkeypatch.setattr(run_tables, "sink_append", write)
+    table = run_tables.RunTable(spark, scratch_dir, "stage", "T", dt.datetime.now, set)
+    jobs = ["a/b=c:100% [made up] é", "plain"]
+    for job in jobs:
+        assert table.write(spark.range(3), job) == 3
+    assert sorted_by == [[], []]
+    assert sorted((r.JOB_ID, r.id) for r in table.read().collect()) == [(job, i) for job in jobs for i in range(3)]
+    assert table.read_run(jobs[0]).count() == 3

@@ -7,7 +7,7 @@ word. A word is scored at the longest context kept that ends just before it.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +17,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from retail_mart.llm.chunk_totals import ChunkTotals, Work, by_chunk
+from retail_mart.llm.chunk_totals import ChunkTotals, Question, Work, by_chunk, distinct, in_order
 from retail_mart.llm.common import in_chunks, table, text_bytes
 
 CHUNK_BYTES = 4 << 20
@@ -62,9 +62,13 @@ def tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 def joined_hash(context: np.ndarray, word: np.ndarray) -> np.ndarray:
     """Hash of each context with a word after it."""
-    value = (context ^ context >> np.uint64(29)) * np.uint64(0x9E3779B97F4A7C15) + word
-    value = (value ^ value >> np.uint64(32)) * np.uint64(0xC2B2AE3D27D4EB4F)
-    return value ^ value >> np.uint64(29)
+    value = context ^ context >> np.uint64(29)
+    value *= np.uint64(0x9E3779B97F4A7C15)
+    value += word
+    value ^= value >> np.uint64(32)
+    value *= np.uint64(0xC2B2AE3D27D4EB4F)
+    value ^= value >> np.uint64(29)
+    return value
 
 
 def kept_contexts(totals: np.ndarray, min_gain: float) -> np.ndarray:
@@ -91,62 +95,77 @@ def scored_chunk(row: dict, learned_tokens: int, known_words: int, max_context:
     After a kept context s, a word w has the probability (max(c(sw) - 1, 0) + d(s) p) / c(s): c counts
     in the texts learned from, d(s) different words followed s, and p is the word's probability in the
     shorter context. Runs seen once thus count as unseen, so those with a part seen once aren't asked for.
+
+    The first `answered` questions of the row already have their answers, and are put without sums.
     """
+    answered = iter(range(row.get("answered", 0)))
+
+    def question(keys: np.ndarray, sums: Callable[[], np.ndarray]) -> Question:
+        return keys, sums() if next(answered, None) is None else None
+
     learn = np.frombuffer(row["learn"], bool)
     sizes = np.frombuffer(row["sizes"], np.int64)
     codes = np.ascontiguousarray(np.frombuffer(zstandard.decompress(row["codes"]), np.uint8).reshape(4, -1).T).view(np.int32).ravel()
     words = np.frombuffer(row["words"], np.uint64)
     starts = np.cumsum(sizes) - sizes
-    before = np.arange(len(codes)) - np.repeat(starts, sizes)
     learned = np.repeat(learn, sizes)
 
-    order = np.argsort(words)
-    totals, _ = yield words[order], np.bincount(codes[learned], minlength=len(words))[order][None]
+    names, order = in_order(words)
+    totals, _ = yield question(names, lambda: np.bincount(codes[learned], minlength=len(words))[order][None])
     seen, label = np.empty(len(words), np.int64), np.empty(len(words), np.int64)
     seen[order], label[order] = totals, np.arange(len(words))
-    names, label = words[order], label[codes]  # each token's run as a place in the sorted distinct runs
+    label = label[codes]  # each token's run as a place in the sorted distinct runs
     run, count = words[codes], seen[codes]
-    known = count > 0
-    base = (count + 0.5) / (learned_tokens + 0.5 * (known_words + 1))
-    chance = base.copy()
+    base = (seen + 0.5) / (learned_tokens + 0.5 * (known_words + 1))
+    chance = base[codes]
 
     for length in range(1, max_context + 1):
-        at = np.flatnonzero(before >= length)
-        at = at[count[at - 1] >= min_seen]
+        follows = np.r_[False, count[:-1] >= max(min_seen, 1)]
+        follows[starts] = False
+        at = np.flatnonzero(follows)
         longer = joined_hash(run[at - 1], words[codes[at]])
         both = learned[at].astype(np.int64)
         ask = np.flatnonzero(count[at] >= min(2, min_seen))
-        keys, first, place = np.unique(longer[ask], return_index=True, return_inverse=True)
-        sums = np.bincount(place, both[ask], len(keys)).astype(np.int64)[None]
+        keys, first, place = distinct(longer[ask])
+        run[at] = longer
+        del longer
         cuts = [0, *np.searchsorted(keys, range_starts(length)).tolist(), len(keys)]
         answers = []
         for a, b in zip(cuts, cuts[1:]):
-            answers.append((yield keys[a:b], sums[:, a:b]))
+            answers.append((yield question(keys[a:b], lambda: np.bincount(place, both[ask], len(keys)).astype(np.int64)[None, a:b])))
         totals, speaks = np.concatenate(answers, axis=1)
         both[ask] = totals[place]
-        alone = learned[at]
-        alone[ask] = False
-        own = np.r_[ask[first[(speaks > 0) & (totals > 0)]], np.flatnonzero(alone)]  # each run once in the whole corpus
-
-        used = np.zeros(len(names), bool)
-        used[label[at - 1]] = True
-        contexts, context = names[used], (np.cumsum(used) - 1)[label[at - 1]]
-        times, spot = both[own], context[own]
-        gain = np.where(times > 1, times * (np.log(np.maximum(times - 1, 1)) - np.log(chance[at[own]])), 0)
-        sums = [np.bincount(spot, weights, len(contexts)) for weights in (None, times == 1, times, gain * PART)]
-        different, _ = yield contexts, np.rint(sums).astype(np.int64)
-        different = different[context]
-        kept = different > 0
-        chance[at[kept]] = ((np.maximum(both - 1, 0) + different * chance[at]) / count[at - 1])[kept]
-        run, count = np.zeros_like(run), np.zeros_like(count)
-        run[at], count[at] = longer, both
-        names, label = keys, np.zeros_like(label)
-        label[at[ask]] = place
+        used, context = np.zeros(len(names), bool), label[at - 1]
+        used[context] = True
+        contexts, context = names[used], np.cumsum(used, dtype=np.int32)[context] - 1
+        names, label[at[ask]] = keys, place
+        del place
+
+        def followers() -> np.ndarray:
+            alone = learned[at]
+            alone[ask] = False
+            own = np.r_[ask[first[(speaks > 0) & (totals > 0)]], np.flatnonzero(alone)]  # each run once in the whole corpus
+            times, spot = both[own], context[own]
+            gain, again = np.zeros(len(own)), np.flatnonzero(times > 1)
+            gain[again] = times[again] * (np.log(times[again] - 1) - np.log(chance[at[own[again]]]))
+            return np.rint([np.bincount(spot, weights, len(contexts)) for weights in (None, times == 1, times, gain * PART)]).astype(np.int64)
+
+        different, _ = yield question(contexts, followers)
+        kept = np.flatnonzero(different[context])
+        spot = at[kept]
+        chances = chance[spot]
+        chances *= different[context[kept]]
+        chances += np.maximum(both[kept] - 1, 0)
+        chances /= count[spot - 1]
+        chance[spot] = chances
+        count[:] = 0  # where no longer run ends, so that what else is left there isn't used
+        count[at] = both
+        del follows, at, both, ask, keys, first, context, kept, spot, chances  # room for the next length
 
     add = lambda values: np.add.reduceat(values, starts)
     return pa.record_batch([
-        pa.array(np.frombuffer(row["docs"], np.int64)), pa.array(learn), pa.array(sizes), pa.array(add(known.astype(np.int64))),
-        pa.array(np.full(len(sizes), learned_tokens)), pa.array(add(np.log10(base))), pa.array(add(np.log10(chance)))],
+        pa.array(np.frombuffer(row["docs"], np.int64)), pa.array(learn), pa.array(sizes), pa.array(add((seen > 0).astype(np.int64)[codes])),
+        pa.array(np.full(len(sizes), learned_tokens)), pa.array(add(np.log10(base)[codes])), pa.array(add(np.log10(chance)))],
         [field.split()[0] for field in SCORES_SCHEMA.split(", ")])
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from retail_mart.llm import suffix_tree_model as model
+from retail_mart.llm.chunk_totals import distinct
 
 
 def learn() -> Column:
@@ -100,3 +101,25 @@ def test_word_pairs_are_asked_for_in_separate_ranges():
     assert all(len(part) for part in pairs) and all(a[-1] < b[0] for a, b in zip(pairs, pairs[1:]))
     learned = {(a, b) for text in np.split(hashes[codes], np.cumsum(sizes)[:-1]) for a, b in zip(text, text[1:])}
     assert sum(map(len, pairs)) == len(learned)
+
+
+@pytest.mark.parametrize("hashes", [[], [7], [9, 8, 9, 1 << 63, 3, 8, (1 << 63) + 1, 3, 0, (1 << 64) - 1], [i * i % 97 << 40 for i in range(500)]])
+def test_distinct_hashes_are_told_apart_by_all_their_bits(hashes):
+    hashes = np.array(hashes, np.uint64)
+    for found, expected in zip(distinct(hashes), np.unique(hashes, return_index=True, return_inverse=True), strict=True):
+        assert found.tolist() == expected.tolist()
+
+
+def test_answered_questions_are_not_worked_out_again():
+    """Every question replays those before it, so sums that nobody needs would cost the most time of all."""
+    codes, hashes, sizes = model.tokens([f"w{i % 7} w{i % 11} w{i % 13}".encode() for i in range(400)])  # made-up words
+    row = {"learn": np.ones(len(sizes), bool).tobytes(), "sizes": sizes.astype(np.int64).tobytes(), "words": hashes.tobytes(),
+           "docs": np.arange(len(sizes)).tobytes(), "codes": zstandard.compress(codes.view(np.uint8).reshape(-1, 4).T.tobytes())}
+    whole, later = (model.scored_chunk(row | {"answered": n}, len(codes), len(hashes), 1, 2) for n in (0, model.PAIR_RANGES + 1))
+    keys, sums = next(whole)
+    same_keys, same_sums = next(later)
+    for _ in range(model.PAIR_RANGES + 1):
+        assert same_sums is None and keys.tolist() == same_keys.tolist()
+        answer = np.vstack([sums, np.ones_like(sums)])
+        (keys, sums), (same_keys, same_sums) = whole.send(answer), later.send(answer)
+    assert keys.tolist() == same_keys.tolist() and sums.tolist() == same_sums.tolist()
